@@ -12,12 +12,18 @@ Python; callers score distinct pairs where pairs repeat.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python workers receive the scoring code itself, so executors need no copy of
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PREFIX_LIMIT = 4
 PREFIX_SCALE = 0.1
 BOOST_THRESHOLD = 0.7

@@ -67,7 +67,7 @@ def parse_day_first(c: Column) -> Column:
 
 def parse_decimal(c: Column, precision: int = 18, scale: int = 2) -> Column:
     """Text to a decimal; blank or unparsable text is NULL."""
-    return F.try_cast(F.trim(c), f"decimal({precision},{scale})")
+    return F.trim(c).try_cast(f"decimal({precision},{scale})")
 
 
 def mask_unless(c: Column, visible: Column, mask: str = PROTECTED) -> Column:

@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns; tests compare
+the Spark jobs with it over the raw tables registered as views."""
+
+ORACLES: dict[str, str] = {}
