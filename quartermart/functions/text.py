@@ -82,6 +82,18 @@ def like_escape(c: Column) -> Column:
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:
-    """``part * 100 / whole`` rounded half away from zero to a whole number."""
-    ratio = F.try_divide(part.cast("decimal(38,6)") * 100, whole.cast("decimal(38,6)"))
-    return F.round(ratio, 0).cast("int")
+    """``part * 100 / whole`` rounded half away from zero to a whole number; NULL
+    when ``whole`` is zero.
+
+    The rounded value is ``floor((2 * 100 * |part| + |whole|) / (2 * |whole|))``.
+    The quotient is first taken in decimal arithmetic, then corrected by one step
+    with exact multiplications, so a ratio just below a half never rounds up.
+    """
+    num = (F.abs(part) * 200 + F.abs(whole)).cast("decimal(38,2)")
+    den = (F.abs(whole) * 2).cast("decimal(38,2)")
+    guess = F.floor(num / den)
+    exact = (F.when((guess + 1) * den <= num, guess + 1)
+             .when(guess * den > num, guess - 1)
+             .otherwise(guess))
+    sign = F.signum(part) * F.signum(whole)
+    return F.when(whole != 0, (exact * sign).cast("int"))

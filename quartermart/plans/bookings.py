@@ -22,6 +22,7 @@ from quartermart.functions.text import PROTECTED, UNKNOWN, flag, join_parts, nam
 from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import master_by_key, waterfall_lookup
 from quartermart.operators.tiers import split_tiers, tier_flags
+from quartermart.plans.sql_text import fq, fw, master, norm
 from quartermart.sources.tables import Inputs
 
 DEFAULT_AS_OF = dt.date(2018, 11, 15)
@@ -171,7 +172,7 @@ def partner_fallback(work: DataFrame) -> DataFrame:
 
 def compliance(work: DataFrame, master: DataFrame) -> DataFrame:
     """Tier flags, partner-to-ship-to address score and out-of-territory country."""
-    address = (master.filter(F.col("partner_id").isNotNull()).drop("selling_territories").distinct()
+    address = (master.filter(F.col("partner_id").isNotNull()).distinct()
                .select(F.col("partner_id").alias("_addr_partner"),
                        join_parts([F.col(c) for c in ("address_line1", "address_line2", "address_line3",
                                                        "city", "country", "zip")]).alias("_partner_address")))
@@ -358,3 +359,117 @@ def bookings_rejected(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, v
 
 def bookings_tier(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, visible=DEFAULT_VISIBLE) -> DataFrame:
     return _chain(spark, data_dir, as_of, visible).tiers
+
+
+# Reference SQL (DuckDB) for the default parameters: as-of 2018-11-15 is month 1
+# of fiscal 2019Q3, so the closed window is all of 2019Q2 (August to October
+# 2018); visible protection classes 1000, 2000 and 3000.
+_MASK = "CASE WHEN protection_class = 1000 THEN {c} ELSE 'Protected Party' END AS {c}"
+BOOKINGS_CHAIN_SQL = f"""
+WITH ext AS (
+  SELECT booking_line_id, order_number, order_type, quote_number, opportunity_number,
+    CAST(transaction_ts AS DATE) AS transaction_date, CAST(booked_ts AS DATE) AS booked_date,
+    CAST(shipped_ts AS DATE) AS shipped_date, product_number, product_family, rep_key, territory_key, sales_geo,
+    currency_code, agreement_code, distributor_company_id, distributor_name, distributor_parent_name,
+    sold_to_company_id, sold_to_name, sold_to_parent_name, opp_distributor_name, opp_reseller_name,
+    {_MASK.format(c="end_customer_name")}, {_MASK.format(c="ship_to_line1")}, {_MASK.format(c="ship_to_line2")},
+    {_MASK.format(c="ship_to_line3")}, {_MASK.format(c="ship_to_line4")}, {_MASK.format(c="ship_to_city")},
+    {_MASK.format(c="ship_to_postcode")}, ship_to_country, protection_class,
+    sum(list_amount) AS list_amount, sum(discount_amount) AS discount_amount, sum(standard_cost) AS standard_cost,
+    sum(burdened_cost) AS burdened_cost, sum(sale_amount_usd - standard_cost) AS standard_margin,
+    sum(sale_amount_usd - burdened_cost) AS burdened_margin, sum(sale_amount_usd) AS sale_amount_usd,
+    sum(sale_amount_local) AS sale_amount_local, sum(sale_amount_constant) AS sale_amount_constant,
+    CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(system_quantity) AS BIGINT) AS system_quantity
+  FROM booking_lines
+  WHERE corporate_flag = 'Y' AND transaction_ts >= TIMESTAMP '2018-08-01' AND transaction_ts < TIMESTAMP '2018-11-01'
+    AND protection_class IN (1000, 2000, 3000)
+  GROUP BY ALL),
+mn AS {master("upper(trim(partner_name))")},
+mc AS {master("company_master_id")},
+ma AS {master("upper(trim(alternate_name))")},
+dm AS (
+  SELECT e.*, coalesce(r1.v, r2.v, r3.v, r4.v, r5.v) AS partner_id,
+    coalesce(r1.v, r2.v, r3.v, r4.v, r5.v) AS distributor_partner_id
+  FROM ext e LEFT JOIN mn r1 ON e.distributor_name = r1.k LEFT JOIN mc r2 ON e.distributor_company_id = r2.k
+    LEFT JOIN ma r3 ON e.distributor_name = r3.k LEFT JOIN ma r4 ON e.opp_distributor_name = r4.k
+    LEFT JOIN ma r5 ON e.distributor_parent_name = r5.k),
+rm AS (
+  SELECT d.*, coalesce(s1.v, s2.v, s3.v, s4.v, s5.v) AS sold_to_partner_id,
+    {norm("d.distributor_name")} AS distributor_name_norm, {norm("d.sold_to_name")} AS sold_to_name_norm,
+    {norm("d.end_customer_name")} AS end_customer_norm,
+    {fq("d.transaction_date")} AS fiscal_quarter, {fw("d.transaction_date")} AS fiscal_week
+  FROM dm d LEFT JOIN mn s1 ON d.sold_to_name = s1.k LEFT JOIN mc s2 ON d.sold_to_company_id = s2.k
+    LEFT JOIN ma s3 ON d.sold_to_name = s3.k LEFT JOIN ma s4 ON d.opp_reseller_name = s4.k
+    LEFT JOIN ma s5 ON d.sold_to_parent_name = s5.k),
+tri AS (SELECT DISTINCT partner_id, end_customer_norm, booked_date FROM rm
+        WHERE partner_id IS NOT NULL AND end_customer_norm IS NOT NULL),
+nb AS (
+  SELECT a.partner_id, a.end_customer_norm, a.booked_date, b.booked_date AS neighbor_date,
+    CAST(abs(date_diff('day', a.booked_date, b.booked_date)) AS INTEGER) AS day_distance
+  FROM tri a JOIN tri b ON a.partner_id = b.partner_id AND a.end_customer_norm = b.end_customer_norm
+    AND abs(date_diff('day', a.booked_date, b.booked_date)) BETWEEN 1 AND 7),
+fb AS (
+  SELECT * REPLACE (CASE WHEN partner_id IS NULL AND distributor_parent_name = 'UNKNOWN'
+                         THEN sold_to_partner_id ELSE partner_id END AS partner_id)
+  FROM rm),
+qt AS (SELECT quote_number, fiscal_quarter, sum(sale_amount_usd) AS total FROM fb
+       WHERE quote_number IS NOT NULL GROUP BY ALL),
+dd AS (
+  SELECT DISTINCT quote_number, fiscal_quarter, agreement_code AS deal_desk_reason, 'Y' AS deal_desk_flag
+  FROM fb WHERE quote_number IS NOT NULL AND agreement_code IN ('ELA - Initial', 'ESA - Initial')
+  UNION
+  SELECT DISTINCT f.quote_number, f.fiscal_quarter,
+    f.sales_geo || CASE f.sales_geo WHEN 'US Public Sector' THEN '- Booking Amount > $10M'
+                                    WHEN 'Asia Pacific' THEN '- Booking Amount > $500K'
+                                    ELSE '- Booking Amount > $1M' END, 'Y'
+  FROM fb f JOIN qt ON f.quote_number = qt.quote_number AND f.fiscal_quarter = qt.fiscal_quarter
+  WHERE f.agreement_code IS NOT NULL AND f.agreement_code NOT IN ('ELA - Initial', 'ESA - Initial')
+    AND ((f.sales_geo IN ('Americas', 'EMEA') AND qt.total > 1000000)
+      OR (f.sales_geo = 'US Public Sector' AND qt.total > 10000000)
+      OR (f.sales_geo = 'Asia Pacific' AND qt.total > 500000))),
+pm AS (SELECT DISTINCT * FROM partner_master WHERE partner_id IS NOT NULL),
+cm AS (SELECT f.* FROM fb f LEFT JOIN pm ON f.partner_id = pm.partner_id),
+pub AS (
+  SELECT c.*, {fq("c.booked_date")} AS booked_quarter, {fw("c.booked_date")} AS booked_week,
+    d.deal_desk_reason, d.deal_desk_flag
+  FROM cm c LEFT JOIN dd d ON c.quote_number = d.quote_number AND c.fiscal_quarter = d.fiscal_quarter),
+acc AS (SELECT * FROM pub WHERE partner_id IS NOT NULL OR (distributor_name = 'UNKNOWN' AND sold_to_name = 'UNKNOWN')),
+tier AS (
+  SELECT booking_line_id, deal_desk_reason, 'Tier 1' AS tier_label, partner_id AS credited_partner_id,
+    fiscal_quarter, order_number, product_family, sales_geo, list_amount, discount_amount, sale_amount_usd, quantity
+  FROM acc WHERE partner_id IS NOT NULL OR sold_to_partner_id IS NOT NULL
+  UNION ALL
+  SELECT booking_line_id, deal_desk_reason, 'Tier 2', sold_to_partner_id, fiscal_quarter, order_number,
+    product_family, sales_geo, list_amount, discount_amount, sale_amount_usd, quantity
+  FROM acc WHERE partner_id IS NOT NULL AND sold_to_partner_id IS NOT NULL AND partner_id <> sold_to_partner_id),
+summary AS (
+  SELECT t.fiscal_quarter, p.home_geo AS partner_geo, p.country AS partner_country, p.partner_name,
+    t.product_family, t.order_number, t.tier_label, sum(t.sale_amount_usd) AS sale_amount,
+    sum(t.list_amount) AS list_amount, sum(t.discount_amount) AS discount_amount
+  FROM tier t JOIN (SELECT DISTINCT * FROM partner_master) p ON t.credited_partner_id = p.partner_id
+  GROUP BY ALL),
+bands AS (
+  SELECT *, CAST(round(discount_amount * 100.0 / list_amount) AS INTEGER) AS discount_percent
+  FROM summary WHERE list_amount <> 0 AND discount_amount <> 0)
+"""
+BOOKINGS_EXTRACT_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM ext"
+BOOKINGS_DISTRIBUTOR_MATCH_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM dm"
+BOOKINGS_RESELLER_MATCH_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM rm"
+BOOKING_NEIGHBOR_DAYS_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM nb"
+BOOKING_DAY_FLAGS_SQL = BOOKINGS_CHAIN_SQL + """
+SELECT partner_id, end_customer_norm, booked_date, 'N' AS day_0_flag,
+  """ + ", ".join(f"CASE WHEN bool_or(day_distance = {d}) THEN 'Y' ELSE 'N' END AS day_{d}_flag" for d in range(1, 8)) + """,
+  'N' AS order_flag
+FROM nb GROUP BY partner_id, end_customer_norm, booked_date"""
+BOOKINGS_PARTNER_FALLBACK_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM fb"
+DEAL_DESK_FLAGS_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM dd"
+BOOKINGS_TIER_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM tier"
+PARTNER_PRODUCT_SUMMARY_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM summary"
+PARTNER_DISCOUNT_BANDS_SQL = BOOKINGS_CHAIN_SQL + """
+SELECT fiscal_quarter, partner_geo, partner_country, partner_name, product_family, order_number, tier_label,
+  sale_amount, list_amount, discount_amount, discount_percent,
+  CASE WHEN discount_percent < 50 THEN 1 ELSE 0 END AS band_lt_50,
+  CASE WHEN discount_percent >= 50 AND discount_percent < 70 THEN 1 ELSE 0 END AS band_50_69,
+  CASE WHEN discount_percent >= 70 AND discount_percent < 80 THEN 1 ELSE 0 END AS band_70_79,
+  CASE WHEN discount_percent >= 80 THEN 1 ELSE 0 END AS band_80_plus
+FROM bands"""

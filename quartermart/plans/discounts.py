@@ -23,7 +23,7 @@ def partner_product_summary(tier_rows: DataFrame, master: DataFrame) -> DataFram
     """Credit rows joined to their partner's distinct master rows (rows without a
     partner drop; several master rows fan out), summed per quarter, partner
     geography, country, name, product family, order and tier."""
-    partners = (master.drop("selling_territories").distinct()
+    partners = (master.distinct()
                 .select(F.col("partner_id").alias("_pid"), F.col("home_geo").alias("partner_geo"),
                         F.col("country").alias("partner_country"), "partner_name"))
     joined = tier_rows.join(partners, tier_rows["credited_partner_id"] == partners["_pid"], "inner")

@@ -12,12 +12,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     task and is meant for small exports only."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
-     .option("escapeQuotes", True).csv(path))
+     .option("escapeQuotes", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a header line back with declared column types."""
     return (spark.read.schema(schema).option("header", True).option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
 
 
