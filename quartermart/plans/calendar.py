@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
+from quartermart.plans.sql_text import fq, moq
 from quartermart.sources.tables import Inputs
 
 #: Run date stamped on loaded rows when the caller gives none, so reruns repeat exactly.
@@ -120,3 +121,52 @@ def quarter_neighbors(spark: SparkSession, data_dir: str, quarter: str = "2019Q2
     return inside.select("fiscal_quarter", fiscal.previous_quarter(qs).alias("previous_quarter"),
                          fiscal.next_quarter(qs).alias("next_quarter"), qs.alias("quarter_start"),
                          fiscal.quarter_end(qs).alias("quarter_end"))
+
+
+# Reference SQL (DuckDB). The default as-of day is the day of the latest extract.
+_SPAN_SQL = """
+span AS (
+  SELECT make_date(year(lo) - CASE WHEN month(lo) >= 5 THEN 0 ELSE 1 END, 5, 1) AS first_day,
+         CAST(make_date(year(hi) + CASE WHEN month(hi) >= 5 THEN 1 ELSE 0 END, 5, 1) - INTERVAL 1 DAY AS DATE)
+           AS last_day
+  FROM (SELECT CAST(min(transaction_ts) AS DATE) AS lo, CAST(max(extract_ts) AS DATE) AS hi FROM booking_lines))"""
+CLOSED_PERIOD_WINDOW_SQL = f"""
+WITH a AS (SELECT CAST(max(extract_ts) AS DATE) AS d FROM booking_lines),
+m AS (SELECT ((month(d) + 7) % 12) % 3 + 1 AS miq,
+             CAST(date_trunc('month', d) AS DATE) - to_months(((month(d) + 7) % 12) % 3) AS qs FROM a),
+s AS (SELECT CASE WHEN miq = 1 THEN qs - to_months(3) ELSE qs END AS start,
+             CASE WHEN miq = 1 THEN 3 ELSE miq - 1 END AS n FROM m),
+months AS (SELECT CAST(start + to_months(CAST(i AS INTEGER)) AS DATE) AS ms
+           FROM (SELECT start, unnest(range(n)) AS i FROM s))
+SELECT {fq("ms")} AS fiscal_quarter, {moq("ms")} AS month_of_quarter, ms AS month_start,
+       last_day(ms) AS month_end
+FROM months"""
+FISCAL_CALENDAR_DAYS_SQL = f"""
+WITH {_SPAN_SQL.strip()},
+days AS (SELECT CAST(unnest(range(first_day, last_day + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT day, CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_key,
+  CAST(year(day) + CASE WHEN month(day) >= 5 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
+  {fq("day")} AS fiscal_quarter, {moq("day")} AS month_of_quarter,
+  CAST(1 + date_diff('day', make_date(year(day) - CASE WHEN month(day) >= 5 THEN 0 ELSE 1 END, 5, 1), day) // 7
+       AS INTEGER) AS fiscal_week,
+  CAST(strftime(day, '%Y%m') AS INTEGER) AS month_key, CAST(date_trunc('month', day) AS DATE) AS month_start,
+  last_day(day) AS month_end,
+  CAST(CAST(date_trunc('month', day) AS DATE) - to_months(((month(day) + 7) % 12) % 3) AS DATE) AS quarter_start,
+  CAST(CAST(date_trunc('month', day) AS DATE) - to_months(((month(day) + 7) % 12) % 3) + to_months(3)
+       - INTERVAL 1 DAY AS DATE) AS quarter_end
+FROM days"""
+QUARTER_NEIGHBORS_SQL = f"""
+WITH {_SPAN_SQL.strip()},
+q AS (SELECT '2019Q2' AS label),
+parsed AS (SELECT label, CASE WHEN regexp_full_match(label, '[0-9]{{4}}Q[1-4]') THEN
+             make_date(CAST(substr(label, 1, 4) AS INTEGER) - 1, 5, 1)
+             + to_months((CAST(substr(label, 6, 1) AS INTEGER) - 1) * 3) END AS qs FROM q)
+SELECT label AS fiscal_quarter, {fq("CAST(qs - to_months(3) AS DATE)")} AS previous_quarter,
+  {fq("CAST(qs + to_months(3) AS DATE)")} AS next_quarter, CAST(qs AS DATE) AS quarter_start,
+  CAST(qs + to_months(3) - INTERVAL 1 DAY AS DATE) AS quarter_end
+FROM parsed, span WHERE qs IS NOT NULL AND qs >= first_day AND qs <= last_day"""
+MONTH_TWO_GATE_SQL = f"""
+WITH a AS (SELECT CAST(max(extract_ts) AS DATE) AS d FROM booking_lines)
+SELECT d AS as_of, {fq("d")} AS fiscal_quarter, {moq("d")} AS month_of_quarter,
+  ((month(d) + 7) % 12) % 3 + 1 = 2 AS gate_open
+FROM a"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
 from quartermart.functions.text import name_key, parse_day_first, parse_decimal
+from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
 
 REQUEST_DATES = ["submitted_date", "approved_date", "activity_start_date", "activity_end_date", "claim_due_date",
@@ -104,3 +105,47 @@ def fund_requests_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_fund_return(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return fund_return(inputs.fund_claims, inputs.booking_lines)
+
+
+# Reference SQL (DuckDB).
+_RANKED_IDS_SQL = """
+ids AS (
+  SELECT upper(trim(partner_name)) AS k, partner_id FROM (
+    SELECT partner_name, partner_id,
+      rank() OVER (PARTITION BY partner_name ORDER BY business_right_status ASC NULLS LAST) AS rk
+    FROM partner_master) WHERE rk = 1)"""
+_SHORT_LABEL = ("CASE WHEN regexp_full_match(fiscal_quarter_label, 'FY[0-9]{2} Q[1-4]') "
+                "THEN '20' || substr(fiscal_quarter_label, 3, 2) || 'Q' || substr(fiscal_quarter_label, 7, 1) END")
+FUND_CLAIMS_LOAD_SQL = f"""
+WITH {_RANKED_IDS_SQL.strip()},
+r AS (SELECT DISTINCT * FROM fund_claims WHERE partner_geo IS NOT NULL)
+SELECT r.* REPLACE (upper(r.partner_name) AS partner_name, trim(r.budget) AS budget, trim(r.vertical) AS vertical,
+                    trim(r.activity_name) AS activity_name),
+  {_SHORT_LABEL} AS fiscal_quarter, ids.partner_id
+FROM r LEFT JOIN ids ON upper(r.partner_name) = ids.k"""
+_DAY_FIRST = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+              "THEN CAST(try_strptime(trim({c}), '%d/%m/%Y') AS DATE) END AS {c}")
+FUND_REQUESTS_LOAD_SQL = f"""
+WITH {_RANKED_IDS_SQL.strip()},
+r AS (SELECT DISTINCT * FROM fund_requests WHERE partner_geo IS NOT NULL)
+SELECT r.* REPLACE (upper(r.partner_name) AS partner_name, trim(r.budget) AS budget, trim(r.vertical) AS vertical,
+  {", ".join(_DAY_FIRST.format(c=c) for c in REQUEST_DATES)},
+  {", ".join(f"TRY_CAST(trim({c}) AS DECIMAL(18,2)) AS {c}" for c in REQUEST_AMOUNTS)},
+  TRY_CAST(trim(fx_rate) AS DECIMAL(18,6)) AS fx_rate),
+  ids.partner_id
+FROM r LEFT JOIN ids ON upper(r.partner_name) = ids.k"""
+PARTNER_FUND_RETURN_SQL = f"""
+WITH funds AS (
+  SELECT upper(trim(partner_name)) AS partner_key, {_SHORT_LABEL} AS fiscal_quarter, sum(paid_amount) AS funds_paid
+  FROM (SELECT DISTINCT * FROM fund_claims WHERE partner_geo IS NOT NULL)
+  WHERE {_SHORT_LABEL} IS NOT NULL GROUP BY ALL),
+booked AS (
+  SELECT upper(trim(distributor_name)) AS partner_key, {fq("CAST(transaction_ts AS DATE)")} AS fiscal_quarter,
+    sum(sale_amount_usd) AS booked
+  FROM booking_lines WHERE corporate_flag = 'Y' GROUP BY ALL),
+both_sides AS (
+  SELECT coalesce(f.partner_key, b.partner_key) AS partner_key, coalesce(f.fiscal_quarter, b.fiscal_quarter)
+    AS fiscal_quarter, coalesce(f.funds_paid, 0) AS funds_paid, coalesce(b.booked, 0) AS booked
+  FROM funds f FULL OUTER JOIN booked b ON f.partner_key = b.partner_key AND f.fiscal_quarter = b.fiscal_quarter)
+SELECT *, CASE WHEN funds_paid <> 0 THEN CAST(booked AS DOUBLE) / CAST(funds_paid AS DOUBLE) END AS return_ratio
+FROM both_sides WHERE partner_key IS NOT NULL AND partner_key <> ''"""

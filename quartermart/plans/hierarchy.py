@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quartermart.functions import fiscal
 from quartermart.functions.text import cap_width, strip_leading_zeros
 from quartermart.operators.lookups import not_in, top_row_per_key
+from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
 
 #: Target widths of the hierarchy table's text columns.
@@ -112,3 +113,37 @@ def sales_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_rep_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_goals(Inputs(spark, data_dir).rep_goals)
+
+
+# Reference SQL (DuckDB).
+def _branch_sql(picked: str, branch: str) -> str:
+    return f"""
+WITH picked AS ({picked})
+SELECT p.rep_key, p.rep_number, substr(p.rep_name, 1, 50) AS rep_name,
+  NULLIF(ltrim(p.employee_id, '0'), '') AS employee_number, substr(p.login, 1, 10) AS login,
+  substr(p.rep_type, 1, 5) AS rep_type, p.rep_level, p.status, p.territory_key, t.geography, t.area,
+  substr(t.region, 1, 50) AS region, substr(t.district, 1, 50) AS district, substr(t.team, 1, 50) AS team,
+  CAST(p.start_ts AS DATE) AS start_date, CAST(p.end_ts AS DATE) AS end_date, p.current_flag,
+  '{branch}' AS branch
+FROM picked p JOIN territories t ON p.territory_key = t.territory_key"""
+
+
+_LATEST = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rep_number
+  ORDER BY end_ts DESC NULLS FIRST, rep_key DESC) AS rn FROM ({rows})) WHERE rn = 1"""
+_FORMER = ("SELECT * FROM rep_history WHERE rep_number NOT IN "
+           "(SELECT rep_number FROM rep_history WHERE current_flag = 'Y')")
+SALES_HIERARCHY_CURRENT_SQL = _branch_sql("SELECT * FROM rep_history WHERE current_flag = 'Y'", "current")
+SALES_HIERARCHY_FORMER_REPS_SQL = _branch_sql(_LATEST.format(rows=_FORMER + " AND rep_level = 'SR'"), "former_sr")
+SALES_HIERARCHY_FORMER_OTHER_SQL = _branch_sql(_LATEST.format(
+    rows=_FORMER + " AND rep_number NOT IN (SELECT rep_number FROM rep_history WHERE rep_level = 'SR')"),
+    "former_other")
+SALES_HIERARCHY_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({q})" for q in (SALES_HIERARCHY_CURRENT_SQL, SALES_HIERARCHY_FORMER_REPS_SQL,
+                                     SALES_HIERARCHY_FORMER_OTHER_SQL))
+SALES_REP_GOALS_SQL = """
+SELECT a.fiscal_quarter, a.rep_number, a.rep_name, a.booking_amount,
+  coalesce(g.goal_amount, CAST(0 AS DECIMAL(18,2))) AS goal_amount, CAST(a.entry_ts AS DATE) AS entry_date
+FROM rep_goals a LEFT JOIN rep_goals g ON g.goal_amount IS NOT NULL AND a.rep_number = g.rep_number
+  AND a.fiscal_quarter = g.fiscal_quarter
+WHERE a.booking_amount IS NOT NULL AND regexp_full_match(a.fiscal_quarter, '[0-9]{4}Q[1-4]')
+  AND a.fiscal_quarter BETWEEN '2017Q1' AND '2020Q2'"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quartermart.functions import fiscal
 from quartermart.functions.similarity import name_score, score_distinct_pairs
 from quartermart.functions.text import like_escape
+from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
 
 DEFAULT_QUARTER = "2019Q2"
@@ -132,3 +133,21 @@ def name_similarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct (site name, owner name) pair of installed systems, scored once."""
     systems = Inputs(spark, data_dir).installed_systems
     return score_distinct_pairs(systems, "site_name", "owner_name")
+
+
+# Reference SQL (DuckDB) for quarter 2019Q2, which starts on 2018-08-01.
+INSTALLED_BASE_EXTRACT_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT * FROM installed_systems
+  WHERE install_ts >= TIMESTAMP '2018-08-01' AND object_status IN ('INSTALLED', 'SHIPPED', 'IN_TRANSIT')
+    AND support_status IN ('ACTIVE', 'EXPIRED') AND alert_count > 0)
+SELECT s.object_key, s.serial_number, s.order_number, CAST(s.install_ts AS DATE) AS install_date,
+  CAST(s.shipped_ts AS DATE) AS shipped_date, {fq("CAST(s.install_ts AS DATE)")} AS install_quarter,
+  {fq("CAST(s.shipped_ts AS DATE)")} AS ship_quarter, s.site_name, s.site_parent_name, s.owner_name,
+  s.owner_parent_name, b.end_customer_name AS account_name
+FROM s LEFT JOIN booking_lines b ON s.order_number = b.order_number
+  AND {fq("CAST(s.shipped_ts AS DATE)")} = {fq("CAST(b.transaction_ts AS DATE)")}"""
+ORDER_ACCOUNT_LOOKUP_SQL = """
+SELECT DISTINCT order_number, end_customer_name AS account_name, rep_key, sold_to_name FROM booking_lines"""
+QUARTER_ORDER_BRIDGE_SQL = f"""
+SELECT DISTINCT {fq("CAST(transaction_ts AS DATE)")} AS fiscal_quarter, order_number FROM booking_lines"""

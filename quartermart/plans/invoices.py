@@ -17,6 +17,7 @@ from quartermart.functions import fiscal
 from quartermart.functions.text import UNKNOWN, name_key, normalize_name
 from quartermart.operators.lookups import master_by_key, waterfall_lookup
 from quartermart.operators.tiers import split_tiers, tier_flags
+from quartermart.plans.sql_text import fq, fw, master, moq, norm
 from quartermart.sources.tables import Inputs
 
 DEFAULT_AS_OF = dt.date(2018, 11, 15)
@@ -186,3 +187,64 @@ def invoice_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, vis
 
 def invoice_tier(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, visible=DEFAULT_VISIBLE) -> DataFrame:
     return _chain(spark, data_dir, as_of, visible).tiers
+
+
+# Reference SQL (DuckDB) for the default parameters: as-of 2018-11-15 selects all
+# of fiscal 2019Q2 (August to October 2018); visible classes 1000, 2000, 3000.
+INVOICE_CHAIN_SQL = f"""
+WITH ext AS (
+  SELECT invoice_line_id, invoice_number, order_number, CAST(invoice_ts AS DATE) AS invoice_date,
+    CAST(transaction_ts AS DATE) AS transaction_date, CAST(revenue_ts AS DATE) AS revenue_date, source_name,
+    CASE WHEN source_name = 'RAXTRX' THEN 'N' ELSE 'Y' END AS manual_flag, product_number, product_family, rep_key,
+    distributor_name, distributor_parent_name, sold_to_name, sold_to_parent_name, ship_to_country,
+    protection_class, currency_code, sum(list_amount) AS list_amount, sum(standard_cost) AS standard_cost,
+    sum(burdened_cost) AS burdened_cost, sum(billed_amount_usd - standard_cost) AS standard_margin,
+    sum(billed_amount_usd - burdened_cost) AS burdened_margin, sum(billed_amount_usd) AS billed_amount_usd,
+    sum(billed_amount_local) AS billed_amount_local, CAST(sum(invoiced_quantity) AS BIGINT) AS invoiced_quantity,
+    CAST(0 AS DECIMAL(28,2)) AS recognisable_revenue
+  FROM invoice_lines
+  WHERE corporate_flag = 'Y' AND transaction_ts >= TIMESTAMP '2018-08-01' AND transaction_ts < TIMESTAMP '2018-11-01'
+    AND protection_class IN (1000, 2000, 3000)
+  GROUP BY ALL),
+mn AS {master("upper(trim(partner_name))")},
+ma AS {master("upper(trim(alternate_name))")},
+dm AS (
+  SELECT e.*, coalesce(r1.v, r2.v, r3.v, r4.v) AS partner_id, coalesce(r1.v, r2.v, r3.v, r4.v) AS distributor_partner_id,
+    CAST(NULL AS BIGINT) AS sold_to_partner_id, CAST(NULL AS VARCHAR) AS distributor_name_norm,
+    CAST(NULL AS VARCHAR) AS sold_to_name_norm
+  FROM ext e LEFT JOIN mn r1 ON e.distributor_name = r1.k LEFT JOIN ma r2 ON e.distributor_name = r2.k
+    LEFT JOIN mn r3 ON e.distributor_parent_name = r3.k LEFT JOIN ma r4 ON e.distributor_parent_name = r4.k),
+rm AS (
+  SELECT d.* REPLACE (coalesce(s1.v, s2.v, s3.v, s4.v) AS sold_to_partner_id,
+                      {norm("d.distributor_name")} AS distributor_name_norm,
+                      {norm("d.sold_to_name")} AS sold_to_name_norm)
+  FROM dm d LEFT JOIN mn s1 ON d.sold_to_name = s1.k LEFT JOIN ma s2 ON d.sold_to_name = s2.k
+    LEFT JOIN mn s3 ON d.sold_to_parent_name = s3.k LEFT JOIN ma s4 ON d.sold_to_parent_name = s4.k),
+fb AS (
+  SELECT * REPLACE (CASE WHEN partner_id IS NULL AND distributor_parent_name = 'UNKNOWN'
+                         THEN sold_to_partner_id ELSE partner_id END AS partner_id)
+  FROM rm),
+pub AS (
+  SELECT *,
+    CASE WHEN partner_id IS NOT NULL OR sold_to_partner_id IS NOT NULL THEN 'Y' ELSE 'N' END AS tier1_flag,
+    CASE WHEN partner_id IS NOT NULL AND sold_to_partner_id IS NOT NULL AND partner_id <> sold_to_partner_id
+         THEN 'Y' ELSE 'N' END AS tier2_flag,
+    coalesce(CAST(rep_key AS VARCHAR), 'UNKNOWN') AS rep_label, revenue_date AS fiscal_date,
+    {fq("transaction_date")} AS fiscal_quarter, {fw("transaction_date")} AS fiscal_week,
+    {moq("transaction_date")} AS month_of_quarter, CAST(strftime(invoice_date, '%Y%m%d') AS INTEGER) AS date_key
+  FROM fb),
+tier AS (
+  SELECT invoice_line_id, 'Tier 1' AS tier_label, partner_id AS credited_partner_id, fiscal_quarter, order_number,
+    product_family, list_amount, billed_amount_usd, invoiced_quantity
+  FROM pub WHERE tier1_flag = 'Y'
+  UNION ALL
+  SELECT invoice_line_id, 'Tier 2', sold_to_partner_id, fiscal_quarter, order_number, product_family, list_amount,
+    billed_amount_usd, invoiced_quantity
+  FROM pub WHERE tier2_flag = 'Y')
+"""
+INVOICE_EXTRACT_SQL = INVOICE_CHAIN_SQL + "SELECT * FROM ext"
+INVOICE_DISTRIBUTOR_MATCH_SQL = INVOICE_CHAIN_SQL + "SELECT * FROM dm"
+INVOICE_RESELLER_MATCH_SQL = INVOICE_CHAIN_SQL + "SELECT * FROM rm"
+INVOICE_PARTNER_FALLBACK_SQL = INVOICE_CHAIN_SQL + "SELECT * FROM fb"
+INVOICE_PUBLISH_SQL = INVOICE_CHAIN_SQL + "SELECT * FROM pub"
+INVOICE_TIER_SQL = INVOICE_CHAIN_SQL + "SELECT * FROM tier"

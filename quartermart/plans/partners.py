@@ -9,6 +9,7 @@ from quartermart.functions import fiscal
 from quartermart.functions.text import name_key, yes_no_flag
 from quartermart.operators.lookups import top_row_per_key
 from quartermart.plans.calendar import DEFAULT_RUN_DATE
+from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
 
 PARTNER_COLUMNS = ["partner_id", "partner_name", "company_master_id", "address_line1", "address_line2",
@@ -192,3 +193,51 @@ def partner_master_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_groups(Inputs(spark, data_dir).partner_master)
+
+
+# Reference SQL (DuckDB) with the default run date 2018-11-15.
+PARTNER_DETAILS_LOAD_SQL = """
+SELECT partner_id, upper(partner_name) AS partner_name, company_master_id, address_line1, address_line2,
+  address_line3, city, state, zip, country, partner_level, home_geo, parent_name, partner_type,
+  primary_business_right, business_right_status, primary_cdm, primary_purchasing_channel, alternate_name,
+  DATE '2018-11-15' AS entry_date
+FROM partner_master"""
+PARTNER_PROGRAM_LOAD_SQL = f"""
+SELECT partner_id, program_name, program_status, program_business_right, market_type, install_base_tier,
+  discount_level, CAST(program_start_ts AS DATE) AS program_start_date, CAST(program_end_ts AS DATE) AS program_end_date,
+  {fq("CAST(program_start_ts AS DATE)")} AS start_quarter, DATE '2018-11-15' AS entry_date
+FROM partner_programs"""
+PARTNER_PURCHASING_CHANNEL_LOAD_SQL = """
+SELECT partner_id, CASE WHEN primary_channel_answer = 'Yes' THEN 'Y' WHEN primary_channel_answer = 'No' THEN 'N' END
+  AS primary_flag, partner_tier, tier1_channel, tier2_channel, CAST(channel_start_ts AS DATE) AS channel_start_date,
+  CAST(channel_end_ts AS DATE) AS channel_end_date, DATE '2018-11-15' AS entry_date
+FROM partner_channels"""
+PARTNER_SELLING_TERRITORY_LOAD_SQL = """
+SELECT partner_id, territory_country, DATE '2018-11-15' AS entry_date
+FROM (SELECT partner_id, unnest(selling_territories) AS territory_country FROM partner_master)"""
+PARTNER_MASTER_DEDUP_SQL = """
+SELECT name_key, partner_id, business_right_status FROM (
+  SELECT upper(trim(partner_name)) AS name_key, partner_id, business_right_status,
+    row_number() OVER (PARTITION BY upper(trim(partner_name))
+                       ORDER BY business_right_status ASC NULLS LAST, partner_id ASC) AS rn
+  FROM partner_master WHERE partner_id IS NOT NULL AND upper(trim(partner_name)) <> '')
+WHERE rn = 1"""
+PARTNER_COMPANY_GROUPS_SQL = """
+WITH RECURSIVE
+keys AS (SELECT DISTINCT partner_id, upper(trim(partner_name)) AS k FROM partner_master
+         WHERE partner_id IS NOT NULL AND upper(trim(partner_name)) <> ''),
+alts AS (SELECT DISTINCT partner_id, upper(trim(alternate_name)) AS a FROM partner_master
+         WHERE partner_id IS NOT NULL AND upper(trim(alternate_name)) <> ''),
+edges AS (
+  SELECT a.partner_id AS x, b.partner_id AS y FROM keys a JOIN keys b ON a.k = b.k
+  UNION SELECT a.partner_id, b.partner_id FROM partner_master a JOIN partner_master b
+    ON a.company_master_id = b.company_master_id
+    WHERE a.partner_id IS NOT NULL AND b.partner_id IS NOT NULL
+  UNION SELECT a.partner_id, b.partner_id FROM alts a JOIN keys b ON a.a = b.k
+  UNION SELECT b.partner_id, a.partner_id FROM alts a JOIN keys b ON a.a = b.k),
+nodes AS (SELECT DISTINCT partner_id FROM partner_master WHERE partner_id IS NOT NULL),
+reach(src, dst) USING KEY (src, dst) AS (
+  SELECT partner_id, partner_id FROM nodes
+  UNION SELECT r.src, e.y FROM reach r JOIN edges e ON r.dst = e.x),
+groups AS (SELECT src AS partner_id, min(dst) AS group_id FROM reach GROUP BY src)
+SELECT partner_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""

@@ -21,6 +21,7 @@ from quartermart.session import new_run_dir
 from quartermart.sources.files import write_csv, read_csv
 from quartermart.sources.tables import Inputs
 from quartermart.sources.warehouse import Warehouse
+from quartermart.plans.sql_text import fq
 
 QUARTER = "fiscal_quarter"
 
@@ -213,3 +214,15 @@ def mart_csv_export(spark: SparkSession, data_dir: str, as_of=bookings.DEFAULT_A
     folder = (export_root or new_run_dir(spark, "export")) + "/partner_discount_bands"
     write_csv(bands, folder, single_file=single_file)
     return read_csv(spark, folder, bands.schema)
+
+
+# Reference SQL (DuckDB).
+QUARTER_PARTITION_REPLACE_SQL = f"""
+WITH t AS (SELECT booking_line_id, {fq("CAST(transaction_ts AS DATE)")} AS fiscal_quarter, sale_amount_usd
+           FROM booking_lines)
+SELECT booking_line_id, fiscal_quarter, sale_amount_usd FROM t WHERE fiscal_quarter <> '2019Q2'
+UNION ALL
+SELECT booking_line_id, fiscal_quarter, CAST(sale_amount_usd * 2 AS DECIMAL(18,2)) FROM t WHERE fiscal_quarter = '2019Q2'"""
+REPORT_QUARTER_DELETE_SQL = """
+SELECT booking_line_id, standard_cost, sale_amount_usd FROM booking_lines
+WHERE NOT coalesce(standard_cost > sale_amount_usd, false)"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quartermart.functions import fiscal
 from quartermart.functions.text import PROTECTED
 from quartermart.operators.lookups import top_row_per_key
+from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
 
 DEFAULT_QUARTER = "2019Q2"
@@ -149,3 +150,60 @@ def price_approvals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     inputs = Inputs(spark, data_dir)
     window = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
     return approvals(inputs.quote_approvals, inputs.rep_history, inputs.territories, window)
+
+
+# Reference SQL (DuckDB). Quarter 2019Q2 runs from August to October 2018, which is
+# also the closed window of the default as-of date 2018-11-15.
+_COUNTRY_SQL = """
+countries AS (
+  SELECT company_master_id, country AS distributor_country FROM (
+    SELECT company_master_id, country, row_number() OVER (PARTITION BY company_master_id
+      ORDER BY partner_id ASC NULLS LAST) AS rn
+    FROM partner_master WHERE company_master_id IS NOT NULL) WHERE rn = 1),
+q AS (
+  SELECT b.*, c.distributor_country FROM booking_lines b
+  LEFT JOIN countries c ON b.distributor_company_id = c.company_master_id
+  WHERE b.corporate_flag = 'Y' AND b.transaction_ts >= TIMESTAMP '2018-08-01'
+    AND b.transaction_ts < TIMESTAMP '2018-11-01'),
+report AS (
+  SELECT '2019Q2' AS fiscal_quarter, order_number, order_type, product_number, product_family, product_line,
+    sales_geo, distributor_name, distributor_country, sold_to_name, end_customer_name, ship_to_country, rep_key,
+    territory_key, agreement_code, sum(list_amount) AS list_amount, sum(sale_amount_usd) AS sale_amount_usd,
+    sum(sale_amount_local) AS sale_amount_local, sum(discount_amount) AS discount_amount,
+    CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(drives * quantity) AS BIGINT) AS drive_quantity,
+    CAST(sum(controllers * quantity) AS BIGINT) AS controller_quantity
+  FROM q GROUP BY ALL),
+counts AS (
+  SELECT distributor_country, count(DISTINCT order_number) AS order_count FROM q
+  WHERE full_discount_reason IS NOT NULL AND list_amount <> 0 GROUP BY distributor_country)"""
+PRODUCT_BOOKING_REPORT_SQL = f"WITH {_COUNTRY_SQL.strip()} SELECT *, CAST(0 AS BIGINT) AS full_discount_order_count FROM report"
+FULL_DISCOUNT_ORDERS_SQL = f"WITH {_COUNTRY_SQL.strip()} SELECT * FROM counts"
+PRODUCT_REPORT_WITH_COUNTS_SQL = f"""WITH {_COUNTRY_SQL.strip()}
+SELECT r.*, c.order_count AS full_discount_order_count
+FROM report r LEFT JOIN counts c ON r.distributor_country = c.distributor_country"""
+INTERNAL_ORDERS_SQL = f"""
+SELECT order_number, order_type, product_number, sold_to_name,
+  CASE WHEN protection_class = 1000 THEN ship_to_city ELSE 'Protected Party' END AS ship_to_city, ship_to_country,
+  {fq("CAST(transaction_ts AS DATE)")} AS transaction_quarter, {fq("CAST(booked_ts AS DATE)")} AS booked_quarter,
+  sum(list_amount) AS list_amount, sum(sale_amount_usd) AS sale_amount_usd,
+  CAST(sum(system_quantity) AS BIGINT) AS system_quantity, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM booking_lines
+WHERE contains(order_type, 'DNV') AND transaction_ts >= TIMESTAMP '2018-08-01'
+  AND transaction_ts < TIMESTAMP '2018-11-01'
+GROUP BY ALL"""
+PRICE_APPROVALS_SQL = f"""
+WITH g AS (
+  SELECT quote_number, rep_key, version_status, CAST(created_ts AS DATE) AS created_date,
+    CAST(approved_ts AS DATE) AS approved_date, sum(sale_amount) AS sale_amount,
+    CAST(avg(discount_percent) AS DECIMAL(13,8)) AS mean_discount_percent
+  FROM quote_approvals
+  WHERE created_ts >= TIMESTAMP '2018-08-01' AND created_ts < TIMESTAMP '2018-11-01'
+  GROUP BY ALL),
+e AS (
+  SELECT g.*, CASE WHEN version_status = 'PVR Pre-Approved' THEN created_date ELSE approved_date END
+    AS effective_date, t.geography AS rep_geography
+  FROM g LEFT JOIN rep_history r ON g.rep_key = r.rep_key LEFT JOIN territories t ON r.territory_key = t.territory_key)
+SELECT quote_number, rep_key, version_status, created_date, approved_date, effective_date, rep_geography,
+  {fq("created_date")} AS created_quarter, {fq("approved_date")} AS approved_quarter,
+  {fq("effective_date")} AS effective_quarter, sale_amount, mean_discount_percent
+FROM e"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
 from quartermart.plans.bookings import BookingsChain
+from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
 
 DEFAULT_QUARTER = "2019Q3"
@@ -84,3 +85,35 @@ def apply_debookings(spark: SparkSession, data_dir: str, quarter: str = DEFAULT_
     accepted = BookingsChain(inputs, month_one_as_of(q)).accepted
     flagged = apply_matches(accepted, matches(positions(inputs.booking_lines, q), q))
     return flagged.select(*FLAGGED_COLUMNS)
+
+
+# Reference SQL (DuckDB) for quarter 2019Q3: the previous quarter 2019Q2 runs from
+# August to October 2018 and month 1 of 2019Q3 is November 2018.
+_POSITIONS_SQL = f"""
+pos AS (
+  SELECT order_number, {fq("CAST(transaction_ts AS DATE)")} AS transaction_quarter,
+    {fq("CAST(CAST(transaction_ts AS DATE) + INTERVAL 3 MONTH AS DATE)")} AS next_quarter,
+    sum(sale_amount_usd) AS net_amount
+  FROM booking_lines
+  WHERE corporate_flag = 'Y' AND sale_amount_usd IS NOT NULL AND sale_amount_usd <> 0
+    AND transaction_ts >= TIMESTAMP '2018-08-01' AND transaction_ts < TIMESTAMP '2018-12-01'
+  GROUP BY ALL),
+found AS (
+  SELECT b.order_number, b.transaction_quarter AS booked_quarter, r.transaction_quarter AS reversal_quarter,
+    b.net_amount AS booked_net, r.net_amount AS reversal_net
+  FROM pos b JOIN pos r ON b.order_number = r.order_number AND b.next_quarter = r.transaction_quarter
+  WHERE b.transaction_quarter = '2019Q2' AND r.transaction_quarter = '2019Q3'
+    AND abs(b.net_amount) = abs(r.net_amount) AND NOT (b.net_amount < 0 AND r.net_amount < 0))"""
+DEBOOKING_POSITIONS_SQL = f"WITH {_POSITIONS_SQL.strip()} SELECT * FROM pos"
+DEBOOKING_MATCHES_SQL = f"WITH {_POSITIONS_SQL.strip()} SELECT * FROM found"
+
+
+def _apply_debookings_sql() -> str:
+    from quartermart.plans.bookings import BOOKINGS_CHAIN_SQL
+    return BOOKINGS_CHAIN_SQL + "," + _POSITIONS_SQL.strip() + """
+SELECT a.booking_line_id, a.deal_desk_reason, a.order_number, a.fiscal_quarter,
+  CASE WHEN f.order_number IS NOT NULL THEN 'Y' ELSE 'N' END AS debooked_flag, f.reversal_quarter AS debooked_quarter
+FROM acc a LEFT JOIN found f ON a.order_number = f.order_number AND a.fiscal_quarter = f.booked_quarter"""
+
+
+APPLY_DEBOOKINGS_SQL = _apply_debookings_sql()

@@ -48,3 +48,20 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def booking_lines_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures(Inputs(spark, data_dir).booking_lines)
+
+
+# Reference SQL (DuckDB).
+BOOKING_LINES_VALIDATION_SQL = """
+WITH reasons AS (
+  SELECT booking_line_id, 'missing_order' AS reason FROM booking_lines
+    WHERE order_number IS NULL OR trim(order_number) = ''
+  UNION ALL SELECT booking_line_id, 'missing_transaction_date' FROM booking_lines WHERE transaction_ts IS NULL
+  UNION ALL SELECT booking_line_id, 'amount_mismatch' FROM booking_lines
+    WHERE list_amount - discount_amount <> sale_amount_usd
+  UNION ALL SELECT booking_line_id, 'bad_flag' FROM booking_lines
+    WHERE corporate_flag IS NULL OR corporate_flag NOT IN ('Y', 'N')
+  UNION ALL SELECT booking_line_id, 'late_row' FROM booking_lines
+    WHERE extract_ts > transaction_ts + INTERVAL 30 DAY)
+SELECT booking_line_id, reason, count(*) AS row_count FROM reasons GROUP BY ALL
+UNION ALL
+SELECT booking_line_id, 'repeated_row', count(*) FROM booking_lines GROUP BY booking_line_id HAVING count(*) > 1"""

@@ -25,6 +25,7 @@ from quartermart.functions.text import normalize_name
 from quartermart.operators.lookups import top_row_per_key
 from quartermart.session import new_run_dir
 from quartermart.sources.schemas import SCHEMAS
+from quartermart.plans.sql_text import fq
 
 # Python workers receive the state function itself, so executors need no copy of
 # this package installed.
@@ -200,3 +201,33 @@ def booking_neighbor_stream(spark: SparkSession, data_dir: str, root: str | None
     run_until_drained(start_neighbor_flags(spark, data_dir, root))
     return latest_versions(spark, f"{root}/neighbor_flags", NEIGHBOR_FLAG_SCHEMA,
                            ["distributor_company_id", "end_customer_norm", "booked_date"])
+
+
+# Reference SQL (DuckDB) of the final results once every row has arrived.
+BOOKINGS_STREAM_DEDUP_SQL = """
+SELECT booking_line_id, count(*) AS copies, min(extract_ts) AS first_extract_ts, max(extract_ts) AS last_extract_ts
+FROM booking_lines GROUP BY booking_line_id"""
+BOOKINGS_STREAM_PARTNER_TOTALS_SQL = f"""
+SELECT {fq("CAST(transaction_ts AS DATE)")} AS fiscal_quarter, distributor_company_id, count(*) AS lines,
+  sum(sale_amount_usd) AS sale_amount_usd
+FROM booking_lines GROUP BY ALL"""
+INVOICE_STREAM_QUARTER_TOTALS_SQL = f"""
+SELECT {fq("CAST(transaction_ts AS DATE)")} AS fiscal_quarter, source_name, count(*) AS lines,
+  sum(billed_amount_usd) AS billed_amount_usd, CAST(sum(invoiced_quantity) AS BIGINT) AS invoiced_quantity
+FROM invoice_lines GROUP BY ALL"""
+BOOKING_NEIGHBOR_STREAM_SQL = """
+WITH tri AS (
+  SELECT DISTINCT distributor_company_id, NULLIF(upper(trim(end_customer_name)), '') AS end_customer_norm,
+    CAST(booked_ts AS DATE) AS booked_date
+  FROM booking_lines
+  WHERE distributor_company_id IS NOT NULL AND NULLIF(upper(trim(end_customer_name)), '') IS NOT NULL
+    AND booked_ts IS NOT NULL),
+nb AS (
+  SELECT a.distributor_company_id, a.end_customer_norm, a.booked_date,
+    abs(date_diff('day', a.booked_date, b.booked_date)) AS dist
+  FROM tri a JOIN tri b ON a.distributor_company_id = b.distributor_company_id
+    AND a.end_customer_norm = b.end_customer_norm
+    AND abs(date_diff('day', a.booked_date, b.booked_date)) BETWEEN 1 AND 7)
+SELECT distributor_company_id, end_customer_norm, booked_date,
+  """ + ", ".join(f"CASE WHEN bool_or(dist = {d}) THEN 'Y' ELSE 'N' END AS day_{d}_flag" for d in range(1, 8)) + """
+FROM nb GROUP BY ALL"""
