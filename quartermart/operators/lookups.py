@@ -34,10 +34,9 @@ def rank_one_rows(df: DataFrame, keys: Sequence[str], order: Column, order_name:
     """Rows whose ``order`` value is the smallest of their ``keys`` group, ties
     kept (``RANK() = 1``). The minimum is aggregated, then joined back."""
     with_key = df.withColumn(order_name, order)
-    best = with_key.groupBy(*keys).agg(F.min(order_name).alias("_best"))
-    cond = [with_key[k].eqNullSafe(best[k]) for k in keys] + [with_key[order_name].eqNullSafe(best["_best"])]
-    joined = with_key.join(best, cond, "inner")
-    return joined.select(*[with_key[c] for c in df.columns])
+    best = with_key.groupBy(*[F.col(k).alias(f"_b_{k}") for k in keys]).agg(F.min(order_name).alias("_best"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys] + [F.col(order_name).eqNullSafe(F.col("_best"))]
+    return with_key.join(best, cond, "inner").select(*df.columns)
 
 
 def master_by_key(master: DataFrame, key: Column, status: str = "business_right_status",
