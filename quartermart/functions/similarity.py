@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -46,17 +47,19 @@ def jaro_winkler(a: str | None, b: str | None) -> float:
     a_matched: list[str] = []
     b_match_index: list[int] = []
     for i, ch in enumerate(a):
+        candidates = positions.get(ch)
+        if not candidates:
+            continue
         lo, hi = i - window, i + window
-        for j in positions.get(ch, ()):
-            if j < lo:
-                continue
-            if j > hi:
-                break
+        k = bisect_left(candidates, lo)
+        while k < len(candidates) and candidates[k] <= hi:
+            j = candidates[k]
             if not b_taken[j]:
                 b_taken[j] = True
                 a_matched.append(ch)
                 b_match_index.append(j)
                 break
+            k += 1
     m = len(a_matched)
     if m == 0:
         return 0.0

@@ -94,10 +94,10 @@ def extract(lines: DataFrame, window: fiscal.ClosedWindow, visible: Iterable[int
         (F.col("sale_amount_usd") - F.col("burdened_cost")).alias("burdened_margin"),
         "sale_amount_usd", "sale_amount_local", "sale_amount_constant", *COUNTS,
     )
-    # Rows equal in booking_line_id are copies, so the attributes are taken from
-    # any copy and only the measures are summed.
-    summed = shaped.groupBy("booking_line_id").agg(
-        *[F.any_value(c).alias(c) for c in EXTRACT_ATTRIBUTES],
+    # Rows equal in booking_line_id are copies, so grouping by the id and its
+    # attributes gives one row per line; attributes as grouping keys keep the
+    # aggregation hash-based (no sort) with a map-side partial sum.
+    summed = shaped.groupBy("booking_line_id", *EXTRACT_ATTRIBUTES).agg(
         *[money(F.sum(c)).alias(c) for c in AMOUNTS],
         *[F.sum(c).cast("bigint").alias(c) for c in COUNTS],
     )

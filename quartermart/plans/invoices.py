@@ -57,9 +57,9 @@ def extract(lines: DataFrame, window: fiscal.ClosedWindow, visible: Iterable[int
         (F.col("billed_amount_usd") - F.col("burdened_cost")).alias("burdened_margin"),
         "billed_amount_usd", "billed_amount_local", "invoiced_quantity",
     )
-    # Rows equal in invoice_line_id are copies: attributes from any copy, measures summed.
-    summed = shaped.groupBy("invoice_line_id").agg(
-        *[F.any_value(c).alias(c) for c in ATTRIBUTES],
+    # Rows equal in invoice_line_id are copies: grouping by the id and its
+    # attributes gives one row per line with a hash-based partial aggregation.
+    summed = shaped.groupBy("invoice_line_id", *ATTRIBUTES).agg(
         *[F.sum(c).cast("decimal(28,2)").alias(c) for c in AMOUNTS],
         F.sum("invoiced_quantity").cast("bigint").alias("invoiced_quantity"),
     )
