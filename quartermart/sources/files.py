@@ -18,7 +18,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a header line back with declared column types.
-    Quoted fields may hold line breaks, so each file is read by one task."""
+    Quoted fields may hold line breaks, so each file is read by one task; empty
+    fields (NULL or empty text alike) read as NULL."""
     return (spark.read.schema(schema).option("header", True).option("nullValue", "").option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
