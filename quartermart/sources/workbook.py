@@ -1,0 +1,205 @@
+"""Spreadsheet workbook ingest: named sheets of many ``.xlsx`` files as one table.
+
+The files are listed and loaded by Spark's ``binaryFile`` source and decoded
+inside the tasks (``mapInArrow``), one workbook at a time, with the standard
+library's zip and XML readers. A workbook cannot be split, so the parallelism is
+one task per group of files; nothing passes through the driver.
+
+Supported cell kinds: shared and inline strings, numbers, booleans, formula
+results, ISO dates and date serials (days since 1899-12-30). Sparse rows and
+cells are filled with NULL; values that do not fit the declared type are NULL.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+# Python workers receive the decoder itself, so executors need no copy of this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+#: Day zero of spreadsheet date serials.
+SERIAL_EPOCH = dt.datetime(1899, 12, 30)
+SOURCE_COLUMN = "source_file"
+
+
+class WorkbookError(ValueError):
+    """A workbook could not be read; raised, never silently skipped."""
+
+
+def _column_index(letters: str) -> int:
+    index = 0
+    for ch in letters:
+        index = index * 26 + (ord(ch) - 64)
+    return index - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def sheet_rows(content: bytes, sheet: str) -> list[list[object]]:
+    """Rows of cell values of one named sheet; cells are str, float, bool or None."""
+    try:
+        book = zipfile.ZipFile(io.BytesIO(content))
+        workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+        rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError) as exc:
+        raise WorkbookError(f"not a readable workbook: {exc}") from exc
+    rel_id = None
+    for node in workbook.iter(f"{{{_NS['m']}}}sheet"):
+        if node.get("name") == sheet:
+            rel_id = node.get(f"{{{_NS['r']}}}id")
+    if rel_id is None:
+        raise WorkbookError(f"no sheet named {sheet!r}")
+    target = next(r.get("Target") for r in rels.iter(f"{{{_NS['p']}}}Relationship") if r.get("Id") == rel_id)
+    target = target.lstrip("/")
+    path = target if target.startswith("xl/") else f"xl/{target}"
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in book.namelist():
+        strings = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+        shared = [_text(si) for si in strings.iter(f"{{{_NS['m']}}}si")]
+    rows: dict[int, dict[int, object]] = {}
+    for event, node in ElementTree.iterparse(io.BytesIO(book.read(path))):
+        if node.tag != f"{{{_NS['m']}}}c":
+            continue
+        match = _CELL_REF.match(node.get("r", ""))
+        if not match:
+            continue
+        col, row = _column_index(match.group(1)), int(match.group(2))
+        kind = node.get("t", "n")
+        value_node = node.find("m:v", _NS)
+        raw = value_node.text if value_node is not None else None
+        if kind == "s":
+            value = shared[int(raw)] if raw is not None else None
+        elif kind == "inlineStr":
+            inline = node.find("m:is", _NS)
+            value = _text(inline) if inline is not None else None
+        elif kind in ("str", "d"):
+            value = raw
+        elif kind == "b":
+            value = raw == "1" if raw is not None else None
+        elif kind == "e":
+            value = None
+        else:
+            value = float(raw) if raw not in (None, "") else None
+        rows.setdefault(row, {})[col] = value
+        node.clear()
+    width = max((max(cells) + 1 for cells in rows.values() if cells), default=0)
+    return [[rows[r].get(c) for c in range(width)] for r in sorted(rows)]
+
+
+def _as_text(v) -> str | None:
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, float):
+        return str(int(v)) if v.is_integer() else repr(v)
+    return str(v)
+
+
+def _serial_to_datetime(v) -> dt.datetime | None:
+    if isinstance(v, float):
+        return SERIAL_EPOCH + dt.timedelta(days=v)
+    if isinstance(v, str):
+        try:
+            return dt.datetime.fromisoformat(v.strip())
+        except ValueError:
+            return None
+    return None
+
+
+def convert(value, data_type: T.DataType):
+    """A cell value as ``data_type``; values that do not fit are None."""
+    if value is None or (isinstance(value, str) and value.strip() == "" and
+                         not isinstance(data_type, T.StringType)):
+        return None
+    try:
+        if isinstance(data_type, T.StringType):
+            return _as_text(value)
+        if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
+            number = float(value) if not isinstance(value, bool) else None
+            return int(number) if number is not None and number.is_integer() else None
+        if isinstance(data_type, (T.DoubleType, T.FloatType)):
+            return float(value) if not isinstance(value, bool) else None
+        if isinstance(data_type, T.DecimalType):
+            text = _as_text(value).strip()
+            return round(Decimal(text), data_type.scale)
+        if isinstance(data_type, T.BooleanType):
+            return value if isinstance(value, bool) else {"TRUE": True, "FALSE": False}.get(str(value).upper())
+        if isinstance(data_type, T.TimestampNTZType):
+            return _serial_to_datetime(value)
+        if isinstance(data_type, T.DateType):
+            moment = _serial_to_datetime(value)
+            return moment.date() if moment is not None else None
+    except (ValueError, TypeError, InvalidOperation, OverflowError):
+        return None
+    return None
+
+
+def decode_batches(sheet: str, schema: T.StructType, headers: dict[str, str], header_row: bool):
+    """The per-task decoder: Arrow batches of (path, content) to batches of rows."""
+    arrow_schema = to_arrow_schema(schema)
+    fields = [f for f in schema.fields if f.name != SOURCE_COLUMN]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content").to_pylist()
+            for path, content in zip(paths, contents):
+                rows = sheet_rows(content, sheet)
+                if header_row and rows:
+                    names = [headers.get(_as_text(h) or "", _as_text(h) or "") for h in rows[0]]
+                    body = rows[1:]
+                else:
+                    names = [f.name for f in fields]
+                    body = rows
+                position = {n: i for i, n in enumerate(names)}
+                columns: dict[str, list] = {f.name: [] for f in schema.fields}
+                for row in body:
+                    if all(v is None or v == "" for v in row):
+                        continue
+                    for f in fields:
+                        i = position.get(f.name)
+                        columns[f.name].append(convert(row[i] if i is not None and i < len(row) else None,
+                                                       f.dataType))
+                    if SOURCE_COLUMN in columns:
+                        columns[SOURCE_COLUMN].append(path)
+                if body:
+                    yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+    return decode
+
+
+def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.StructType,
+                   headers: dict[str, str] | None = None, header_row: bool = True,
+                   pattern: str = "*.xlsx", with_source: bool = False) -> DataFrame:
+    """One table from sheet ``sheet`` of every workbook under ``folder``.
+
+    ``schema`` declares the output columns and types (use all strings to read a
+    sheet as text); ``headers`` maps header-cell text to column names, and
+    headers not mapped are used as they are. Columns missing from a sheet are
+    NULL. ``with_source`` adds the workbook path as ``source_file``.
+    """
+    out = T.StructType(list(schema.fields) + ([T.StructField(SOURCE_COLUMN, T.StringType())] if with_source
+                                              else []))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", True).load(folder).select("path", "content"))
+    return files.mapInArrow(decode_batches(sheet, out, headers or {}, header_row), out)
