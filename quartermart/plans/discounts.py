@@ -26,11 +26,18 @@ def partner_product_summary(tier_rows: DataFrame, master: DataFrame) -> DataFram
     partners = (master.distinct()
                 .select(F.col("partner_id").alias("_pid"), F.col("home_geo").alias("partner_geo"),
                         F.col("country").alias("partner_country"), "partner_name"))
-    joined = tier_rows.join(partners, tier_rows["credited_partner_id"] == partners["_pid"], "inner")
+    # Sums are taken per credited partner first (map-side combined), so a partner
+    # with a large share of the rows reaches the join as one row per group; sums
+    # distribute over the fan-out of several master rows.
+    per_partner = tier_rows.groupBy("fiscal_quarter", "credited_partner_id", "product_family", "order_number",
+                                    "tier_label").agg(
+        F.sum("sale_amount_usd").alias("_sale"), F.sum("list_amount").alias("_list"),
+        F.sum("discount_amount").alias("_discount"))
+    joined = per_partner.join(partners, per_partner["credited_partner_id"] == partners["_pid"], "inner")
     summed = joined.groupBy(*SUMMARY_KEYS).agg(
-        F.sum("sale_amount_usd").cast("decimal(28,2)").alias("sale_amount"),
-        F.sum("list_amount").cast("decimal(28,2)").alias("list_amount"),
-        F.sum("discount_amount").cast("decimal(28,2)").alias("discount_amount"),
+        F.sum("_sale").cast("decimal(28,2)").alias("sale_amount"),
+        F.sum("_list").cast("decimal(28,2)").alias("list_amount"),
+        F.sum("_discount").cast("decimal(28,2)").alias("discount_amount"),
     )
     return summed.select(*SUMMARY_COLUMNS)
 

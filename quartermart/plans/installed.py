@@ -45,12 +45,18 @@ def extract(systems: DataFrame, lines: DataFrame, quarter: fiscal.FiscalQuarter,
                          "site_name", "site_parent_name", "owner_name", "owner_parent_name")
     shaped = (shaped.withColumn("install_quarter", fiscal.fiscal_quarter(F.col("install_date")))
               .withColumn("ship_quarter", fiscal.fiscal_quarter(F.col("shipped_date"))))
-    accounts = lines.select(F.col("order_number").alias("_order"),
-                            fiscal.fiscal_quarter(F.to_date("transaction_ts")).alias("_quarter"),
-                            F.col("end_customer_name").alias("account_name"))
+    # Booking lines are counted per (order, quarter, account) before the join and
+    # expanded back to one row per line afterwards: the shuffle carries distinct
+    # accounts only, however many lines an order has.
+    accounts = (lines.select(F.col("order_number").alias("_order"),
+                             fiscal.fiscal_quarter(F.to_date("transaction_ts")).alias("_quarter"),
+                             F.col("end_customer_name").alias("account_name"))
+                .filter(F.col("_order").isNotNull())
+                .groupBy("_order", "_quarter", "account_name").agg(F.count(F.lit(1)).alias("_lines")))
     joined = shaped.join(accounts, (shaped["order_number"] == accounts["_order"])
                          & (shaped["ship_quarter"] == accounts["_quarter"]), "left")
-    return joined.select(*EXTRACT_COLUMNS)
+    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_lines"), F.lit(1)))))
+    return repeated.select(*EXTRACT_COLUMNS)
 
 
 def add_scores(df: DataFrame) -> DataFrame:

@@ -53,16 +53,22 @@ def _with_country(lines: DataFrame, master: DataFrame) -> DataFrame:
 def product_report(lines: DataFrame, master: DataFrame, quarter: fiscal.FiscalQuarter) -> DataFrame:
     """Corporate bookings of the quarter summed per order, product, parties,
     geography and rep, with drive and controller unit counts; no masking."""
-    rows = _with_country(_quarter_corporate(lines, quarter), master).withColumn("fiscal_quarter",
-                                                                               F.lit(quarter.label))
+    keys = [k for k in REPORT_KEYS if k not in ("fiscal_quarter", "distributor_country")]
+    # Summed per company first, so the country lookup joins one row per group.
+    per_company = _quarter_corporate(lines, quarter).groupBy(*keys, "distributor_company_id").agg(
+        F.sum("list_amount").alias("list_amount"), F.sum("sale_amount_usd").alias("sale_amount_usd"),
+        F.sum("sale_amount_local").alias("sale_amount_local"), F.sum("discount_amount").alias("discount_amount"),
+        F.sum("quantity").alias("quantity"), F.sum(F.col("drives") * F.col("quantity")).alias("drive_quantity"),
+        F.sum(F.col("controllers") * F.col("quantity")).alias("controller_quantity"))
+    rows = _with_country(per_company, master).withColumn("fiscal_quarter", F.lit(quarter.label))
     summed = rows.groupBy(*REPORT_KEYS).agg(
         F.sum("list_amount").cast("decimal(28,2)").alias("list_amount"),
         F.sum("sale_amount_usd").cast("decimal(28,2)").alias("sale_amount_usd"),
         F.sum("sale_amount_local").cast("decimal(28,2)").alias("sale_amount_local"),
         F.sum("discount_amount").cast("decimal(28,2)").alias("discount_amount"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum(F.col("drives") * F.col("quantity")).cast("bigint").alias("drive_quantity"),
-        F.sum(F.col("controllers") * F.col("quantity")).cast("bigint").alias("controller_quantity"),
+        F.sum("drive_quantity").cast("bigint").alias("drive_quantity"),
+        F.sum("controller_quantity").cast("bigint").alias("controller_quantity"),
     )
     return summed.withColumn("full_discount_order_count", F.lit(0).cast("bigint")).select(*REPORT_COLUMNS)
 
@@ -72,8 +78,9 @@ def full_discount_counts(lines: DataFrame, master: DataFrame, quarter: fiscal.Fi
     full-discount reason and a non-zero list price."""
     rows = _quarter_corporate(lines, quarter).filter(F.col("full_discount_reason").isNotNull()
                                                      & (F.col("list_amount") != 0))
-    rows = _with_country(rows, master)
-    return rows.groupBy("distributor_country").agg(F.count_distinct("order_number").alias("order_count"))
+    orders = rows.select("distributor_company_id", "order_number").distinct()
+    return (_with_country(orders, master).groupBy("distributor_country")
+            .agg(F.count_distinct("order_number").alias("order_count")))
 
 
 def report_with_counts(report: DataFrame, counts: DataFrame) -> DataFrame:
