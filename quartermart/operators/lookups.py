@@ -51,16 +51,18 @@ def master_by_key(master: DataFrame, key: Column, status: str = "business_right_
                            ["value"])
 
 
-def waterfall_lookup(df: DataFrame, rules: Sequence[tuple[str, DataFrame]], result: str) -> DataFrame:
+def waterfall_lookup(df: DataFrame, rules: Sequence[tuple[str, DataFrame]], result: str,
+                     probe_source: DataFrame | None = None) -> DataFrame:
     """Resolve ``result`` by ordered rules; the first rule that matches wins.
 
     Each rule is (probe column of ``df``, lookup frame of unique ``key`` to
     ``value``). The rules run over the distinct probe tuples only, so the wide
     input is joined once, to the resolved tuples, instead of once per rule. The
-    input's row count never changes.
+    input's row count never changes. ``probe_source`` may name a cheaper frame
+    holding every probe tuple of ``df`` (for example its filtered raw rows).
     """
     probes = list(dict.fromkeys(p for p, _ in rules))
-    resolved = df.select(*probes).distinct()
+    resolved = (probe_source if probe_source is not None else df).select(*probes).distinct()
     values = []
     for i, (probe, lookup) in enumerate(rules):
         lk = lookup.select(F.col("key").alias(f"_k{i}"), F.col("value").alias(f"_v{i}"))

@@ -73,14 +73,19 @@ def money(c) -> F.Column:
     return c.cast("decimal(28,2)")
 
 
+def in_scope(lines: DataFrame, window: fiscal.ClosedWindow, visible: Iterable[int] = DEFAULT_VISIBLE) -> DataFrame:
+    """Raw corporate lines of the window the user may see; the filters reach the scan."""
+    return lines.filter((F.col("corporate_flag") == "Y") & window.contains_ts(F.col("transaction_ts"))
+                        & F.col("protection_class").isin(list(visible)))
+
+
 def extract(lines: DataFrame, window: fiscal.ClosedWindow, visible: Iterable[int] = DEFAULT_VISIBLE) -> DataFrame:
     """Closed-window corporate bookings the user may see, one row per booking line.
 
     Filters reach the Parquet scan; protected ship-to fields and end customer are
     masked before grouping; repeated copies of a line add up.
     """
-    kept = lines.filter((F.col("corporate_flag") == "Y") & window.contains_ts(F.col("transaction_ts"))
-                        & F.col("protection_class").isin(list(visible)))
+    kept = in_scope(lines, window, visible)
     unrestricted = F.col("protection_class") == UNRESTRICTED_CLASS
     shaped = kept.select(
         "booking_line_id",
@@ -113,7 +118,7 @@ def partner_keys(master: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def distributor_match(extracted: DataFrame, master: DataFrame) -> DataFrame:
+def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: DataFrame | None = None) -> DataFrame:
     """Distributor partner by the first matching rule: distributor name = master
     name; company id; distributor name = alternate name; the opportunity's
     distributor = alternate name; distributor parent = alternate name. Probes are
@@ -125,11 +130,11 @@ def distributor_match(extracted: DataFrame, master: DataFrame) -> DataFrame:
         ("distributor_name", keys["alternate"]),
         ("opp_distributor_name", keys["alternate"]),
         ("distributor_parent_name", keys["alternate"]),
-    ], "partner_id")
+    ], "partner_id", probe_source)
     return matched.withColumn("distributor_partner_id", F.col("partner_id")).select(*MATCH_COLUMNS)
 
 
-def reseller_match(matched: DataFrame, master: DataFrame) -> DataFrame:
+def reseller_match(matched: DataFrame, master: DataFrame, probe_source: DataFrame | None = None) -> DataFrame:
     """Sold-to partner by the same waterfall over the sold-to probes, normalised
     party names, and the fiscal quarter and week of the transaction date."""
     keys = partner_keys(master)
@@ -139,7 +144,7 @@ def reseller_match(matched: DataFrame, master: DataFrame) -> DataFrame:
         ("sold_to_name", keys["alternate"]),
         ("opp_reseller_name", keys["alternate"]),
         ("sold_to_parent_name", keys["alternate"]),
-    ], "sold_to_partner_id")
+    ], "sold_to_partner_id", probe_source)
     day = F.col("transaction_date")
     return resolved.select(
         *MATCH_COLUMNS, "sold_to_partner_id",
@@ -262,13 +267,19 @@ class BookingsChain:
     def extract(self) -> DataFrame:
         return extract(self.inputs.booking_lines, self.window, self.visible)
 
+    @cached_property
+    def scope(self) -> DataFrame:
+        """The raw lines behind the extract: probe tuples come from here, reading
+        only the probe columns instead of recomputing the grouped extract."""
+        return in_scope(self.inputs.booking_lines, self.window, self.visible)
+
     @cached_property
     def distributor_match(self) -> DataFrame:
-        return distributor_match(self.extract, self.inputs.partner_master)
+        return distributor_match(self.extract, self.inputs.partner_master, self.scope)
 
     @cached_property
     def reseller_match(self) -> DataFrame:
-        return reseller_match(self.distributor_match, self.inputs.partner_master)
+        return reseller_match(self.distributor_match, self.inputs.partner_master, self.scope)
 
     @cached_property
     def neighbor_days(self) -> DataFrame:
@@ -288,7 +299,12 @@ class BookingsChain:
 
     @cached_property
     def deal_desk(self) -> DataFrame:
-        return deal_desk_flags(self.partner_fallback)
+        # Deal-desk reasons depend only on quote, quarter, geography, agreement code
+        # and amounts, which the partner steps never change; reading them from the
+        # window's raw lines (copies sum the same) avoids a second pass over the chain.
+        lines = self.scope.select("quote_number", "agreement_code", "sales_geo", "sale_amount_usd",
+                                  fiscal.fiscal_quarter(F.to_date("transaction_ts")).alias("fiscal_quarter"))
+        return deal_desk_flags(lines)
 
     @cached_property
     def published(self) -> DataFrame:

@@ -40,11 +40,16 @@ TIER_COLUMNS = ["invoice_line_id", "tier_label", "credited_partner_id", "fiscal_
                 "product_family", "list_amount", "billed_amount_usd", "invoiced_quantity"]
 
 
+def in_scope(lines: DataFrame, window: fiscal.ClosedWindow, visible: Iterable[int] = DEFAULT_VISIBLE) -> DataFrame:
+    """Raw corporate invoice lines of the window the user may see; filters reach the scan."""
+    return lines.filter((F.col("corporate_flag") == "Y") & window.contains_ts(F.col("transaction_ts"))
+                        & F.col("protection_class").isin(list(visible)))
+
+
 def extract(lines: DataFrame, window: fiscal.ClosedWindow, visible: Iterable[int] = DEFAULT_VISIBLE) -> DataFrame:
     """Closed-window corporate invoice lines the user may see, one row per line;
     repeated copies add up."""
-    kept = lines.filter((F.col("corporate_flag") == "Y") & window.contains_ts(F.col("transaction_ts"))
-                        & F.col("protection_class").isin(list(visible)))
+    kept = in_scope(lines, window, visible)
     shaped = kept.select(
         "invoice_line_id", "invoice_number", "order_number",
         F.to_date("invoice_ts").alias("invoice_date"), F.to_date("transaction_ts").alias("transaction_date"),
@@ -71,13 +76,13 @@ def _keys(master: DataFrame) -> tuple[DataFrame, DataFrame]:
             master_by_key(master, name_key(F.col("alternate_name"))))
 
 
-def distributor_match(extracted: DataFrame, master: DataFrame) -> DataFrame:
+def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: DataFrame | None = None) -> DataFrame:
     """Distributor partner by: distributor name = master name; = alternate name;
     distributor parent = master name; = alternate name."""
     names, alternates = _keys(master)
     matched = waterfall_lookup(extracted, [("distributor_name", names), ("distributor_name", alternates),
                                            ("distributor_parent_name", names),
-                                           ("distributor_parent_name", alternates)], "partner_id")
+                                           ("distributor_parent_name", alternates)], "partner_id", probe_source)
     return (matched.withColumn("distributor_partner_id", F.col("partner_id"))
             .withColumn("sold_to_partner_id", F.lit(None).cast("bigint"))
             .withColumn("distributor_name_norm", F.lit(None).cast("string"))
@@ -85,13 +90,13 @@ def distributor_match(extracted: DataFrame, master: DataFrame) -> DataFrame:
             .select(*MATCH_COLUMNS))
 
 
-def reseller_match(matched: DataFrame, master: DataFrame) -> DataFrame:
+def reseller_match(matched: DataFrame, master: DataFrame, probe_source: DataFrame | None = None) -> DataFrame:
     """Sold-to partner by the same four rules on the sold-to names; normalised names."""
     names, alternates = _keys(master)
     resolved = waterfall_lookup(matched.drop("sold_to_partner_id"),
                                 [("sold_to_name", names), ("sold_to_name", alternates),
                                  ("sold_to_parent_name", names), ("sold_to_parent_name", alternates)],
-                                "sold_to_partner_id")
+                                "sold_to_partner_id", probe_source)
     return (resolved.withColumn("distributor_name_norm", normalize_name(F.col("distributor_name")))
             .withColumn("sold_to_name_norm", normalize_name(F.col("sold_to_name")))
             .select(*MATCH_COLUMNS))
@@ -137,13 +142,17 @@ class InvoiceChain:
     def extract(self) -> DataFrame:
         return extract(self.inputs.invoice_lines, self.window, self.visible)
 
+    @cached_property
+    def scope(self) -> DataFrame:
+        return in_scope(self.inputs.invoice_lines, self.window, self.visible)
+
     @cached_property
     def distributor_match(self) -> DataFrame:
-        return distributor_match(self.extract, self.inputs.partner_master)
+        return distributor_match(self.extract, self.inputs.partner_master, self.scope)
 
     @cached_property
     def reseller_match(self) -> DataFrame:
-        return reseller_match(self.distributor_match, self.inputs.partner_master)
+        return reseller_match(self.distributor_match, self.inputs.partner_master, self.scope)
 
     @cached_property
     def partner_fallback(self) -> DataFrame:

@@ -28,7 +28,7 @@ QUARTER = "fiscal_quarter"
 
 def _stage(w: Warehouse, job: str, table: str, df: DataFrame) -> DataFrame:
     """Full refresh of ``table`` with ``df`` (audited), read back for the next step."""
-    w.load(job, table, lambda: w.full_refresh(table, df))
+    w.load(job, table, lambda: w.full_refresh(table, df), replaces_table=True)
     return w.read(table, df.schema)
 
 

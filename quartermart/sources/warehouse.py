@@ -69,15 +69,24 @@ class Warehouse:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     # -- writes --------------------------------------------------------------
+    def _reads_table(self, df: DataFrame, table: str) -> bool:
+        """Whether ``df`` scans files of ``table`` (listing only, no data read)."""
+        target = self.path(table).split("://", 1)[-1].rstrip("/") + "/"
+        return any(f.split("://", 1)[-1].startswith(target) for f in df.inputFiles())
+
     def full_refresh(self, table: str, df: DataFrame) -> int:
         """Empty the table and reload it with ``df`` (an empty ``df`` leaves it empty).
 
-        The rows are written to a staging folder first, so ``df`` may read the table
-        it replaces, and the old rows are only dropped once the new ones exist.
+        When ``df`` reads the table it replaces, its rows are written to a staging
+        folder of this run first and the table is overwritten from there.
         """
-        staging = self._staging(table)
         observation = Observation()
-        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staging)
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        if not self._reads_table(df, table):
+            observed.write.mode("overwrite").parquet(self.path(table))
+            return int(observation.get["rows"])
+        staging = self._staging(table)
+        observed.write.mode("errorifexists").parquet(staging)
         rows = int(observation.get["rows"])
         self.spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(self.path(table))
         self._remove_staging(staging)
@@ -87,11 +96,11 @@ class Warehouse:
                            via_staging: bool = False) -> int:
         """Replace the partitions ``column=value`` present in ``df``, and empty each
         listed value that has no new rows; all other partitions stay as they were.
-        ``via_staging`` writes the rows to a staging folder first, for rows computed
-        from the table being replaced."""
+        Rows computed from the table being replaced (or with ``via_staging``) are
+        written to a staging folder first."""
         values = sorted(set(values))
         staging = None
-        if via_staging:
+        if via_staging or self._reads_table(df, table):
             staging = self._staging(table)
             df.write.mode("errorifexists").parquet(staging)
             df = self.spark.read.schema(df.schema).parquet(staging)
@@ -133,21 +142,26 @@ class Warehouse:
 
     # -- audit ---------------------------------------------------------------
     def record_audit(self, job_name: str, target_table: str, rows_supplied: int | None, status: str,
-                     start_time: dt.datetime, end_time: dt.datetime | None = None) -> None:
-        row = (job_name, target_table, rows_supplied, self.row_count(target_table), status, start_time,
-               end_time or dt.datetime.now())
+                     start_time: dt.datetime, end_time: dt.datetime | None = None,
+                     target_rows: int | None = None) -> None:
+        """Append one audit row; the target's row count is counted unless known."""
+        if target_rows is None:
+            target_rows = self.row_count(target_table)
+        row = (job_name, target_table, rows_supplied, target_rows, status, start_time, end_time or dt.datetime.now())
         self.append(AUDIT_TABLE, self.spark.createDataFrame([row], AUDIT_SCHEMA))
 
-    def load(self, job_name: str, target_table: str, action) -> int:
+    def load(self, job_name: str, target_table: str, action, replaces_table: bool = False) -> int:
         """Run ``action`` (returning rows written) and record an audit row, with
-        status 'Failed' and the target count found when it raises."""
+        status 'Failed' and the target count found when it raises. When the action
+        replaces the whole table, the rows written are its row count."""
         start = dt.datetime.now()
         try:
             rows = action()
         except Exception:
             self.record_audit(job_name, target_table, None, "Failed", start)
             raise
-        self.record_audit(job_name, target_table, rows, "Success", start)
+        self.record_audit(job_name, target_table, rows, "Success", start,
+                          target_rows=rows if replaces_table else None)
         return rows
 
     def audit(self) -> DataFrame:
