@@ -87,3 +87,20 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> D
     non_null = stats.select("n_set").scalar()
     kept = df.join(values.filter(F.col("_v").isNotNull()).distinct(), df[column] == F.col("_v"), "left_anti")
     return kept.filter((total == 0) | (F.col(column).isNotNull() & (total == non_null)))
+
+
+def update_from_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], column: str, value: str) -> DataFrame:
+    """Set ``column`` of every row to the lookup's ``value`` for its key, as a
+    correlated scalar subquery would: no match gives NULL, and a key with several
+    lookup rows fails the job instead of picking one.
+
+    The lookup is reduced to one row per key (count and any value) before the
+    join, so the wide side is joined once to a unique key.
+    """
+    per_key = lookup.groupBy(*[F.col(k).alias(f"_u_{k}") for k in on]).agg(
+        F.count(F.lit(1)).alias("_u_n"), F.any_value(value).alias("_u_v"))
+    cond = [df[k] == per_key[f"_u_{k}"] for k in on]
+    joined = df.join(per_key, cond, "left")
+    checked = F.when(F.col("_u_n") > 1, F.raise_error(F.lit(f"several lookup rows for one key of {column}"))) \
+        .otherwise(F.col("_u_v"))
+    return joined.withColumn(column, checked).drop(*[f"_u_{k}" for k in on], "_u_n", "_u_v")

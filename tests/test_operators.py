@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quartermart.operators.bands import date_band_pairs, distance_flags
-from quartermart.operators.lookups import master_by_key, not_in, rank_one_rows, top_row_per_key, waterfall_lookup
+from quartermart.operators.lookups import (master_by_key, not_in, rank_one_rows, top_row_per_key,
+                                           update_from_lookup, waterfall_lookup)
 from quartermart.operators.tiers import split_tiers, tier_flags
 
 MASTER = "partner_id bigint, partner_name string, business_right_status string, company_master_id bigint"
@@ -67,3 +69,13 @@ def test_tiers(spark):
     rows = split_tiers(flagged, "p", "s").collect()
     got = sorted((r.id, r.tier_label, r.credited_partner_id) for r in rows)
     assert got == [(1, "Tier 1", 1), (1, "Tier 2", 2), (2, "Tier 1", 1), (3, "Tier 1", None)]
+
+
+def test_update_from_lookup(spark):
+    rows = spark.createDataFrame([(1, "old"), (2, "old"), (None, "old")], "k int, v string")
+    lookup = spark.createDataFrame([(1, "new")], "k int, w string")
+    got = sorted((r.k or 0, r.v) for r in update_from_lookup(rows, lookup, ["k"], "v", "w").collect())
+    assert got == [(0, None), (1, "new"), (2, None)]
+    twice = spark.createDataFrame([(1, "a"), (1, "b")], "k int, w string")
+    with pytest.raises(Exception):
+        update_from_lookup(rows, twice, ["k"], "v", "w").collect()
