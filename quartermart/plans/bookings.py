@@ -21,6 +21,7 @@ from quartermart.functions.similarity import name_score
 from quartermart.functions.text import PROTECTED, UNKNOWN, flag, join_parts, name_key, normalize_name
 from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import master_by_key, waterfall_lookup
+from quartermart.operators.params import parameter_table
 from quartermart.operators.tiers import split_tiers, tier_flags
 from quartermart.plans.sql_text import fq, fw, master, norm
 from quartermart.sources.tables import Inputs
@@ -211,13 +212,13 @@ def deal_desk_flags(work: DataFrame, thresholds=DEAL_DESK_THRESHOLDS) -> DataFra
     initial = (lines.filter(F.col("agreement_code").isin(*INITIAL_AGREEMENTS))
                .select("quote_number", "fiscal_quarter", F.col("agreement_code").alias("deal_desk_reason")))
     totals = lines.groupBy("quote_number", "fiscal_quarter").agg(F.sum("sale_amount_usd").alias("_total"))
-    limits = lines.sparkSession.createDataFrame(
-        [(g, float(v), s) for g, v, s in thresholds], "sales_geo string, _limit double, _suffix string")
+    limits = parameter_table(lines.sparkSession, [("sales_geo", "string"), ("_limit", "decimal(28,2)"),
+                                                  ("_suffix", "string")], thresholds)
     coded = (lines.filter(F.col("agreement_code").isNotNull() & ~F.col("agreement_code").isin(*INITIAL_AGREEMENTS))
              .select("quote_number", "fiscal_quarter", "sales_geo").distinct()
              .join(F.broadcast(limits), "sales_geo")
              .join(totals, ["quote_number", "fiscal_quarter"])
-             .filter(F.col("_total") > F.col("_limit").cast("decimal(28,2)"))
+             .filter(F.col("_total") > F.col("_limit"))
              .select("quote_number", "fiscal_quarter",
                      F.concat(F.col("sales_geo"), F.col("_suffix")).alias("deal_desk_reason")))
     return initial.unionByName(coded).distinct().withColumn("deal_desk_flag", F.lit("Y")).select(*DEAL_DESK_COLUMNS)

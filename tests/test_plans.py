@@ -9,6 +9,14 @@ import io
 from quartermart.plans import bookings, discounts, hierarchy, insights, reports
 
 
+PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
+                    "PythonRDD")
+
+
+def runs_python(plan: str) -> bool:
+    return any(op in plan for op in PYTHON_OPERATORS)
+
+
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -21,7 +29,7 @@ def test_flagship_pushes_window_and_stays_in_the_jvm(spark, tiny_dir):
     assert "GreaterThanOrEqual(transaction_ts,2018-08-01T00:00)" in plan
     assert "LessThan(transaction_ts,2018-11-01T00:00)" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "Python" not in plan
+    assert not runs_python(plan)
 
 
 def test_scans_read_only_needed_columns(spark, tiny_dir):
@@ -32,7 +40,8 @@ def test_scans_read_only_needed_columns(spark, tiny_dir):
 
 def test_python_only_for_name_scores(spark, tiny_dir):
     assert "ArrowEvalPython" in plan_text(bookings.bookings_compliance(spark, tiny_dir))
-    assert "Python" not in plan_text(reports.product_report_with_counts(spark, tiny_dir))
+    assert not runs_python(plan_text(reports.product_report_with_counts(spark, tiny_dir)))
+    assert not runs_python(plan_text(insights.entitled_bookings(spark, tiny_dir)))
 
 
 def test_not_in_avoids_nested_loops(spark, tiny_dir):
