@@ -226,3 +226,75 @@ SELECT booking_line_id, fiscal_quarter, CAST(sale_amount_usd * 2 AS DECIMAL(18,2
 REPORT_QUARTER_DELETE_SQL = """
 SELECT booking_line_id, standard_cost, sale_amount_usd FROM booking_lines
 WHERE NOT coalesce(standard_cost > sale_amount_usd, false)"""
+
+
+def run_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse, quarter: str = "2019Q2",
+                as_of=bookings.DEFAULT_AS_OF) -> None:
+    """Quarterly reports: the product report's quarter is deleted, then reloaded
+    with the full-discount order counts filled in; the internal-order and
+    price-approval marts have their window quarter replaced."""
+    from quartermart.plans import reports
+
+    inputs = Inputs(spark, data_dir)
+    q = fiscal.FiscalQuarter.parse(quarter)
+    window = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
+    w = warehouse
+    job = "quarterly_reports"
+    report = reports.product_report(inputs.booking_lines, inputs.partner_master, q)
+    counts = _stage(w, job, "full_discount_orders", reports.full_discount_counts(inputs.booking_lines,
+                                                                                 inputs.partner_master, q))
+    if w.exists("product_booking_report"):
+        w.load(job, "product_booking_report",
+               lambda: w.delete_where("product_booking_report", F.col(QUARTER) == quarter, report.schema))
+    w.load(job, "product_booking_report", lambda: w.append("product_booking_report",
+                                                           reports.report_with_counts(report, counts)))
+    _stage_quarters(w, job, "internal_orders", reports.internal(inputs.booking_lines, window),
+                    [window.quarter.label], column="transaction_quarter")
+    approvals = reports.approvals(inputs.quote_approvals, inputs.rep_history, inputs.territories, window)
+    _stage_quarters(w, job, "pvr_approval", approvals, [window.quarter.label], column="created_quarter")
+
+
+def run_sales_organisation(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
+    """Full refresh of the sales hierarchy, and the goal mart's present quarters replaced."""
+    from quartermart.plans import hierarchy
+
+    inputs = Inputs(spark, data_dir)
+    job = "sales_organisation"
+    _stage(warehouse, job, "sales_hierarchy", hierarchy.hierarchy(inputs.rep_history, inputs.territories))
+    _stage_quarters(warehouse, job, "sr_goal", hierarchy.rep_goals(inputs.rep_goals), [])
+
+
+def run_partner_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date=DEFAULT_RUN_DATE) -> None:
+    """Partner sheets and fund feeds into their tables: new partner ids are
+    appended, every other table is emptied and reloaded; one audit row each."""
+    from quartermart.plans import funds
+
+    inputs = Inputs(spark, data_dir)
+    w = warehouse
+    job = "partner_loads"
+    existing = w.read("partner") if w.exists("partner") else None
+    new_rows = partners.new_partners(inputs.partner_master, existing, run_date)
+    if existing is not None:
+        # The new rows are decided against the current table, so they are staged
+        # before the append changes it.
+        new_rows = _stage(w, job, "partner_new_rows", new_rows)
+    w.load(job, "partner", lambda: w.append("partner", new_rows))
+    _stage(w, job, "partner_program", partners.program_enrolments(inputs.partner_programs, run_date))
+    _stage(w, job, "partner_purchasing_channel", partners.purchasing_channels(inputs.partner_channels, run_date))
+    _stage(w, job, "partner_selling_territory", partners.selling_territories(inputs.partner_master, run_date))
+    _stage(w, job, "partner_business_model", partners.business_models(inputs.partner_master,
+                                                                      inputs.partner_programs, run_date))
+    _stage(w, job, "partner_sales_team", partners.sales_team(inputs.partner_master, run_date))
+    _stage(w, job, "partner_program_benefits", partners.program_benefits(inputs.partner_programs, run_date))
+    _stage(w, job, "partner_mdf", funds.claims(inputs.fund_claims, inputs.partner_master))
+    _stage(w, job, "partner_requests", funds.requests(inputs.fund_requests, inputs.partner_master))
+
+
+def run_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Quarantine of failing booking lines with their reasons, and the clean lines
+    (each line id once) that loads read."""
+    from quartermart.plans import validation
+
+    lines = Inputs(spark, data_dir).booking_lines
+    _stage(warehouse, "booking_lines_validation", "booking_lines_clean", validation.clean_lines(lines))
+    return _stage(warehouse, "booking_lines_validation", "booking_lines_quarantine", validation.failures(lines))

@@ -53,3 +53,22 @@ def test_load_audit_records_counts(spark, tiny_dir, scratch_dir):
     assert len(row) == 1
     supplied = Inputs(spark, tiny_dir).partner_master.count()
     assert (row[0].rows_supplied, row[0].target_rows, row[0].status) == (supplied, supplied, "Success")
+
+
+def test_publishing_runs_are_rerunnable(spark, tiny_dir, scratch_dir):
+    w = Warehouse(spark, scratch_dir)
+    for _ in range(2):
+        refresh.run_reports(spark, tiny_dir, w)
+        refresh.run_sales_organisation(spark, tiny_dir, w)
+        refresh.run_partner_loads(spark, tiny_dir, w)
+        refresh.run_validation(spark, tiny_dir, w)
+    from quartermart.plans import hierarchy, reports
+    assert rows_of(w.read("product_booking_report")) == rows_of(reports.product_report_with_counts(spark, tiny_dir))
+    assert rows_of(w.read("sales_hierarchy")) == rows_of(hierarchy.sales_hierarchy(spark, tiny_dir))
+    partner_rows = Inputs(spark, tiny_dir).partner_master
+    null_ids = partner_rows.filter("partner_id IS NULL").count()
+    # The second load appends only the rows without a partner id again.
+    assert w.read("partner").count() == partner_rows.count() + null_ids
+    clean = w.read("booking_lines_clean")
+    assert clean.count() == clean.select("booking_line_id").distinct().count()
+    assert w.audit().filter("status = 'Success'").count() > 20
