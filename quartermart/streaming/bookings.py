@@ -37,9 +37,16 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one raw table, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir))
+    """Stream the Parquet files of one raw table, ``files_per_batch`` files per
+    micro-batch: either the folder ``<data_dir>/<table>.parquet`` or the files
+    ``<data_dir>/<table>*.parquet`` as they arrive."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    folder = f"{data_dir.rstrip('/')}/{table}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
 
 
 def versioned_sink(path: str):
