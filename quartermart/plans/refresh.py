@@ -67,7 +67,8 @@ def bookings_quarter_refresh(spark: SparkSession, data_dir: str, as_of=bookings.
                              visible=bookings.DEFAULT_VISIBLE, warehouse_root: str | None = None) -> DataFrame:
     """The tier mart's rows for the window's quarter after a full bookings run."""
     w = Warehouse(spark, warehouse_root or new_run_dir(spark, "warehouse"))
-    return run_bookings(spark, data_dir, w, as_of, visible)["tiers"]
+    with w.audit_batch():
+        return run_bookings(spark, data_dir, w, as_of, visible)["tiers"]
 
 
 def run_invoices(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of=invoices.DEFAULT_AS_OF,
@@ -91,7 +92,8 @@ def run_invoices(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of
 def invoice_quarter_refresh(spark: SparkSession, data_dir: str, as_of=invoices.DEFAULT_AS_OF,
                             visible=invoices.DEFAULT_VISIBLE, warehouse_root: str | None = None) -> DataFrame:
     w = Warehouse(spark, warehouse_root or new_run_dir(spark, "warehouse"))
-    return run_invoices(spark, data_dir, w, as_of, visible)
+    with w.audit_batch():
+        return run_invoices(spark, data_dir, w, as_of, visible)
 
 
 def run_installed_base(spark: SparkSession, data_dir: str, warehouse: Warehouse,
@@ -116,7 +118,8 @@ def run_installed_base(spark: SparkSession, data_dir: str, warehouse: Warehouse,
 def installed_base_run(spark: SparkSession, data_dir: str, quarter: str = installed.DEFAULT_QUARTER,
                        warehouse_root: str | None = None) -> DataFrame:
     w = Warehouse(spark, warehouse_root or new_run_dir(spark, "warehouse"))
-    return run_installed_base(spark, data_dir, w, quarter)
+    with w.audit_batch():
+        return run_installed_base(spark, data_dir, w, quarter)
 
 
 REVERSAL_AS_OF = dt.date(2018, 12, 14)
@@ -159,7 +162,8 @@ def run_reversals_and_discounts(spark: SparkSession, data_dir: str, warehouse: W
 def reversal_and_discount_run(spark: SparkSession, data_dir: str, as_of=REVERSAL_AS_OF, quarter: str | None = None,
                               warehouse_root: str | None = None) -> DataFrame:
     w = Warehouse(spark, warehouse_root or new_run_dir(spark, "warehouse"))
-    return run_reversals_and_discounts(spark, data_dir, w, as_of, quarter)
+    with w.audit_batch():
+        return run_reversals_and_discounts(spark, data_dir, w, as_of, quarter)
 
 
 def quarter_partition_replace(spark: SparkSession, data_dir: str, quarter: str = "2019Q2",

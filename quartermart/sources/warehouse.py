@@ -12,6 +12,7 @@ content again. Only staging folders made by the same run are ever deleted.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import uuid
 from collections.abc import Iterable
@@ -36,6 +37,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        self._pending_audit: list[tuple] | None = None
         self.root = (root or f"{shared_dir(spark)}/warehouse").rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
@@ -148,7 +150,25 @@ class Warehouse:
         if target_rows is None:
             target_rows = self.row_count(target_table)
         row = (job_name, target_table, rows_supplied, target_rows, status, start_time, end_time or dt.datetime.now())
-        self.append(AUDIT_TABLE, self.spark.createDataFrame([row], AUDIT_SCHEMA))
+        if self._pending_audit is not None:
+            self._pending_audit.append(row)
+        else:
+            self.append(AUDIT_TABLE, self.spark.createDataFrame([row], AUDIT_SCHEMA))
+
+    @contextlib.contextmanager
+    def audit_batch(self):
+        """Collect the audit rows of a multi-step run and append them in one write
+        when the run ends, whether it succeeds or fails."""
+        if self._pending_audit is not None:
+            yield self
+            return
+        self._pending_audit = []
+        try:
+            yield self
+        finally:
+            rows, self._pending_audit = self._pending_audit, None
+            if rows:
+                self.append(AUDIT_TABLE, self.spark.createDataFrame(rows, AUDIT_SCHEMA))
 
     def load(self, job_name: str, target_table: str, action, replaces_table: bool = False) -> int:
         """Run ``action`` (returning rows written) and record an audit row, with
