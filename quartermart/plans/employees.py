@@ -1,5 +1,5 @@
-"""The sample report of the original application: per employee, the id, the full
-name and the steps to the desk (floor times steps per floor)."""
+"""A sample report: per employee, the id, the full name and the steps to the desk
+(floor times steps per floor)."""
 
 from __future__ import annotations
 
