@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import sys
 from bisect import bisect_left
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -81,9 +82,19 @@ def similarity_score(a: str | None, b: str | None) -> int:
     return int(math.floor(100 * jaro_winkler(a, b) + 1e-9))
 
 
+#: Pairs remembered per Python worker; repeated pairs (the same customer site
+#: on many lines) are scored once per worker instead of once per row.
+PAIR_CACHE_SIZE = 65_536
+
+
+@lru_cache(maxsize=PAIR_CACHE_SIZE)
+def _cached_score(a: str, b: str) -> int:
+    return similarity_score(a, b)
+
+
 @F.pandas_udf(T.IntegerType())
 def _score_udf(left: pd.Series, right: pd.Series) -> pd.Series:
-    values = [similarity_score(x if isinstance(x, str) else None, y if isinstance(y, str) else None)
+    values = [_cached_score(x, y) if isinstance(x, str) and isinstance(y, str) else 0
               for x, y in zip(left, right)]
     return pd.Series(values, dtype="int32")
 
