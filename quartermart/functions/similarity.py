@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 import sys
 from bisect import bisect_left
-from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -82,23 +81,31 @@ def similarity_score(a: str | None, b: str | None) -> int:
     return int(math.floor(100 * jaro_winkler(a, b) + 1e-9))
 
 
-#: Pairs remembered per Python worker; repeated pairs (the same customer site
-#: on many lines) are scored once per worker instead of once per row.
+#: Pairs remembered while one task scores its rows; repeated pairs (the same
+#: customer site on many lines) are scored once per task instead of once per row.
 PAIR_CACHE_SIZE = 65_536
 
 
-@lru_cache(maxsize=PAIR_CACHE_SIZE)
-def _cached_score(a: str, b: str) -> int:
-    return similarity_score(a, b)
-
-
 @F.pandas_udf(T.IntegerType())
 def _score_udf(left: pd.Series, right: pd.Series) -> pd.Series:
-    values = [_cached_score(x, y) if isinstance(x, str) and isinstance(y, str) else 0
-              for x, y in zip(left, right)]
+    cache: dict[tuple[str, str], int] = _score_udf_cache
+    values = []
+    for x, y in zip(left, right):
+        if not isinstance(x, str) or not isinstance(y, str):
+            values.append(0)
+            continue
+        score = cache.get((x, y))
+        if score is None:
+            if len(cache) >= PAIR_CACHE_SIZE:
+                cache.clear()
+            score = cache[(x, y)] = similarity_score(x, y)
+        values.append(score)
     return pd.Series(values, dtype="int32")
 
 
+_score_udf_cache: dict[tuple[str, str], int] = {}
+
+
 def name_score(left: Column, right: Column) -> Column:
     """Similarity score of two text columns; NULL or empty on either side gives 0
     without entering Python."""
