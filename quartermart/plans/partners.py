@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quartermart.functions import fiscal
 from quartermart.functions.text import name_key, yes_no_flag
 from quartermart.operators.lookups import top_row_per_key
 from quartermart.plans.calendar import DEFAULT_RUN_DATE
 from quartermart.plans.sql_text import fq
+from quartermart.session import shared_dir
+from quartermart.sources.schemas import SCHEMAS
 from quartermart.sources.tables import Inputs
+from quartermart.sources.workbook import read_workbooks
 
 PARTNER_COLUMNS = ["partner_id", "partner_name", "company_master_id", "address_line1", "address_line2",
                    "address_line3", "city", "state", "zip", "country", "partner_level", "home_geo", "parent_name",
@@ -130,8 +134,6 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, checkpoint_every: int =
     propagation over the bipartite partner-node graph. Every round is two
     aggregations and two joins; the lineage is checkpointed to the shared
     checkpoint folder every few rounds so lost executors recompute little."""
-    from quartermart.session import shared_dir
-
     shared_dir(nodes.sparkSession)
     labels = nodes.select("partner_id", F.col("partner_id").alias("label"))
     for round_no in range(1, max_rounds + 1):
@@ -256,13 +258,10 @@ PARTNER_SHEET_HEADERS = {
 }
 
 
-def partner_sheet_schema():
-    from quartermart.sources.schemas import SCHEMAS
-    from pyspark.sql import types as T
+def partner_sheet_schema() -> T.StructType:
     return T.StructType([f for f in SCHEMAS["partner_master"].fields if f.name != "selling_territories"])
 
 
 def read_partner_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The partner summary sheet of every workbook under ``folder``, typed."""
-    from quartermart.sources.workbook import read_workbooks
     return read_workbooks(spark, folder, PARTNER_SHEET, partner_sheet_schema(), PARTNER_SHEET_HEADERS)

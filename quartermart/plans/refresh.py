@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
-from quartermart.plans import bookings, discounts, installed, invoices, partners, reversals
+from quartermart.plans import (bookings, discounts, funds, hierarchy, installed, invoices, partners, reports,
+                               reversals, validation)
 from quartermart.plans.calendar import DEFAULT_RUN_DATE, month_gate
 from quartermart.session import new_run_dir
-from quartermart.sources.files import write_csv, read_csv
+from quartermart.sources.files import read_csv, write_csv
 from quartermart.sources.tables import Inputs
-from quartermart.sources.warehouse import Warehouse
 from quartermart.plans.sql_text import fq
+from quartermart.sources.warehouse import Warehouse
 
 QUARTER = "fiscal_quarter"
 
@@ -237,8 +238,6 @@ def run_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse, quarte
     """Quarterly reports: the product report's quarter is deleted, then reloaded
     with the full-discount order counts filled in; the internal-order and
     price-approval marts have their window quarter replaced."""
-    from quartermart.plans import reports
-
     inputs = Inputs(spark, data_dir)
     q = fiscal.FiscalQuarter.parse(quarter)
     window = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
@@ -260,8 +259,6 @@ def run_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse, quarte
 
 def run_sales_organisation(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
     """Full refresh of the sales hierarchy, and the goal mart's present quarters replaced."""
-    from quartermart.plans import hierarchy
-
     inputs = Inputs(spark, data_dir)
     job = "sales_organisation"
     _stage(warehouse, job, "sales_hierarchy", hierarchy.hierarchy(inputs.rep_history, inputs.territories))
@@ -271,8 +268,6 @@ def run_sales_organisation(spark: SparkSession, data_dir: str, warehouse: Wareho
 def run_partner_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date=DEFAULT_RUN_DATE) -> None:
     """Partner sheets and fund feeds into their tables: new partner ids are
     appended, every other table is emptied and reloaded; one audit row each."""
-    from quartermart.plans import funds
-
     inputs = Inputs(spark, data_dir)
     w = warehouse
     job = "partner_loads"
@@ -297,8 +292,6 @@ def run_partner_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse,
 def run_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
     """Quarantine of failing booking lines with their reasons, and the clean lines
     (each line id once) that loads read."""
-    from quartermart.plans import validation
-
     lines = Inputs(spark, data_dir).booking_lines
     _stage(warehouse, "booking_lines_validation", "booking_lines_clean", validation.clean_lines(lines))
     return _stage(warehouse, "booking_lines_validation", "booking_lines_quarantine", validation.failures(lines))

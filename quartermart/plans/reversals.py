@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
-from quartermart.plans.bookings import BookingsChain
+from quartermart.plans.bookings import BOOKINGS_CHAIN_SQL, BookingsChain
 from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
 
@@ -108,12 +108,7 @@ DEBOOKING_POSITIONS_SQL = f"WITH {_POSITIONS_SQL.strip()} SELECT * FROM pos"
 DEBOOKING_MATCHES_SQL = f"WITH {_POSITIONS_SQL.strip()} SELECT * FROM found"
 
 
-def _apply_debookings_sql() -> str:
-    from quartermart.plans.bookings import BOOKINGS_CHAIN_SQL
-    return BOOKINGS_CHAIN_SQL + "," + _POSITIONS_SQL.strip() + """
+APPLY_DEBOOKINGS_SQL = BOOKINGS_CHAIN_SQL + "," + _POSITIONS_SQL.strip() + """
 SELECT a.booking_line_id, a.deal_desk_reason, a.order_number, a.fiscal_quarter,
   CASE WHEN f.order_number IS NOT NULL THEN 'Y' ELSE 'N' END AS debooked_flag, f.reversal_quarter AS debooked_quarter
 FROM acc a LEFT JOIN found f ON a.order_number = f.order_number AND a.fiscal_quarter = f.booked_quarter"""
-
-
-APPLY_DEBOOKINGS_SQL = _apply_debookings_sql()
