@@ -31,12 +31,16 @@ from quartermart.plans.sql_text import fq
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Files read per micro-batch: bounds the rows any one key brings into a batch
+#: while keeping the number of batches small when many files have arrived.
+FILES_PER_BATCH = 64
+
 #: State store that keeps large keyed state on local disk of each executor, with
 #: changelog checkpoints in the shared checkpoint folder.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of one raw table, ``files_per_batch`` files per
     micro-batch: either the folder ``<data_dir>/<table>.parquet`` or the files
     ``<data_dir>/<table>*.parquet`` as they arrive."""
