@@ -47,3 +47,8 @@ def test_python_only_for_name_scores(spark, tiny_dir):
 def test_not_in_avoids_nested_loops(spark, tiny_dir):
     plan = plan_text(hierarchy.sales_hierarchy(spark, tiny_dir))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_top_k_limits_before_the_exchange(spark, tiny_dir):
+    plan = plan_text(insights.top_partners_per_quarter(spark, tiny_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
