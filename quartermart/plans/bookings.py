@@ -119,33 +119,49 @@ def partner_keys(master: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: DataFrame | None = None) -> DataFrame:
+def _probe_view(df: DataFrame | None, names: list[str], normalize: bool) -> DataFrame | None:
+    """With ``normalize``, probe names get trimmed upper-cased copies ``_n_<name>``."""
+    if df is None or not normalize:
+        return df
+    return df.withColumns({f"_n_{n}": name_key(F.col(n)) for n in names})
+
+
+def _probe(name: str, normalize: bool) -> str:
+    return f"_n_{name}" if normalize else name
+
+
+def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: DataFrame | None = None,
+                      normalize_probes: bool = False) -> DataFrame:
     """Distributor partner by the first matching rule: distributor name = master
     name; company id; distributor name = alternate name; the opportunity's
     distributor = alternate name; distributor parent = alternate name. Probes are
-    compared as stored."""
+    compared as stored, so mixed-case or padded names miss; ``normalize_probes``
+    trims and upper-cases the name probes first."""
     keys = partner_keys(master)
-    matched = waterfall_lookup(extracted, [
-        ("distributor_name", keys["name"]),
+    names = ["distributor_name", "opp_distributor_name", "distributor_parent_name"]
+    matched = waterfall_lookup(_probe_view(extracted, names, normalize_probes), [
+        (_probe("distributor_name", normalize_probes), keys["name"]),
         ("distributor_company_id", keys["company"]),
-        ("distributor_name", keys["alternate"]),
-        ("opp_distributor_name", keys["alternate"]),
-        ("distributor_parent_name", keys["alternate"]),
-    ], "partner_id", probe_source)
+        (_probe("distributor_name", normalize_probes), keys["alternate"]),
+        (_probe("opp_distributor_name", normalize_probes), keys["alternate"]),
+        (_probe("distributor_parent_name", normalize_probes), keys["alternate"]),
+    ], "partner_id", _probe_view(probe_source, names, normalize_probes))
     return matched.withColumn("distributor_partner_id", F.col("partner_id")).select(*MATCH_COLUMNS)
 
 
-def reseller_match(matched: DataFrame, master: DataFrame, probe_source: DataFrame | None = None) -> DataFrame:
+def reseller_match(matched: DataFrame, master: DataFrame, probe_source: DataFrame | None = None,
+                   normalize_probes: bool = False) -> DataFrame:
     """Sold-to partner by the same waterfall over the sold-to probes, normalised
     party names, and the fiscal quarter and week of the transaction date."""
     keys = partner_keys(master)
-    resolved = waterfall_lookup(matched, [
-        ("sold_to_name", keys["name"]),
+    names = ["sold_to_name", "opp_reseller_name", "sold_to_parent_name"]
+    resolved = waterfall_lookup(_probe_view(matched, names, normalize_probes), [
+        (_probe("sold_to_name", normalize_probes), keys["name"]),
         ("sold_to_company_id", keys["company"]),
-        ("sold_to_name", keys["alternate"]),
-        ("opp_reseller_name", keys["alternate"]),
-        ("sold_to_parent_name", keys["alternate"]),
-    ], "sold_to_partner_id", probe_source)
+        (_probe("sold_to_name", normalize_probes), keys["alternate"]),
+        (_probe("opp_reseller_name", normalize_probes), keys["alternate"]),
+        (_probe("sold_to_parent_name", normalize_probes), keys["alternate"]),
+    ], "sold_to_partner_id", _probe_view(probe_source, names, normalize_probes))
     day = F.col("transaction_date")
     return resolved.select(
         *MATCH_COLUMNS, "sold_to_partner_id",
@@ -241,7 +257,12 @@ def accepted_condition() -> F.Column:
     return F.col("partner_id").isNotNull() | F.coalesce(both_unknown, F.lit(False))
 
 
-def rejected_condition() -> F.Column:
+def rejected_condition(exclusive: bool = False) -> F.Column:
+    """Rows without a partner, or whose distributor and sold-to names are both
+    known. This overlaps the accepted rows; ``exclusive`` gives their exact
+    complement instead."""
+    if exclusive:
+        return ~accepted_condition()
     both_known = (F.col("distributor_name") != UNKNOWN) & (F.col("sold_to_name") != UNKNOWN)
     return F.col("partner_id").isNull() | F.coalesce(both_known, F.lit(False))
 

@@ -11,6 +11,8 @@ from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import (master_by_key, not_in, rank_one_rows, top_row_per_key,
                                            update_from_lookup, waterfall_lookup)
 from quartermart.operators.tiers import split_tiers, tier_flags
+from quartermart.plans import bookings
+from quartermart.sources.tables import Inputs
 
 MASTER = "partner_id bigint, partner_name string, business_right_status string, company_master_id bigint"
 
@@ -79,3 +81,16 @@ def test_update_from_lookup(spark):
     twice = spark.createDataFrame([(1, "a"), (1, "b")], "k int, w string")
     with pytest.raises(Exception):
         update_from_lookup(rows, twice, ["k"], "v", "w").collect()
+
+
+def test_probe_normalisation_and_exclusive_rejects(spark, tiny_dir):
+    chain = bookings.BookingsChain(Inputs(spark, tiny_dir))
+    master = Inputs(spark, tiny_dir).partner_master
+    strict = bookings.distributor_match(chain.extract, master)
+    loose = bookings.distributor_match(chain.extract, master, normalize_probes=True)
+    assert loose.count() == strict.count()
+    assert loose.filter("partner_id IS NOT NULL").count() >= strict.filter("partner_id IS NOT NULL").count()
+    published = chain.published
+    accepted = published.filter(bookings.accepted_condition()).count()
+    exclusive = published.filter(bookings.rejected_condition(exclusive=True)).count()
+    assert accepted + exclusive == published.count()
