@@ -11,7 +11,7 @@ from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import (master_by_key, not_in, rank_one_rows, top_row_per_key,
                                            update_from_lookup, waterfall_lookup)
 from quartermart.operators.tiers import split_tiers, tier_flags
-from quartermart.plans import bookings
+from quartermart.plans import bookings, hierarchy
 from quartermart.sources.tables import Inputs
 
 MASTER = "partner_id bigint, partner_name string, business_right_status string, company_master_id bigint"
@@ -94,3 +94,17 @@ def test_probe_normalisation_and_exclusive_rejects(spark, tiny_dir):
     accepted = published.filter(bookings.accepted_condition()).count()
     exclusive = published.filter(bookings.rejected_condition(exclusive=True)).count()
     assert accepted + exclusive == published.count()
+
+
+def test_accepted_and_rejected_cover_published(spark, small_dir):
+    published = bookings.BookingsChain(Inputs(spark, small_dir)).published
+    either = published.filter(bookings.accepted_condition() | bookings.rejected_condition())
+    assert either.count() == published.count()
+
+
+def test_hierarchy_branches_are_disjoint(spark, small_dir):
+    rows = hierarchy.sales_hierarchy(spark, small_dir).select("rep_number", "branch").distinct().collect()
+    branches: dict = {}
+    for r in rows:
+        branches.setdefault(r.rep_number, set()).add(r.branch)
+    assert all(len(b) == 1 for b in branches.values())
