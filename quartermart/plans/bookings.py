@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
 from quartermart.functions.similarity import name_score
-from quartermart.functions.text import PROTECTED, UNKNOWN, flag, join_parts, name_key, normalize_name
+from quartermart.functions.text import PROTECTED, UNKNOWN, join_parts, name_key, normalize_name
 from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import master_by_key, waterfall_lookup
 from quartermart.operators.params import parameter_table

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quartermart.functions import fiscal
 from quartermart.functions.text import cap_width, strip_leading_zeros
 from quartermart.operators.lookups import not_in, top_row_per_key
-from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
 
 #: Target widths of the hierarchy table's text columns.
