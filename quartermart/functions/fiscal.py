@@ -174,16 +174,23 @@ class ClosedWindow:
     def contains_ts(self, ts: Column) -> Column:
         """Day of timestamp ``ts`` lies in the window; written on the raw column so
         that Parquet row-group statistics can skip data."""
-        start = dt.datetime.combine(self.start, dt.time())
-        end = dt.datetime.combine(self.end_exclusive, dt.time())
-        return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+        return day_range(ts, self.start, self.end_exclusive)
+
+
+def midnight(day: dt.date) -> Column:
+    """Wall-clock midnight of ``day`` as a timestamp without time zone; built from
+    text so the session and Python time zones never shift it."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
+def day_range(ts: Column, start: dt.date, end_exclusive: dt.date) -> Column:
+    """Timestamp ``ts`` falls on a day from ``start`` up to, not including, ``end_exclusive``."""
+    return (ts >= midnight(start)) & (ts < midnight(end_exclusive))
 
 
 def quarter_contains_ts(quarter: FiscalQuarter, ts: Column, months: int = 3) -> Column:
     """Day of ``ts`` lies in the first ``months`` months of ``quarter``."""
-    start = dt.datetime.combine(quarter.start, dt.time())
-    end = dt.datetime.combine(_add_months(quarter.start, months), dt.time())
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return day_range(ts, quarter.start, _add_months(quarter.start, months))
 
 
 def as_date(value: dt.date | str) -> dt.date:

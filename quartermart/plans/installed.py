@@ -36,7 +36,7 @@ def extract(systems: DataFrame, lines: DataFrame, quarter: fiscal.FiscalQuarter,
     """Distinct systems installed on or after the quarter's first day (no upper
     bound) with listed statuses and alerts, each joined to every booking line of
     its order shipped in the same fiscal quarter (the buying account)."""
-    start = F.lit(quarter.start).cast("timestamp_ntz")
+    start = fiscal.midnight(quarter.start)
     kept = (systems.filter((F.col("install_ts") >= start) & F.col("object_status").isin(*object_statuses)
                            & F.col("support_status").isin(*support_statuses) & (F.col("alert_count") > 0))
             .distinct())
