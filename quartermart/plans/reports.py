@@ -85,8 +85,10 @@ def full_discount_counts(lines: DataFrame, master: DataFrame, quarter: fiscal.Fi
 
 def report_with_counts(report: DataFrame, counts: DataFrame) -> DataFrame:
     """The report's order count replaced by its country's count (NULL when none)."""
+    # One row per country; left to adaptive execution, which broadcasts it when
+    # it proves small, since nothing bounds the country values of the master.
     c = counts.select(F.col("distributor_country").alias("_country"), "order_count")
-    joined = report.join(F.broadcast(c), report["distributor_country"] == c["_country"], "left")
+    joined = report.join(c, report["distributor_country"] == c["_country"], "left")
     return joined.withColumn("full_discount_order_count", F.col("order_count").cast("bigint")).select(*REPORT_COLUMNS)
 
 
