@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
+from quartermart.plans import calendar
 
 
 @pytest.mark.parametrize("day, label, week", [
@@ -57,3 +58,20 @@ def test_short_labels(spark):
     rows = spark.createDataFrame([("FY19 Q2",), ("FY20 Q4",), ("FY19Q2",), ("2019Q2",), (None,)], "l string")
     got = [r.q for r in rows.select(fiscal.short_label_to_quarter(F.col("l")).alias("q")).collect()]
     assert got == ["2019Q2", "2020Q4", None, None, None]
+
+
+def test_calendar_jobs_with_parameters(spark, tiny_dir):
+    gate = {r.as_of.isoformat(): (r.fiscal_quarter, r.month_of_quarter, r.gate_open)
+            for a in ("2018-09-14", "2018-11-15")
+            for r in calendar.month_two_gate(spark, tiny_dir, as_of=a).collect()}
+    assert gate == {"2018-09-14": ("2019Q2", "Q2M2", True), "2018-11-15": ("2019Q3", "Q3M1", False)}
+    months = [(r.fiscal_quarter, r.month_of_quarter, r.month_start.isoformat(), r.month_end.isoformat())
+              for r in calendar.closed_period_window(spark, tiny_dir, as_of="2018-10-03").collect()]
+    assert sorted(months) == [("2019Q2", "Q2M1", "2018-08-01", "2018-08-31"),
+                              ("2019Q2", "Q2M2", "2018-09-01", "2018-09-30")]
+    assert len(calendar.closed_period_window(spark, tiny_dir, as_of="2018-05-20").collect()) == 3
+    q1 = calendar.quarter_neighbors(spark, tiny_dir, "2019Q1").collect()
+    assert [(r.previous_quarter, r.next_quarter, r.quarter_start.isoformat(), r.quarter_end.isoformat())
+            for r in q1] == [("2018Q4", "2019Q2", "2018-05-01", "2018-07-31")]
+    for bad in ("2019Q5", "19Q1", "2019q1", "1990Q1"):
+        assert calendar.quarter_neighbors(spark, tiny_dir, bad).count() == 0
