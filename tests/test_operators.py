@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from quartermart.functions.fiscal import FiscalQuarter
 from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import (master_by_key, not_in, rank_one_rows, top_row_per_key,
                                            update_from_lookup, waterfall_lookup)
 from quartermart.operators.tiers import split_tiers, tier_flags
 from quartermart.plans import bookings, hierarchy
+from quartermart.plans.reversals import matches
 from quartermart.sources.tables import Inputs
 
 MASTER = "partner_id bigint, partner_name string, business_right_status string, company_master_id bigint"
@@ -108,3 +111,19 @@ def test_hierarchy_branches_are_disjoint(spark, small_dir):
     for r in rows:
         branches.setdefault(r.rep_number, set()).add(r.branch)
     assert all(len(b) == 1 for b in branches.values())
+
+
+def test_reversal_sign_pairs(spark):
+    pairs = {"A": ("100", "-100"), "B": ("-100", "100"), "C": ("100", "100"), "D": ("0", "0"),
+             "E": ("-100", "-100"), "F": ("100", "-99")}
+    rows = []
+    for order, (p, q) in pairs.items():
+        rows.append((order, "2019Q2", "2019Q3", Decimal(p)))
+        rows.append((order, "2019Q3", "2019Q4", Decimal(q)))
+    rows.append((None, "2019Q2", "2019Q3", Decimal("5")))
+    rows.append((None, "2019Q3", "2019Q4", Decimal("5")))
+    pos = spark.createDataFrame(rows, "order_number string, transaction_quarter string, next_quarter string, "
+                                      "net_amount decimal(28,2)")
+    q = FiscalQuarter.parse("2019Q3")
+    assert sorted(r.order_number for r in matches(pos, q).collect()) == ["A", "B", "C", "D"]
+    assert sorted(r.order_number for r in matches(pos, q, opposite_signs=True).collect()) == ["A", "B", "D"]
