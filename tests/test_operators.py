@@ -127,3 +127,19 @@ def test_reversal_sign_pairs(spark):
     q = FiscalQuarter.parse("2019Q3")
     assert sorted(r.order_number for r in matches(pos, q).collect()) == ["A", "B", "C", "D"]
     assert sorted(r.order_number for r in matches(pos, q, opposite_signs=True).collect()) == ["A", "B", "D"]
+
+
+def test_deal_desk_thresholds(spark):
+    rows = [("Q1", "2019Q2", "EMEA", "Standard", Decimal("1000000.00")),
+            ("Q2", "2019Q2", "EMEA", "Standard", Decimal("600000.00")),
+            ("Q2", "2019Q2", "EMEA", None, Decimal("400000.01")),
+            ("Q3", "2019Q2", "EMEA", None, Decimal("2000000.00")),
+            ("Q4", "2019Q2", "EMEA", "ELA - Initial", Decimal("700000.00")),
+            ("Q4", "2019Q2", "EMEA", "Renewal", Decimal("300000.01")),
+            ("Q5", "2019Q2", "Asia Pacific", "Renewal", Decimal("500000.01")),
+            (None, "2019Q2", "EMEA", "ELA - Initial", Decimal("5"))]
+    lines = spark.createDataFrame(rows, "quote_number string, fiscal_quarter string, sales_geo string, "
+                                        "agreement_code string, sale_amount_usd decimal(18,2)")
+    got = sorted((r.quote_number, r.deal_desk_reason) for r in bookings.deal_desk_flags(lines).collect())
+    assert got == [("Q2", "EMEA- Booking Amount > $1M"), ("Q4", "ELA - Initial"),
+                   ("Q4", "EMEA- Booking Amount > $1M"), ("Q5", "Asia Pacific- Booking Amount > $500K")]
