@@ -143,3 +143,31 @@ def test_deal_desk_thresholds(spark):
     got = sorted((r.quote_number, r.deal_desk_reason) for r in bookings.deal_desk_flags(lines).collect())
     assert got == [("Q2", "EMEA- Booking Amount > $1M"), ("Q4", "ELA - Initial"),
                    ("Q4", "EMEA- Booking Amount > $1M"), ("Q5", "Asia Pacific- Booking Amount > $500K")]
+
+
+def test_former_rep_branches(spark):
+    schema = ("rep_key bigint, rep_number string, rep_name string, employee_id string, login string, "
+              "organization string, territory_key bigint, rep_level string, rep_type string, status string, "
+              "pay_plan string, start_ts timestamp_ntz, end_ts timestamp_ntz, current_flag string")
+    t0, t1, t2 = (dt.datetime(2017, 1, 1), dt.datetime(2018, 1, 1), dt.datetime(2019, 1, 1))
+    # Made-up reps for the test: R1 left after an SR row and a newer manager row,
+    # R2 is current, R3 was never SR, R4 has an open-ended row.
+    reps = spark.createDataFrame([
+        (1, "R1", "Ann", "000120", "ann", "o", 10, "SR", "T", "x", "p", t0, t1, "N"),
+        (2, "R1", "Ann", "000120", "ann", "o", 10, "SM", "T", "x", "p", t1, t2, "N"),
+        (3, "R2", "Bob", "0000", "bob", "o", 10, "SR", "T", "x", "p", t0, None, "Y"),
+        (4, "R3", "Cy", None, "cy", "o", 10, "RD", "T", "x", "p", t0, t1, "N"),
+        (5, "R3", "Cy", None, "cy", "o", 99, "RD", "T", "x", "p", t1, t2, "N"),
+        (6, "R4", "Di", "7", "di", "o", 10, "AVP", "T", "x", "p", t0, None, "N"),
+        (7, "R4", "Di", "7", "di", "o", 10, "AVP", "T", "x", "p", t1, t2, "N"),
+    ], schema)
+    territories = spark.createDataFrame([(10, "EMEA", "a", "b", "c", "d", "e", "f" * 60)],
+                                        "territory_key bigint, geography string, multi_area string, area string, "
+                                        "multi_region string, region string, district string, team string")
+    former_sr = hierarchy.former_reps_branch(reps, territories).collect()
+    assert [(r.rep_key, r.branch) for r in former_sr] == [(1, "former_sr")]
+    other = sorted((r.rep_key, r.employee_number) for r in hierarchy.former_other_branch(reps, territories).collect())
+    # R3's latest row has no territory and drops; R4's open-ended row is its latest.
+    assert other == [(6, "7")]
+    current = hierarchy.current_branch(reps, territories).collect()
+    assert [(r.rep_key, r.employee_number, len(r.team)) for r in current] == [(3, None, 50)]
