@@ -135,18 +135,23 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, checkpoint_every: int =
     aggregations and two joins; the lineage is checkpointed to the shared
     checkpoint folder every few rounds so lost executors recompute little."""
     shared_dir(nodes.sparkSession)
+    # The edge list is computed once and kept in the shared checkpoint folder;
+    # every round reads it instead of re-deriving it from the master.
+    edges = edges.checkpoint()
     labels = nodes.select("partner_id", F.col("partner_id").alias("label"))
+    cached = None
     for round_no in range(1, max_rounds + 1):
         node_labels = (edges.join(labels, "partner_id").groupBy("node").agg(F.min("label").alias("node_label")))
         offered = (edges.join(node_labels, "node").groupBy("partner_id").agg(F.min("node_label").alias("offer")))
         updated = (labels.join(offered, "partner_id", "left")
                    .select("partner_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
+        checkpointed = round_no % checkpoint_every == 0
+        updated = updated.checkpoint() if checkpointed else updated.persist()
         changed = updated.filter("_changed").limit(1).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = None if checkpointed else updated
         labels = updated.select("partner_id", "label")
         if changed == 0:
             break

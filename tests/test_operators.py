@@ -14,6 +14,7 @@ from quartermart.operators.lookups import (master_by_key, not_in, rank_one_rows,
                                            update_from_lookup, waterfall_lookup)
 from quartermart.operators.tiers import split_tiers, tier_flags
 from quartermart.plans import bookings, hierarchy
+from quartermart.plans.partners import company_groups
 from quartermart.plans.reversals import matches
 from quartermart.sources.tables import Inputs
 
@@ -171,3 +172,16 @@ def test_former_rep_branches(spark):
     assert other == [(6, "7")]
     current = hierarchy.current_branch(reps, territories).collect()
     assert [(r.rep_key, r.employee_number, len(r.team)) for r in current] == [(3, None, 50)]
+
+
+def test_company_groups_link_transitively(spark):
+    # Made-up partner rows: 1-2 share a name (case and padding differ), 3's
+    # alternate name is 2's name, 4 and 5 share only an alternate name, 6 and 7
+    # share a company id, 8 has a blank name, and a row without an id is ignored.
+    master = spark.createDataFrame([
+        (1, "Acme", None, None), (2, " ACME ", None, None), (3, "Beta", "acme", None),
+        (4, "Gamma", "Shared", None), (5, "Delta", "Shared", None), (6, "Eps", None, 77), (7, "Zeta", None, 77),
+        (8, "  ", None, None), (None, "Acme", None, 77)],
+        "partner_id bigint, partner_name string, alternate_name string, company_master_id bigint")
+    got = sorted((r.partner_id, r.group_id, r.group_size) for r in company_groups(master).collect())
+    assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 2), (7, 6, 2), (8, 8, 1)]
