@@ -193,29 +193,35 @@ def partner_fallback(work: DataFrame) -> DataFrame:
 
 
 def compliance(work: DataFrame, master: DataFrame) -> DataFrame:
-    """Tier flags, partner-to-ship-to address score and out-of-territory country."""
-    address = (master.filter(F.col("partner_id").isNotNull()).distinct()
-               .select(F.col("partner_id").alias("_addr_partner"),
+    """Tier flags, partner-to-ship-to address score and out-of-territory country.
+
+    Each partner's listed countries are gathered into one set (bounded by the
+    number of countries) and attached to its distinct master rows, so the wide
+    bookings are joined once for both the address and the territory check.
+    """
+    partners = master.filter(F.col("partner_id").isNotNull())
+    listed = (partners.select("partner_id", F.explode("selling_territories").alias("_country"))
+              .select("partner_id", F.upper(F.trim("_country")).alias("_country"))
+              .filter(F.col("_country").isNotNull())
+              .groupBy("partner_id").agg(F.collect_set("_country").alias("_listed")))
+    address = (partners.distinct()
+               .select("partner_id",
                        join_parts([F.col(c) for c in ("address_line1", "address_line2", "address_line3",
-                                                       "city", "country", "zip")]).alias("_partner_address")))
-    territories = (master.filter(F.col("partner_id").isNotNull())
-                   .select(F.col("partner_id").alias("_terr_partner"),
-                           F.explode("selling_territories").alias("_country"))
-                   .select("_terr_partner", F.upper(F.trim("_country")).alias("_terr_country"))
-                   .filter(F.col("_terr_country").isNotNull()).distinct())
+                                                       "city", "country", "zip")]).alias("_partner_address"))
+               .join(listed, "partner_id", "left")
+               .select(F.col("partner_id").alias("_addr_partner"), "_partner_address", "_listed"))
     ship_to = join_parts([F.col(c) for c in ("ship_to_line1", "ship_to_line2", "ship_to_line3", "ship_to_line4",
                                              "ship_to_city", "ship_to_country", "ship_to_postcode")],
                          blank_values=(UNKNOWN,))
-    scored = (work.join(address, work["partner_id"] == address["_addr_partner"], "left")
-              .withColumn("address_score", F.when(F.col("_addr_partner").isNull(), F.lit(0))
-                          .otherwise(name_score(F.col("_partner_address"), ship_to))))
-    listed = scored.join(territories, (scored["partner_id"] == territories["_terr_partner"])
-                         & (F.upper(F.trim(scored["ship_to_country"])) == territories["_terr_country"]), "left")
+    joined = work.join(address, work["partner_id"] == address["_addr_partner"], "left")
+    in_territory = F.coalesce(F.array_contains(F.col("_listed"), F.upper(F.trim(F.col("ship_to_country")))),
+                              F.lit(False))
     tier1, tier2 = tier_flags(F.col("partner_id"), F.col("sold_to_partner_id"))
-    return listed.select(
-        *WORK_COLUMNS, tier1.alias("tier1_flag"), tier2.alias("tier2_flag"), "address_score",
-        F.when(F.col("_terr_partner").isNotNull(), F.lit("Null")).otherwise(F.col("ship_to_country"))
-        .alias("partner_territory"),
+    return joined.select(
+        *WORK_COLUMNS, tier1.alias("tier1_flag"), tier2.alias("tier2_flag"),
+        F.when(F.col("_addr_partner").isNull(), F.lit(0))
+        .otherwise(name_score(F.col("_partner_address"), ship_to)).alias("address_score"),
+        F.when(in_territory, F.lit("Null")).otherwise(F.col("ship_to_country")).alias("partner_territory"),
         F.lit("N").alias("debooked_flag"),
     )
 
