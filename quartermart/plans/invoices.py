@@ -76,13 +76,28 @@ def _keys(master: DataFrame) -> tuple[DataFrame, DataFrame]:
             master_by_key(master, name_key(F.col("alternate_name"))))
 
 
-def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: DataFrame | None = None) -> DataFrame:
+def _normalized(df: DataFrame | None, names: list[str], normalize: bool) -> DataFrame | None:
+    """With ``normalize``, probe names get trimmed upper-cased copies ``_n_<name>``."""
+    if df is None or not normalize:
+        return df
+    return df.withColumns({f"_n_{n}": name_key(F.col(n)) for n in names})
+
+
+def _probe(name: str, normalize: bool) -> str:
+    return f"_n_{name}" if normalize else name
+
+
+def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: DataFrame | None = None,
+                      normalize_probes: bool = False) -> DataFrame:
     """Distributor partner by: distributor name = master name; = alternate name;
-    distributor parent = master name; = alternate name."""
+    distributor parent = master name; = alternate name. Probes are compared as
+    stored unless ``normalize_probes`` trims and upper-cases them first."""
     names, alternates = _keys(master)
-    matched = waterfall_lookup(extracted, [("distributor_name", names), ("distributor_name", alternates),
-                                           ("distributor_parent_name", names),
-                                           ("distributor_parent_name", alternates)], "partner_id", probe_source)
+    probes = ["distributor_name", "distributor_parent_name"]
+    name, parent = (_probe(p, normalize_probes) for p in probes)
+    matched = waterfall_lookup(_normalized(extracted, probes, normalize_probes),
+                               [(name, names), (name, alternates), (parent, names), (parent, alternates)],
+                               "partner_id", _normalized(probe_source, probes, normalize_probes))
     return (matched.withColumn("distributor_partner_id", F.col("partner_id"))
             .withColumn("sold_to_partner_id", F.lit(None).cast("bigint"))
             .withColumn("distributor_name_norm", F.lit(None).cast("string"))
@@ -90,13 +105,15 @@ def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: Dat
             .select(*MATCH_COLUMNS))
 
 
-def reseller_match(matched: DataFrame, master: DataFrame, probe_source: DataFrame | None = None) -> DataFrame:
+def reseller_match(matched: DataFrame, master: DataFrame, probe_source: DataFrame | None = None,
+                   normalize_probes: bool = False) -> DataFrame:
     """Sold-to partner by the same four rules on the sold-to names; normalised names."""
     names, alternates = _keys(master)
-    resolved = waterfall_lookup(matched.drop("sold_to_partner_id"),
-                                [("sold_to_name", names), ("sold_to_name", alternates),
-                                 ("sold_to_parent_name", names), ("sold_to_parent_name", alternates)],
-                                "sold_to_partner_id", probe_source)
+    probes = ["sold_to_name", "sold_to_parent_name"]
+    name, parent = (_probe(p, normalize_probes) for p in probes)
+    resolved = waterfall_lookup(_normalized(matched.drop("sold_to_partner_id"), probes, normalize_probes),
+                                [(name, names), (name, alternates), (parent, names), (parent, alternates)],
+                                "sold_to_partner_id", _normalized(probe_source, probes, normalize_probes))
     return (resolved.withColumn("distributor_name_norm", normalize_name(F.col("distributor_name")))
             .withColumn("sold_to_name_norm", normalize_name(F.col("sold_to_name")))
             .select(*MATCH_COLUMNS))
