@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from helpers import rows_of
 
 from quartermart.plans import bookings, refresh
@@ -72,3 +74,22 @@ def test_publishing_runs_are_rerunnable(spark, tiny_dir, scratch_dir):
     clean = w.read("booking_lines_clean")
     assert clean.count() == clean.select("booking_line_id").distinct().count()
     assert w.audit().filter("status = 'Success'").count() > 20
+
+
+def test_csv_export_is_one_file_and_reruns_overwrite(spark, tiny_dir, scratch_dir):
+    first = rows_of(refresh.mart_csv_export(spark, tiny_dir, export_root=scratch_dir))
+    second = rows_of(refresh.mart_csv_export(spark, tiny_dir, export_root=scratch_dir))
+    assert first == second
+    files = [f for f in os.listdir(f"{scratch_dir}/partner_discount_bands") if f.endswith(".csv")]
+    assert len(files) == 1
+
+
+def test_quarter_replace_twice_equals_once(spark, tiny_dir, scratch_dir):
+    once = rows_of(refresh.quarter_partition_replace(spark, tiny_dir, warehouse_root=scratch_dir))
+    other = sorted(os.listdir(f"{scratch_dir}/quarter_mart/fiscal_quarter=2019Q1"))
+    twice = rows_of(refresh.quarter_partition_replace(spark, tiny_dir, warehouse_root=scratch_dir))
+    assert once == twice
+    empty = rows_of(refresh.quarter_partition_replace(spark, tiny_dir, quarter="2030Q1",
+                                                      warehouse_root=f"{scratch_dir}/c"))
+    assert len(empty) == len(once)
+    assert sorted(os.listdir(f"{scratch_dir}/quarter_mart/fiscal_quarter=2019Q1")) == other
