@@ -170,17 +170,20 @@ def reversal_and_discount_run(spark: SparkSession, data_dir: str, as_of=REVERSAL
 def quarter_partition_replace(spark: SparkSession, data_dir: str, quarter: str = "2019Q2",
                               warehouse_root: str | None = None) -> DataFrame:
     """A mart of (line, quarter, amount) partitioned by quarter, with one quarter
-    replaced by its rows at double amount; every other quarter is untouched."""
+    replaced by its rows at double amount. The mart is built from the booking
+    lines when absent; the new rows are computed from the lines too, so applying
+    the replacement again gives the same mart, and no other quarter's files are
+    touched."""
     w = Warehouse(spark, warehouse_root or new_run_dir(spark, "warehouse"))
     lines = Inputs(spark, data_dir).booking_lines
     mart = lines.select("booking_line_id", fiscal.fiscal_quarter(F.to_date("transaction_ts")).alias(QUARTER),
                         "sale_amount_usd")
-    w.replace_partitions("quarter_mart", mart, QUARTER)
-    current = w.read("quarter_mart", mart.schema)
-    new_rows = (current.filter(F.col(QUARTER) == quarter)
+    if not w.exists("quarter_mart"):
+        w.replace_partitions("quarter_mart", mart, QUARTER)
+    new_rows = (mart.filter(F.col(QUARTER) == quarter)
                 .withColumn("sale_amount_usd", (F.col("sale_amount_usd") * 2).cast("decimal(18,2)")))
-    staged = _stage(w, "quarter_partition_replace", "quarter_mart_new_rows", new_rows)
-    w.replace_partitions("quarter_mart", staged, QUARTER, [quarter])
+    w.load("quarter_partition_replace", "quarter_mart",
+           lambda: w.replace_partitions("quarter_mart", new_rows, QUARTER, [quarter]))
     return w.read("quarter_mart", mart.schema)
 
 
