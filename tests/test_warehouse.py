@@ -56,3 +56,13 @@ def test_append_aligns_by_name_and_audit(spark, scratch_dir):
     assert [(r.job_name, r.target_table, r.rows_supplied, r.target_rows, r.status) for r in audit] == [
         ("job", "p", 2, 2, "Success")]
     assert audit[0].start_time <= audit[0].end_time
+
+
+def test_delete_without_declared_schema(spark, scratch_dir):
+    w = Warehouse(spark, scratch_dir)
+    w.replace_partitions("report", spark.createDataFrame([(1, "2019Q1"), (2, "2019Q2"), (3, "2019Q2")],
+                                                         "id int, fiscal_quarter string"), "fiscal_quarter")
+    with w.audit_batch():
+        w.load("job", "report", lambda: w.delete_where("report", F.col("fiscal_quarter") == "2019Q2"))
+    assert [r.id for r in w.read("report").collect()] == [1]
+    assert [r.target_rows for r in w.audit().collect()] == [1]
