@@ -6,6 +6,7 @@ from __future__ import annotations
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from quartermart.sources.warehouse import Warehouse
@@ -66,3 +67,16 @@ def test_delete_without_declared_schema(spark, scratch_dir):
         w.load("job", "report", lambda: w.delete_where("report", F.col("fiscal_quarter") == "2019Q2"))
     assert [r.id for r in w.read("report").collect()] == [1]
     assert [r.target_rows for r in w.audit().collect()] == [1]
+
+
+def test_failed_load_is_audited(spark, scratch_dir):
+    w = Warehouse(spark, scratch_dir)
+    w.full_refresh("t", spark.createDataFrame([(1,), (2,)], "id int"))
+
+    def broken():
+        raise RuntimeError("source unavailable")
+
+    with pytest.raises(RuntimeError):
+        w.load("job", "t", broken)
+    row = w.audit().collect()[0]
+    assert (row.status, row.rows_supplied, row.target_rows) == ("Failed", None, 2)
