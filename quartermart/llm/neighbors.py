@@ -37,7 +37,9 @@ class HashForest:
         longest = lengths.max(initial=0.0) or 1.0
         # One more dimension gives all vectors the same length, so that the largest
         # inner product is also the smallest angle.
-        lifted = np.column_stack([vectors / longest, np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))])
+        scaled = vectors / longest
+        lifted = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))])
+        self.rough = scaled.astype(np.float32)
         self.planes = np.random.default_rng(seed).standard_normal((lifted.shape[1], trees * 64))
         strings = self._strings(lifted)
         self.order = np.argsort(strings, axis=1, kind="stable")
@@ -65,8 +67,20 @@ class HashForest:
             reached = (high - low).sum(axis=0) >= wanted
             enough, short = np.where(reached, depth, enough), np.where(reached, short, depth)
         low, high = self._ranges(strings, enough)
-        for begin, end in zip(low.T, high.T, strict=True):
-            yield np.unique(np.concatenate([o[a:b] for o, a, b in zip(self.order, begin, end, strict=True)]))
+        for begin, end in zip(low.T.tolist(), high.T.tolist(), strict=True):
+            offered = np.zeros(len(self.vectors), bool)
+            for order, a, b in zip(self.order, begin, end, strict=True):
+                offered[order[a:b]] = True
+            yield np.flatnonzero(offered)
+
+    def best(self, query: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
+        """The candidates that may be among the `count` nearest, ties included. Single
+        precision sorts out the others, with a margin wider than its rounding errors."""
+        if among.size <= count:
+            return among
+        scores = self.rough[among] @ (query / np.linalg.norm(query)).astype(np.float32)
+        margin = 1e-6 * (query.size + 8)
+        return among[scores >= np.partition(scores, -count)[-count] - margin]
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -81,7 +95,7 @@ def _search_block(index: pa.Table, queries: pa.Table, neighbours: int, candidate
         query_ids, sought = queries["id"].to_numpy(), _matrix(queries["vector"])
         forest = HashForest(vectors)
         for query_id, query, near in zip(query_ids, sought, forest.candidates(sought, candidates), strict=True):
-            near = near[ids[near] != query_id]
+            near = forest.best(query, near[ids[near] != query_id], neighbours)
             scores = vectors[near] @ query
             best = np.lexsort((ids[near], -scores))[:neighbours]
             found["query_id"].append(np.full(best.size, query_id))
