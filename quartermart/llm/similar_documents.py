@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from quartermart.llm.membership import may_contain
 from quartermart.llm.runs import key_runs
 from quartermart.llm.tallies import sum_tallies
 from quartermart.llm.words import mix, shingle_set
@@ -269,7 +270,8 @@ def group_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     placed = materialise(owners.join(clusters, "node"), "shingle-clusters")
     totals = placed.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     wanted = placed.join(totals, "component").select("component", "node", "blocks", "owner")
-    texts = known.join(wanted, known["row_id"] == wanted["owner"])
+    clustered = may_contain(placed, "owner")
+    texts = known.filter(clustered(F.col("row_id"))).join(wanted, F.col("row_id") == F.col("owner"))
     exact = (_into_tiles(texts, "component", F.col("blocks"), ["node", "text"])
              .mapInArrow(lambda batches: _exact_links(batches, shingle_words, similarity), "left long, right long"))
     groups = connected_components(exact, "left", "right")
