@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermart.llm import decontamination, language, packing, personal_data, similar_documents
+from quartermart.llm.membership import may_contain
 from quartermart.operators.components import materialise
 
 #: Share of a text that its main language must have.
@@ -31,8 +32,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Documents without an id are in no group and stay."""
     groups = similar_documents.group_similar(docs)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = materialise(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), "similar-documents")
+    may_go = F.coalesce(may_contain(dropped, "doc_id")(F.col("doc_id")), F.lit(False))
+    stay = docs.filter(~may_go)
+    return stay.unionByName(docs.filter(may_go).join(dropped, "doc_id", "left_anti").select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
