@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,8 @@ from quartermart.operators.components import materialise
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose token ids a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Words whose token ids a Python worker remembers, in each of two generations.
+REMEMBERED_WORDS = 1_000_000
 #: Pieces of one length that are numbered together in one task.
 PIECES_PER_GROUP = 50_000
 
@@ -45,14 +46,18 @@ class _WordTokenizer:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._ids: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         split = [(text or "").encode("utf-8", "replace").split() for text in texts]
-        if len(self._ids) > REMEMBERED_WORDS:
-            self._ids = {}
-        ids = self._ids
-        new = list({word for words in split for word in words if word not in ids})
+        if len(self._ids) > REMEMBERED_WORDS:  # words that are still in use move to the new generation
+            self._ids, self._older = {}, self._ids
+        ids, older = self._ids, self._older
+        unseen = set().union(*split).difference(ids)
+        known = unseen.intersection(older)
+        ids.update((word, older[word]) for word in known)
+        new = list(unseen - known)
         for begin in range(0, len(new), 10_000):
             part = new[begin:begin + 10_000]
             encoded = self._tokenizer.encode_batch_fast([word.decode("utf-8") for word in part],
@@ -61,10 +66,16 @@ class _WordTokenizer:
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> _WordTokenizer:
+    """The tokenizer of a Python worker, which later tasks find with its words remembered."""
+    return _WordTokenizer(definition)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], definition, capacity: int, end: int,
             with_ids: bool) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = _WordTokenizer(definition.value)
+    tokenizer = _worker_tokenizer(definition.value)
     closing = np.array([end], "<u4").tobytes()
     for batch in batches:
         for begin in range(0, batch.num_rows, 500):
