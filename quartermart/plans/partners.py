@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from quartermart.functions import fiscal
 from quartermart.functions.text import name_key, yes_no_flag
+from quartermart.operators.components import connected_components
 from quartermart.operators.lookups import top_row_per_key
 from quartermart.plans.calendar import DEFAULT_RUN_DATE
 from quartermart.plans.sql_text import fq
-from quartermart.session import shared_dir
 from quartermart.sources.schemas import SCHEMAS
 from quartermart.sources.tables import Inputs
 from quartermart.sources.workbook import read_workbooks
@@ -128,34 +128,13 @@ def company_group_edges(master: DataFrame) -> DataFrame:
     return by_name.unionByName(by_alt).unionByName(by_company).distinct()
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4,
-                     max_rounds: int = 1000) -> DataFrame:
-    """Smallest partner id of each partner's connected component, by label
-    propagation over the bipartite partner-node graph. Every round is two
-    aggregations and two joins; the lineage is checkpointed to the shared
-    checkpoint folder every few rounds so lost executors recompute little."""
-    shared_dir(nodes.sparkSession)
-    # The edge list is computed once and kept in the shared checkpoint folder;
-    # every round reads it instead of re-deriving it from the master.
-    edges = edges.checkpoint()
-    labels = nodes.select("partner_id", F.col("partner_id").alias("label"))
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        node_labels = (edges.join(labels, "partner_id").groupBy("node").agg(F.min("label").alias("node_label")))
-        offered = (edges.join(node_labels, "node").groupBy("partner_id").agg(F.min("node_label").alias("offer")))
-        updated = (labels.join(offered, "partner_id", "left")
-                   .select("partner_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
-        checkpointed = round_no % checkpoint_every == 0
-        updated = updated.checkpoint() if checkpointed else updated.persist()
-        changed = updated.filter("_changed").limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = None if checkpointed else updated
-        labels = updated.select("partner_id", "label")
-        if changed == 0:
-            break
-    return labels
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest partner id that each partner reaches through shared names and company ids."""
+    # One partner per name or company id stands for it, so partners link to partners.
+    first = edges.groupBy("node").agg(F.min("partner_id").alias("first_partner"))
+    groups = connected_components(edges.join(first, "node"), "partner_id", "first_partner")
+    return (nodes.join(groups, nodes["partner_id"] == groups["node"], "left")
+            .select("partner_id", F.coalesce("component", "partner_id").alias("label")))
 
 
 def company_groups(master: DataFrame) -> DataFrame:

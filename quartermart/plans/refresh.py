@@ -57,9 +57,11 @@ def run_bookings(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of
     compliant = _stage(w, job, "bookings_dataprep", bookings.compliance(work, master))
     deal_desk = _stage(w, job, "deal_desk_flags", bookings.deal_desk_flags(work))
     published = bookings.enrich_published(compliant, deal_desk)
-    accepted = _stage_quarters(w, job, "bookings", published.filter(bookings.accepted_condition()), [quarter])
+    # The reversal run fills the reversal quarter later.
+    accepted = _stage_quarters(w, job, "bookings", published.filter(bookings.accepted_condition())
+                               .withColumn("debooked_quarter", F.lit(None).cast("string")), [quarter])
     _stage(w, job, "bookings_rej", published.filter(bookings.rejected_condition()))
-    accepted_q = accepted.filter(F.col(QUARTER) == quarter)
+    accepted_q = accepted.filter(F.col(QUARTER) == quarter).select(*bookings.PUBLISHED_COLUMNS)
     tiers = _stage_quarters(w, job, "bookings_tier", bookings.tiers(accepted_q), [quarter])
     return {"accepted": accepted_q, "tiers": tiers.filter(F.col(QUARTER) == quarter).select(*bookings.TIER_COLUMNS)}
 
@@ -126,6 +128,10 @@ def installed_base_run(spark: SparkSession, data_dir: str, quarter: str = instal
 REVERSAL_AS_OF = dt.date(2018, 12, 14)
 
 
+def _holds_quarter(warehouse: Warehouse, mart: str, quarter: str) -> bool:
+    return warehouse.exists(mart) and not warehouse.read(mart).filter(F.col(QUARTER) == quarter).isEmpty()
+
+
 def run_reversals_and_discounts(spark: SparkSession, data_dir: str, warehouse: Warehouse,
                                 as_of=REVERSAL_AS_OF, quarter: str | None = None) -> DataFrame:
     """Behind the month-two gate: reversal positions and matches, debooked flags on
@@ -145,15 +151,16 @@ def run_reversals_and_discounts(spark: SparkSession, data_dir: str, warehouse: W
     previous = q.previous.label
     positions = _stage(w, job, "stg_debooking_pos", reversals.positions(inputs.booking_lines, q))
     found = _stage(w, job, "work_debooking", reversals.matches(positions, q))
-    if not w.exists("bookings_tier") or not w.exists("bookings"):
+    if not all(_holds_quarter(w, mart, previous) for mart in ("bookings", "bookings_tier")):
         run_bookings(spark, data_dir, w, reversals.month_one_as_of(q))
-    accepted = w.read("bookings").filter(F.col(QUARTER) == previous).select(*bookings.PUBLISHED_COLUMNS)
+    # Flags start afresh, so a line whose match has gone is no longer debooked.
+    accepted = (w.read("bookings").filter(F.col(QUARTER) == previous).select(*bookings.PUBLISHED_COLUMNS)
+                .withColumn("debooked_flag", F.lit("N")))
     flagged = reversals.apply_matches(accepted, found)
     # The quarter's new rows come from the same mart, so they are staged before
     # the quarter is swapped.
     debooked = _stage(w, job, "bookings_debooked", flagged.select(*bookings.PUBLISHED_COLUMNS, "debooked_quarter"))
-    w.load(job, "bookings", lambda: w.replace_partitions("bookings", debooked.drop("debooked_quarter"), QUARTER,
-                                                         [previous]))
+    w.load(job, "bookings", lambda: w.replace_partitions("bookings", debooked, QUARTER, [previous]))
     tier_rows = w.read("bookings_tier").filter(F.col(QUARTER) == previous)
     summary = _stage(w, job, "stg_partner_product",
                      discounts.partner_product_summary(tier_rows, inputs.partner_master))
@@ -215,7 +222,7 @@ def load_audit(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
     return w.audit().filter(F.col("job_name") == "partner_details_load")
 
 
-def mart_csv_export(spark: SparkSession, data_dir: str, as_of=bookings.DEFAULT_AS_OF, single_file: bool = True,
+def mart_csv_export(spark: SparkSession, data_dir: str, as_of=bookings.DEFAULT_AS_OF, single_file: bool = False,
                     export_root: str | None = None) -> DataFrame:
     """The partner discount band mart exported as CSV with a header, read back typed."""
     bands = discounts.partner_discount_bands_job(spark, data_dir, as_of)

@@ -4,10 +4,11 @@ append, conditional delete, and the audit trail of every load.
 Plain Parquet folders have no transactions, so changes are ordered to be safe to
 rerun: quarter partitions are replaced with Spark's dynamic partition overwrite,
 which writes the new rows to a job staging folder and swaps only the partitions
-present when the job commits; a full refresh first writes its rows to a staging
-folder of this run and then overwrites the table from there. A run that stops
-early leaves either the old or the new content, and a rerun computes the same
-content again. Only staging folders made by the same run are ever deleted.
+present when the job commits; a full refresh writes its rows to a fresh folder and
+then swaps that in by renaming. A run that stops early leaves either the old or the
+new content, and the next access puts back a table that was stopped between two
+renames. Replaced versions stay under ``_replaced`` until the storage's own
+retention rules remove them; the library deletes no table.
 """
 
 from __future__ import annotations
@@ -51,11 +52,27 @@ class Warehouse:
         return f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
 
     def exists(self, table: str) -> bool:
+        self._finish_swap(table)
         return bool(self._fs.exists(self._path(self.path(table))))
 
-    def _remove_staging(self, staging: str) -> None:
-        """Delete a staging folder created earlier in this same run."""
-        self._fs.delete(self._path(staging), True)
+    def _move(self, source: str, target: str) -> None:
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def _finish_swap(self, table: str) -> None:
+        """Complete or undo a swap that was stopped between its renames."""
+        leaving = f"{self.root}/_leaving/{table}"
+        if self._fs.exists(self._path(leaving)):
+            arrived = self._fs.exists(self._path(self.path(table)))
+            self._move(leaving, f"{self.root}/_replaced/{table}-{uuid.uuid4().hex}" if arrived else self.path(table))
+
+    def _swap_in(self, table: str, fresh: str) -> None:
+        """Put a completely written folder in the table's place."""
+        if self.exists(table):
+            self._move(self.path(table), f"{self.root}/_leaving/{table}")
+        self._move(fresh, self.path(table))
+        self._finish_swap(table)
 
     # -- reads ---------------------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -71,41 +88,19 @@ class Warehouse:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     # -- writes --------------------------------------------------------------
-    def _reads_table(self, df: DataFrame, table: str) -> bool:
-        """Whether ``df`` scans files of ``table`` (listing only, no data read)."""
-        target = self.path(table).split("://", 1)[-1].rstrip("/") + "/"
-        return any(f.split("://", 1)[-1].startswith(target) for f in df.inputFiles())
-
     def full_refresh(self, table: str, df: DataFrame) -> int:
-        """Empty the table and reload it with ``df`` (an empty ``df`` leaves it empty).
-
-        When ``df`` reads the table it replaces, its rows are written to a staging
-        folder of this run first and the table is overwritten from there.
-        """
-        observation = Observation()
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        if not self._reads_table(df, table):
-            observed.write.mode("overwrite").parquet(self.path(table))
-            return int(observation.get["rows"])
-        staging = self._staging(table)
-        observed.write.mode("errorifexists").parquet(staging)
-        rows = int(observation.get["rows"])
-        self.spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(self.path(table))
-        self._remove_staging(staging)
-        return rows
+        """Reload the table with ``df`` (an empty ``df`` leaves it empty). ``df`` may
+        read the table; the old rows stay in place until all new ones are written."""
+        observation, fresh = Observation(), self._staging(table)
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(fresh)
+        self._swap_in(table, fresh)
+        return int(observation.get["rows"])
 
-    def replace_partitions(self, table: str, df: DataFrame, column: str, values: Iterable[str] = (),
-                           via_staging: bool = False) -> int:
+    def replace_partitions(self, table: str, df: DataFrame, column: str, values: Iterable[str] = ()) -> int:
         """Replace the partitions ``column=value`` present in ``df``, and empty each
         listed value that has no new rows; all other partitions stay as they were.
-        Rows computed from the table being replaced (or with ``via_staging``) are
-        written to a staging folder first."""
+        ``df`` may read the table: Spark swaps the partitions only when all are written."""
         values = sorted(set(values))
-        staging = None
-        if via_staging or self._reads_table(df, table):
-            staging = self._staging(table)
-            df.write.mode("errorifexists").parquet(staging)
-            df = self.spark.read.schema(df.schema).parquet(staging)
         observation = Observation()
         counts = [F.count(F.lit(1)).alias("rows")] + [
             F.count_if(F.col(column) == v).alias(f"v{i}") for i, v in enumerate(values)]
@@ -116,15 +111,16 @@ class Warehouse:
         for i, v in enumerate(values):
             if int(seen[f"v{i}"]) == 0:
                 empty.write.mode("overwrite").parquet(f"{self.path(table)}/{column}={v}")
-        if staging:
-            self._remove_staging(staging)
         return int(seen["rows"])
 
     def append(self, table: str, df: DataFrame) -> int:
         """Append rows, aligned to an existing table's columns by name; columns the
-        rows lack stay NULL."""
+        rows lack stay NULL. Rows with a column that the table lacks are refused."""
         if self.exists(table):
             current = self.spark.read.parquet(self.path(table)).schema
+            unknown = sorted(set(df.columns) - set(current.fieldNames()))
+            if unknown:
+                raise ValueError(f"{table} has no columns {', '.join(unknown)}")
             df = df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
                              else F.lit(None).cast(f.dataType).alias(f.name) for f in current.fields])
         observation = Observation()

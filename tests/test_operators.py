@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quartermart.functions.fiscal import FiscalQuarter
 from quartermart.operators.bands import date_band_pairs, distance_flags
+from quartermart.operators.components import connected_components
 from quartermart.operators.lookups import (master_by_key, not_in, rank_one_rows, top_row_per_key,
                                            update_from_lookup, waterfall_lookup)
 from quartermart.operators.tiers import split_tiers, tier_flags
@@ -185,3 +186,10 @@ def test_company_groups_link_transitively(spark):
         "partner_id bigint, partner_name string, alternate_name string, company_master_id bigint")
     got = sorted((r.partner_id, r.group_id, r.group_size) for r in company_groups(master).collect())
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 2), (7, 6, 2), (8, 8, 1)]
+
+
+def test_components_of_long_chains_and_loops(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3), (200, 200)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert {r.node: r.component for r in found} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+    assert len(found) == 43

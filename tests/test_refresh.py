@@ -77,8 +77,8 @@ def test_publishing_runs_are_rerunnable(spark, tiny_dir, scratch_dir):
 
 
 def test_csv_export_is_one_file_and_reruns_overwrite(spark, tiny_dir, scratch_dir):
-    first = rows_of(refresh.mart_csv_export(spark, tiny_dir, export_root=scratch_dir))
-    second = rows_of(refresh.mart_csv_export(spark, tiny_dir, export_root=scratch_dir))
+    first = rows_of(refresh.mart_csv_export(spark, tiny_dir, single_file=True, export_root=scratch_dir))
+    second = rows_of(refresh.mart_csv_export(spark, tiny_dir, single_file=True, export_root=scratch_dir))
     assert first == second
     files = [f for f in os.listdir(f"{scratch_dir}/partner_discount_bands") if f.endswith(".csv")]
     assert len(files) == 1
@@ -93,3 +93,11 @@ def test_quarter_replace_twice_equals_once(spark, tiny_dir, scratch_dir):
                                                       warehouse_root=f"{scratch_dir}/c"))
     assert len(empty) == len(once)
     assert sorted(os.listdir(f"{scratch_dir}/quarter_mart/fiscal_quarter=2019Q1")) == other
+
+
+def test_reversals_build_a_missing_previous_quarter(spark, tiny_dir, scratch_dir):
+    w = Warehouse(spark, f"{scratch_dir}/partly_filled")
+    refresh.run_bookings(spark, tiny_dir, w, "2018-12-14")
+    assert refresh.run_reversals_and_discounts(spark, tiny_dir, w).count() > 0
+    flagged = w.read("bookings").filter("debooked_flag = 'Y'")
+    assert flagged.filter("debooked_quarter is null").isEmpty()

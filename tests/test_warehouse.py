@@ -80,3 +80,28 @@ def test_failed_load_is_audited(spark, scratch_dir):
         w.load("job", "t", broken)
     row = w.audit().collect()[0]
     assert (row.status, row.rows_supplied, row.target_rows) == ("Failed", None, 2)
+
+
+def test_failed_refresh_leaves_the_old_rows(spark, scratch_dir):
+    w = Warehouse(spark, scratch_dir)
+    w.full_refresh("t", spark.range(5).select(F.col("id").cast("string").alias("id")))
+    broken = spark.range(5).select(F.assert_true(F.col("id") < 3, F.lit("bad row")).cast("string").alias("id"))
+    with pytest.raises(Exception, match="bad row"):
+        w.full_refresh("t", broken)
+    assert w.read("t").count() == 5
+
+
+def test_swap_stopped_between_renames_is_undone(spark, scratch_dir):
+    w = Warehouse(spark, scratch_dir)
+    w.full_refresh("t", spark.range(5))
+    (Path(scratch_dir) / "_leaving").mkdir(exist_ok=True)
+    (Path(scratch_dir) / "t").rename(Path(scratch_dir) / "_leaving" / "t")
+    assert w.read("t").count() == 5
+
+
+def test_append_refuses_unknown_columns(spark, scratch_dir):
+    w = Warehouse(spark, scratch_dir)
+    w.append("t", spark.range(2))
+    with pytest.raises(ValueError, match="extra"):
+        w.append("t", spark.range(2).withColumn("extra", F.lit(1)))
+    assert w.read("t").count() == 2
