@@ -191,11 +191,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
 
 
 def _train(scorer: LinearScorer, sample: pd.DataFrame, good: dict[tuple, float]) -> None:
-    targets = [good[tuple(votes)] for votes in sample["votes"].map(lambda v: v.tolist())]
+    targets = [good[tuple(votes)] for votes in sample["votes"]]
+    features = [np.asarray(row, np.int32) for row in sample["features"]]
     order = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for row in order.permutation(len(sample)):
-            scorer.learn(sample["features"].iat[row], targets[row])
+            scorer.learn(features[row], targets[row])
 
 
 def score_quality(docs: DataFrame, scorer: LinearScorer, text_column: str = "text") -> DataFrame:

@@ -228,3 +228,13 @@ def test_quality_agrees_with_held_out_labels(spark, small_dir):
     judged = quality.score_quality(docs, scorer).join(labels.filter("doc_id % 2 = 1 and toxic = 0"), "doc_id")
     right, total = judged.agg(F.sum((F.col("keep") == (F.col("quality") == 1)).cast("int")), F.count("keep")).first()
     assert right >= 0.93 * total
+
+
+def test_personal_data_summary_counts_each_kind(spark, odd_dir):
+    found = personal_data.document_personal_data(spark, odd_dir).collect()
+    assert any(r.n_card for r in found)
+    for row in found:
+        plain = [span.split(":") for span in row.spans.split(",") if span]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [
+            sum(kind == k for kind, *_ in plain) for k in personal_data.KINDS]
+        assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
