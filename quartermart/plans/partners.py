@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quartermart.functions import fiscal
 from quartermart.functions.text import name_key, yes_no_flag
@@ -12,9 +11,7 @@ from quartermart.operators.components import connected_components
 from quartermart.operators.lookups import top_row_per_key
 from quartermart.plans.calendar import DEFAULT_RUN_DATE
 from quartermart.plans.sql_text import fq
-from quartermart.sources.schemas import SCHEMAS
 from quartermart.sources.tables import Inputs
-from quartermart.sources.workbook import read_workbooks
 
 PARTNER_COLUMNS = ["partner_id", "partner_name", "company_master_id", "address_line1", "address_line2",
                    "address_line3", "city", "state", "zip", "country", "partner_level", "home_geo", "parent_name",
@@ -227,25 +224,3 @@ reach(src, dst) USING KEY (src, dst) AS (
   UNION SELECT r.src, e.y FROM reach r JOIN edges e ON r.dst = e.x),
 groups AS (SELECT src AS partner_id, min(dst) AS group_id FROM reach GROUP BY src)
 SELECT partner_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""
-
-
-#: Header cells of the partner summary sheet and the columns they load into.
-PARTNER_SHEET = "Partner Summary"
-PARTNER_SHEET_HEADERS = {
-    "Partner Id": "partner_id", "Partner Name": "partner_name", "Cmat Company Id": "company_master_id",
-    "ADDRESS_LINE1": "address_line1", "ADDRESS_LINE2": "address_line2", "ADDRESS_LINE3": "address_line3",
-    "CITY": "city", "STATE": "state", "ZIP": "zip", "COUNTRY": "country", "Level": "partner_level",
-    "Home GEO": "home_geo", "CMAT NAGP name": "parent_name", "Partner Type": "partner_type",
-    "Primary Business Right": "primary_business_right", "Business Right Status": "business_right_status",
-    "Primary CDM": "primary_cdm", "Primary Purchasing Channel": "primary_purchasing_channel",
-    "Alternate Name": "alternate_name",
-}
-
-
-def partner_sheet_schema() -> T.StructType:
-    return T.StructType([f for f in SCHEMAS["partner_master"].fields if f.name != "selling_territories"])
-
-
-def read_partner_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The partner summary sheet of every workbook under ``folder``, typed."""
-    return read_workbooks(spark, folder, PARTNER_SHEET, partner_sheet_schema(), PARTNER_SHEET_HEADERS)

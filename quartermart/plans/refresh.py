@@ -10,6 +10,7 @@ own table (or its quarter), so a rerun leaves the same tables as one clean run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from quartermart.sources.warehouse import Warehouse
 QUARTER = "fiscal_quarter"
 
 
-def _stage(w: Warehouse, job: str, table: str, df: DataFrame) -> DataFrame:
+def reload_table(w: Warehouse, job: str, table: str, df: DataFrame) -> DataFrame:
     """Full refresh of ``table`` with ``df`` (audited), read back for the next step."""
     w.load(job, table, lambda: w.full_refresh(table, df), replaces_table=True)
     return w.read(table, df.schema)
@@ -39,31 +40,48 @@ def _stage_quarters(w: Warehouse, job: str, table: str, df: DataFrame, quarters,
     return w.read(table, df.schema)
 
 
-def run_bookings(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of=bookings.DEFAULT_AS_OF,
-                 visible=bookings.DEFAULT_VISIBLE) -> dict[str, DataFrame]:
-    """Raw booking lines to the accepted, rejected and tier marts for one as-of date."""
+def booking_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of=bookings.DEFAULT_AS_OF,
+                  visible=bookings.DEFAULT_VISIBLE) -> Iterator[tuple[str, DataFrame]]:
+    """Raw booking lines to the accepted, rejected and tier marts for one as-of date.
+
+    Yields each step's name and stored rows once its table is written, so a caller
+    that stops after a step leaves the later tables alone."""
     inputs = Inputs(spark, data_dir)
     window = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
     quarter = window.quarter.label
     master = inputs.partner_master
     job = "bookings_quarter_refresh"
     w = warehouse
-    extracted = _stage(w, job, "work_bookings_dataprep", bookings.extract(inputs.booking_lines, window, visible))
-    matched = _stage(w, job, "stg_bookings", bookings.distributor_match(extracted, master))
-    work = _stage(w, job, "work_bookings", bookings.reseller_match(matched, master))
-    neighbors = _stage(w, job, "bookings_day_flag_temp", bookings.neighbor_days(work))
-    _stage(w, job, "day_flag_bookings", bookings.day_flags(neighbors))
-    work = _stage(w, job, "work_bookings", bookings.partner_fallback(work))
-    compliant = _stage(w, job, "bookings_dataprep", bookings.compliance(work, master))
-    deal_desk = _stage(w, job, "deal_desk_flags", bookings.deal_desk_flags(work))
+    extracted = reload_table(w, job, "work_bookings_dataprep", bookings.extract(inputs.booking_lines, window, visible))
+    yield "extract", extracted
+    matched = reload_table(w, job, "stg_bookings", bookings.distributor_match(extracted, master))
+    yield "distributor_match", matched
+    work = reload_table(w, job, "work_bookings", bookings.reseller_match(matched, master))
+    yield "reseller_match", work
+    neighbors = reload_table(w, job, "bookings_day_flag_temp", bookings.neighbor_days(work))
+    yield "neighbor_days", neighbors
+    yield "day_flags", reload_table(w, job, "day_flag_bookings", bookings.day_flags(neighbors))
+    work = reload_table(w, job, "work_bookings", bookings.partner_fallback(work))
+    yield "partner_fallback", work
+    deal_desk = reload_table(w, job, "deal_desk_flags", bookings.deal_desk_flags(work))
+    yield "deal_desk", deal_desk
+    compliant = reload_table(w, job, "bookings_dataprep", bookings.compliance(work, master))
+    yield "compliance", compliant
     published = bookings.enrich_published(compliant, deal_desk)
+    yield "rejected", reload_table(w, job, "bookings_rej", published.filter(bookings.rejected_condition()))
     # The reversal run fills the reversal quarter later.
     accepted = _stage_quarters(w, job, "bookings", published.filter(bookings.accepted_condition())
                                .withColumn("debooked_quarter", F.lit(None).cast("string")), [quarter])
-    _stage(w, job, "bookings_rej", published.filter(bookings.rejected_condition()))
-    accepted_q = accepted.filter(F.col(QUARTER) == quarter).select(*bookings.PUBLISHED_COLUMNS)
-    tiers = _stage_quarters(w, job, "bookings_tier", bookings.tiers(accepted_q), [quarter])
-    return {"accepted": accepted_q, "tiers": tiers.filter(F.col(QUARTER) == quarter).select(*bookings.TIER_COLUMNS)}
+    accepted = accepted.filter(F.col(QUARTER) == quarter).select(*bookings.PUBLISHED_COLUMNS)
+    yield "accepted", accepted
+    tiers = _stage_quarters(w, job, "bookings_tier", bookings.tiers(accepted), [quarter])
+    yield "tiers", tiers.filter(F.col(QUARTER) == quarter).select(*bookings.TIER_COLUMNS)
+
+
+def run_bookings(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of=bookings.DEFAULT_AS_OF,
+                 visible=bookings.DEFAULT_VISIBLE) -> dict[str, DataFrame]:
+    """All booking steps; the stored rows by step name."""
+    return dict(booking_steps(spark, data_dir, warehouse, as_of, visible))
 
 
 def bookings_quarter_refresh(spark: SparkSession, data_dir: str, as_of=bookings.DEFAULT_AS_OF,
@@ -74,22 +92,32 @@ def bookings_quarter_refresh(spark: SparkSession, data_dir: str, as_of=bookings.
         return run_bookings(spark, data_dir, w, as_of, visible)["tiers"]
 
 
-def run_invoices(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of=invoices.DEFAULT_AS_OF,
-                 visible=invoices.DEFAULT_VISIBLE) -> DataFrame:
+def invoice_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of=invoices.DEFAULT_AS_OF,
+                  visible=invoices.DEFAULT_VISIBLE) -> Iterator[tuple[str, DataFrame]]:
+    """Raw invoice lines to the invoice and tier marts, step by step."""
     inputs = Inputs(spark, data_dir)
     window = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
     quarter = window.quarter.label
     master = inputs.partner_master
     job = "invoice_quarter_refresh"
     w = warehouse
-    extracted = _stage(w, job, "work_invoice_dataprep", invoices.extract(inputs.invoice_lines, window, visible))
-    matched = _stage(w, job, "stg_invoice", invoices.distributor_match(extracted, master))
-    work = _stage(w, job, "work_invoice", invoices.reseller_match(matched, master))
-    work = _stage(w, job, "work_invoice", invoices.partner_fallback(work))
-    published = _stage_quarters(w, job, "invoice", invoices.publish(work), [quarter])
-    tiers = _stage_quarters(w, job, "invoice_tier", invoices.tiers(published.filter(F.col(QUARTER) == quarter)),
-                            [quarter])
-    return tiers.filter(F.col(QUARTER) == quarter).select(*invoices.TIER_COLUMNS)
+    extracted = reload_table(w, job, "work_invoice_dataprep", invoices.extract(inputs.invoice_lines, window, visible))
+    yield "extract", extracted
+    matched = reload_table(w, job, "stg_invoice", invoices.distributor_match(extracted, master))
+    yield "distributor_match", matched
+    work = reload_table(w, job, "work_invoice", invoices.reseller_match(matched, master))
+    yield "reseller_match", work
+    work = reload_table(w, job, "work_invoice", invoices.partner_fallback(work))
+    yield "partner_fallback", work
+    published = _stage_quarters(w, job, "invoice", invoices.publish(work), [quarter]).filter(F.col(QUARTER) == quarter)
+    yield "published", published
+    tiers = _stage_quarters(w, job, "invoice_tier", invoices.tiers(published), [quarter])
+    yield "tiers", tiers.filter(F.col(QUARTER) == quarter).select(*invoices.TIER_COLUMNS)
+
+
+def run_invoices(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of=invoices.DEFAULT_AS_OF,
+                 visible=invoices.DEFAULT_VISIBLE) -> DataFrame:
+    return dict(invoice_steps(spark, data_dir, warehouse, as_of, visible))["tiers"]
 
 
 def invoice_quarter_refresh(spark: SparkSession, data_dir: str, as_of=invoices.DEFAULT_AS_OF,
@@ -99,23 +127,33 @@ def invoice_quarter_refresh(spark: SparkSession, data_dir: str, as_of=invoices.D
         return run_invoices(spark, data_dir, w, as_of, visible)
 
 
-def run_installed_base(spark: SparkSession, data_dir: str, warehouse: Warehouse,
-                       quarter: str = installed.DEFAULT_QUARTER) -> DataFrame:
+def installed_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                    quarter: str = installed.DEFAULT_QUARTER) -> Iterator[tuple[str, DataFrame]]:
+    """Installed systems to the installed-base mart and its mismatches with bookings, step by step."""
     inputs = Inputs(spark, data_dir)
     q = fiscal.FiscalQuarter.parse(quarter)
     job = "installed_base_run"
     w = warehouse
-    extracted = _stage(w, job, "stg_installedbase",
+    extracted = reload_table(w, job, "stg_installedbase",
                        installed.extract(inputs.installed_systems, inputs.booking_lines, q))
-    scored = installed.add_scores(extracted)
+    yield "extract", extracted
     # Every install quarter present in the new rows is replaced, so reruns never
     # duplicate rows of other quarters.
-    scored = _stage_quarters(w, job, "installedbase", scored, [], column="install_quarter")
-    lookup = _stage(w, job, "install_booking_lkup", installed.order_accounts(inputs.booking_lines))
-    _stage(w, job, "bookings_fiscal_qtr_so", installed.quarter_orders(inputs.booking_lines))
+    scored = _stage_quarters(w, job, "installedbase", installed.add_scores(extracted), [], column="install_quarter")
     current = scored.filter(F.col("install_date") >= F.lit(q.start))
-    rescored = _stage(w, job, "stg_installedbase_bookings", installed.rescore_by_order(current, lookup))
-    return _stage(w, job, "installedbase_bookings", installed.mismatches(rescored))
+    yield "scores", current
+    lookup = reload_table(w, job, "install_booking_lkup", installed.order_accounts(inputs.booking_lines))
+    yield "order_accounts", lookup
+    rescored = reload_table(w, job, "stg_installedbase_bookings", installed.rescore_by_order(current, lookup))
+    yield "booking_scores", rescored
+    yield "mismatches", reload_table(w, job, "installedbase_bookings", installed.mismatches(rescored))
+    orders = installed.quarter_orders(inputs.booking_lines)
+    yield "quarter_orders", reload_table(w, job, "bookings_fiscal_qtr_so", orders)
+
+
+def run_installed_base(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                       quarter: str = installed.DEFAULT_QUARTER) -> DataFrame:
+    return dict(installed_steps(spark, data_dir, warehouse, quarter))["mismatches"]
 
 
 def installed_base_run(spark: SparkSession, data_dir: str, quarter: str = installed.DEFAULT_QUARTER,
@@ -132,25 +170,18 @@ def _holds_quarter(warehouse: Warehouse, mart: str, quarter: str) -> bool:
     return warehouse.exists(mart) and not warehouse.read(mart).filter(F.col(QUARTER) == quarter).isEmpty()
 
 
-def run_reversals_and_discounts(spark: SparkSession, data_dir: str, warehouse: Warehouse,
-                                as_of=REVERSAL_AS_OF, quarter: str | None = None) -> DataFrame:
-    """Behind the month-two gate: reversal positions and matches, debooked flags on
-    the previous quarter of the bookings mart, then the discount bands. A closed
-    gate writes nothing and returns no rows."""
-    as_of = fiscal.as_date(as_of)
-    gate = month_gate(spark.range(1).select(F.lit(as_of).alias("as_of")))
-    q = fiscal.FiscalQuarter.parse(quarter) if quarter else fiscal.FiscalQuarter.of_day(as_of)
-    schema_source = discounts.partner_discount_bands(
-        discounts.partner_product_summary(bookings.BookingsChain(Inputs(spark, data_dir)).tiers,
-                                          Inputs(spark, data_dir).partner_master))
-    if not gate.select("gate_open").first()[0]:
-        return spark.createDataFrame([], schema_source.schema)
-    inputs = Inputs(spark, data_dir)
+def reversal_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                   quarter: str = reversals.DEFAULT_QUARTER) -> Iterator[tuple[str, DataFrame]]:
+    """Orders reversed in month 1 of ``quarter``, flagged on the previous quarter of the
+    bookings mart, which is built first where it is missing; step by step."""
+    q = fiscal.FiscalQuarter.parse(quarter)
+    previous = q.previous.label
     job = "reversal_and_discount_run"
     w = warehouse
-    previous = q.previous.label
-    positions = _stage(w, job, "stg_debooking_pos", reversals.positions(inputs.booking_lines, q))
-    found = _stage(w, job, "work_debooking", reversals.matches(positions, q))
+    positions = reload_table(w, job, "stg_debooking_pos", reversals.positions(Inputs(spark, data_dir).booking_lines, q))
+    yield "positions", positions
+    found = reload_table(w, job, "work_debooking", reversals.matches(positions, q))
+    yield "matches", found
     if not all(_holds_quarter(w, mart, previous) for mart in ("bookings", "bookings_tier")):
         run_bookings(spark, data_dir, w, reversals.month_one_as_of(q))
     # Flags start afresh, so a line whose match has gone is no longer debooked.
@@ -159,12 +190,34 @@ def run_reversals_and_discounts(spark: SparkSession, data_dir: str, warehouse: W
     flagged = reversals.apply_matches(accepted, found)
     # The quarter's new rows come from the same mart, so they are staged before
     # the quarter is swapped.
-    debooked = _stage(w, job, "bookings_debooked", flagged.select(*bookings.PUBLISHED_COLUMNS, "debooked_quarter"))
-    w.load(job, "bookings", lambda: w.replace_partitions("bookings", debooked, QUARTER, [previous]))
-    tier_rows = w.read("bookings_tier").filter(F.col(QUARTER) == previous)
-    summary = _stage(w, job, "stg_partner_product",
-                     discounts.partner_product_summary(tier_rows, inputs.partner_master))
-    return _stage(w, job, "partner_product", discounts.partner_discount_bands(summary))
+    debooked = reload_table(w, job, "bookings_debooked",
+                            flagged.select(*bookings.PUBLISHED_COLUMNS, "debooked_quarter"))
+    mart = _stage_quarters(w, job, "bookings", debooked, [previous])
+    yield "debooked", mart.filter(F.col(QUARTER) == previous)
+
+
+def discount_steps(warehouse: Warehouse, tier_rows: DataFrame, master: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Partner credit rows to the discount bands of each partner and product family, step by step."""
+    job = "reversal_and_discount_run"
+    summary = reload_table(warehouse, job, "stg_partner_product", discounts.partner_product_summary(tier_rows, master))
+    yield "summary", summary
+    yield "bands", reload_table(warehouse, job, "partner_product", discounts.partner_discount_bands(summary))
+
+
+def run_reversals_and_discounts(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                                as_of=REVERSAL_AS_OF, quarter: str | None = None) -> DataFrame:
+    """Behind the month-two gate: reversal positions and matches, debooked flags on
+    the previous quarter of the bookings mart, then the discount bands. A closed
+    gate writes nothing and returns no rows."""
+    as_of = fiscal.as_date(as_of)
+    gate = month_gate(spark.range(1).select(F.lit(as_of).alias("as_of")))
+    q = fiscal.FiscalQuarter.parse(quarter) if quarter else fiscal.FiscalQuarter.of_day(as_of)
+    if not gate.select("gate_open").first()[0]:
+        return discounts.partner_discount_bands_job(spark, data_dir).limit(0)
+    for _ in reversal_steps(spark, data_dir, warehouse, q.label):
+        pass
+    tier_rows = warehouse.read("bookings_tier").filter(F.col(QUARTER) == q.previous.label)
+    return dict(discount_steps(warehouse, tier_rows, Inputs(spark, data_dir).partner_master))["bands"]
 
 
 def reversal_and_discount_run(spark: SparkSession, data_dir: str, as_of=REVERSAL_AS_OF, quarter: str | None = None,
@@ -243,36 +296,77 @@ SELECT booking_line_id, standard_cost, sale_amount_usd FROM booking_lines
 WHERE NOT coalesce(standard_cost > sale_amount_usd, false)"""
 
 
-def run_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse, quarter: str = "2019Q2",
-                as_of=bookings.DEFAULT_AS_OF) -> None:
-    """Quarterly reports: the product report's quarter is deleted, then reloaded
-    with the full-discount order counts filled in; the internal-order and
-    price-approval marts have their window quarter replaced."""
+def report_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                 quarter: str = reports.DEFAULT_QUARTER) -> Iterator[tuple[str, DataFrame]]:
+    """The product report's quarter replaced, then replaced again with its counts of
+    full-discount orders filled in; step by step."""
     inputs = Inputs(spark, data_dir)
     q = fiscal.FiscalQuarter.parse(quarter)
-    window = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
-    w = warehouse
-    job = "quarterly_reports"
-    report = reports.product_report(inputs.booking_lines, inputs.partner_master, q)
-    counts = _stage(w, job, "full_discount_orders", reports.full_discount_counts(inputs.booking_lines,
-                                                                                 inputs.partner_master, q))
-    if w.exists("product_booking_report"):
-        w.load(job, "product_booking_report",
-               lambda: w.delete_where("product_booking_report", F.col(QUARTER) == quarter, report.schema))
-    w.load(job, "product_booking_report", lambda: w.append("product_booking_report",
-                                                           reports.report_with_counts(report, counts)))
-    _stage_quarters(w, job, "internal_orders", reports.internal(inputs.booking_lines, window),
-                    [window.quarter.label], column="transaction_quarter")
-    approvals = reports.approvals(inputs.quote_approvals, inputs.rep_history, inputs.territories, window)
-    _stage_quarters(w, job, "pvr_approval", approvals, [window.quarter.label], column="created_quarter")
+    w, job = warehouse, "quarterly_reports"
+    report = _stage_quarters(w, job, "product_booking_report",
+                             reports.product_report(inputs.booking_lines, inputs.partner_master, q), [quarter])
+    report = report.filter(F.col(QUARTER) == quarter)
+    yield "report", report
+    counts = reload_table(w, job, "full_discount_orders",
+                    reports.full_discount_counts(inputs.booking_lines, inputs.partner_master, q))
+    filled = reload_table(w, job, "product_report_filled", reports.report_with_counts(report, counts))
+    yield "report_with_counts", _stage_quarters(w, job, "product_booking_report", filled, [quarter]).filter(
+        F.col(QUARTER) == quarter)
+
+
+def replace_internal_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                            as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """The window quarter of the internal-order mart, replaced."""
+    quarter = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of)).quarter.label
+    return _stage_quarters(warehouse, "quarterly_reports", "internal_orders",
+                           reports.internal_orders(spark, data_dir, as_of), [quarter],
+                           column="transaction_quarter").filter(F.col("transaction_quarter") == quarter)
+
+
+def replace_price_approvals(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                            as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+    """The window quarter of the price-approval mart, replaced."""
+    quarter = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of)).quarter.label
+    return _stage_quarters(warehouse, "quarterly_reports", "pvr_approval",
+                           reports.price_approvals(spark, data_dir, as_of), [quarter],
+                           column="created_quarter").filter(F.col("created_quarter") == quarter)
+
+
+def run_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse, quarter: str = reports.DEFAULT_QUARTER,
+                as_of=reports.DEFAULT_AS_OF) -> None:
+    """The quarterly product report, internal orders and price approvals."""
+    for _ in report_steps(spark, data_dir, warehouse, quarter):
+        pass
+    replace_internal_orders(spark, data_dir, warehouse, as_of)
+    replace_price_approvals(spark, data_dir, warehouse, as_of)
+
+
+def replace_rep_goals(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Every quarter present in the reps' goals, replaced in the goal mart."""
+    rows = hierarchy.sales_rep_goals(spark, data_dir)
+    replaced = [r[0] for r in rows.select(QUARTER).distinct().collect()]
+    mart = _stage_quarters(warehouse, "sales_organisation", "sr_goal", rows, [])
+    return mart.filter(F.col(QUARTER).isin(replaced))
 
 
 def run_sales_organisation(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
     """Full refresh of the sales hierarchy, and the goal mart's present quarters replaced."""
     inputs = Inputs(spark, data_dir)
     job = "sales_organisation"
-    _stage(warehouse, job, "sales_hierarchy", hierarchy.hierarchy(inputs.rep_history, inputs.territories))
-    _stage_quarters(warehouse, job, "sr_goal", hierarchy.rep_goals(inputs.rep_goals), [])
+    reload_table(warehouse, job, "sales_hierarchy", hierarchy.hierarchy(inputs.rep_history, inputs.territories))
+    replace_rep_goals(spark, data_dir, warehouse)
+
+
+def append_partners(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Append the sheet's partners that the partner table does not hold yet, and return them."""
+    w, job = warehouse, "partner_loads"
+    existing = w.read("partner") if w.exists("partner") else None
+    # The new rows are decided against the current table, so they are staged before
+    # the append changes it.
+    new_rows = reload_table(w, job, "partner_new_rows",
+                      partners.new_partners(Inputs(spark, data_dir).partner_master, existing, run_date))
+    w.load(job, "partner", lambda: w.append("partner", new_rows))
+    return new_rows
 
 
 def run_partner_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date=DEFAULT_RUN_DATE) -> None:
@@ -281,27 +375,24 @@ def run_partner_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     inputs = Inputs(spark, data_dir)
     w = warehouse
     job = "partner_loads"
-    existing = w.read("partner") if w.exists("partner") else None
-    new_rows = partners.new_partners(inputs.partner_master, existing, run_date)
-    if existing is not None:
-        # The new rows are decided against the current table, so they are staged
-        # before the append changes it.
-        new_rows = _stage(w, job, "partner_new_rows", new_rows)
-    w.load(job, "partner", lambda: w.append("partner", new_rows))
-    _stage(w, job, "partner_program", partners.program_enrolments(inputs.partner_programs, run_date))
-    _stage(w, job, "partner_purchasing_channel", partners.purchasing_channels(inputs.partner_channels, run_date))
-    _stage(w, job, "partner_selling_territory", partners.selling_territories(inputs.partner_master, run_date))
-    _stage(w, job, "partner_business_model", partners.business_models(inputs.partner_master,
+    append_partners(spark, data_dir, w, run_date)
+    reload_table(w, job, "partner_program", partners.program_enrolments(inputs.partner_programs, run_date))
+    reload_table(w, job, "partner_purchasing_channel", partners.purchasing_channels(inputs.partner_channels, run_date))
+    reload_table(w, job, "partner_selling_territory", partners.selling_territories(inputs.partner_master, run_date))
+    reload_table(w, job, "partner_business_model", partners.business_models(inputs.partner_master,
                                                                       inputs.partner_programs, run_date))
-    _stage(w, job, "partner_sales_team", partners.sales_team(inputs.partner_master, run_date))
-    _stage(w, job, "partner_program_benefits", partners.program_benefits(inputs.partner_programs, run_date))
-    _stage(w, job, "partner_mdf", funds.claims(inputs.fund_claims, inputs.partner_master))
-    _stage(w, job, "partner_requests", funds.requests(inputs.fund_requests, inputs.partner_master))
+    reload_table(w, job, "partner_sales_team", partners.sales_team(inputs.partner_master, run_date))
+    reload_table(w, job, "partner_program_benefits", partners.program_benefits(inputs.partner_programs, run_date))
+    reload_table(w, job, "partner_mdf", funds.claims(inputs.fund_claims, inputs.partner_master))
+    reload_table(w, job, "partner_requests", funds.requests(inputs.fund_requests, inputs.partner_master))
 
 
-def run_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Quarantine of failing booking lines with their reasons, and the clean lines
-    (each line id once) that loads read."""
+def run_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Failing booking lines with their reasons, the number of lines kept out per
+    reason, and the clean lines (each line id once) that loads read."""
     lines = Inputs(spark, data_dir).booking_lines
-    _stage(warehouse, "booking_lines_validation", "booking_lines_clean", validation.clean_lines(lines))
-    return _stage(warehouse, "booking_lines_validation", "booking_lines_quarantine", validation.failures(lines))
+    w, job = warehouse, "booking_lines_validation"
+    quarantine = reload_table(w, job, "booking_lines_quarantine", validation.failures(lines))
+    return {"quarantine": quarantine,
+            "counts": reload_table(w, job, "booking_lines_quarantine_counts", validation.blocked_counts(quarantine)),
+            "clean": reload_table(w, job, "booking_lines_clean", validation.clean_lines(lines))}

@@ -9,6 +9,8 @@ from quartermart.sources.tables import Inputs
 
 #: Days after the transaction beyond which an arriving line counts as late.
 LATE_AFTER_DAYS = 30
+#: Reasons that are reported but keep no line out: later reloads need these lines.
+PASSING_REASONS = ["late_row", "repeated_row"]
 REASON_COLUMNS = ["booking_line_id", "reason", "row_count"]
 
 
@@ -38,11 +40,18 @@ def failures(lines: DataFrame) -> DataFrame:
     return per_row.unionByName(repeated).select(*REASON_COLUMNS)
 
 
+def blocked_counts(quarantine: DataFrame) -> DataFrame:
+    """Per reason that keeps lines out, the number of line ids failing it."""
+    return (quarantine.filter(~F.col("reason").isin(PASSING_REASONS))
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("line_ids")))
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Lines failing no row rule, each line id once (copies collapse)."""
+    """Lines that no rule keeps out, each line id once (copies collapse)."""
     passing = lines
-    for _, cond in row_rules():
-        passing = passing.filter(~F.coalesce(cond, F.lit(False)))
+    for name, cond in row_rules():
+        if name not in PASSING_REASONS:
+            passing = passing.filter(~F.coalesce(cond, F.lit(False)))
     return passing.dropDuplicates(["booking_line_id"])
 
 
@@ -65,3 +74,7 @@ WITH reasons AS (
 SELECT booking_line_id, reason, count(*) AS row_count FROM reasons GROUP BY ALL
 UNION ALL
 SELECT booking_line_id, 'repeated_row', count(*) FROM booking_lines GROUP BY booking_line_id HAVING count(*) > 1"""
+CLEAN_BOOKING_LINES_SQL = """
+SELECT DISTINCT ON (booking_line_id) * FROM booking_lines
+WHERE trim(order_number) <> '' AND transaction_ts IS NOT NULL AND corporate_flag IN ('Y', 'N')
+  AND NOT coalesce(list_amount - discount_amount <> sale_amount_usd, false)"""

@@ -65,7 +65,8 @@ def test_publishing_runs_are_rerunnable(spark, tiny_dir, scratch_dir):
         refresh.run_partner_loads(spark, tiny_dir, w)
         refresh.run_validation(spark, tiny_dir, w)
     from quartermart.plans import hierarchy, reports
-    assert rows_of(w.read("product_booking_report")) == rows_of(reports.product_report_with_counts(spark, tiny_dir))
+    report = reports.product_report_with_counts(spark, tiny_dir)
+    assert rows_of(w.read("product_booking_report", report.schema)) == rows_of(report)
     assert rows_of(w.read("sales_hierarchy")) == rows_of(hierarchy.sales_hierarchy(spark, tiny_dir))
     partner_rows = Inputs(spark, tiny_dir).partner_master
     null_ids = partner_rows.filter("partner_id IS NULL").count()

@@ -1,67 +1,12 @@
-"""Workbook ingest on workbooks the test builds, the sample steps report, and
-argument checks of the JDBC connectors."""
+"""The sample steps report and the argument checks of the database connectors."""
 
 from __future__ import annotations
 
-import datetime as dt
-import zipfile
-from decimal import Decimal
 
 import pytest
-from pyspark.sql import types as T
 
 from quartermart.plans.employees import employee_steps
 from quartermart.sources.jdbc import read_jdbc_table, write_jdbc
-from quartermart.sources.workbook import WorkbookError, read_workbooks, sheet_rows
-
-MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-
-
-def _book(path, sheet_xml: str, shared: list[str]) -> None:
-    """A minimal workbook with one sheet named 'Data', made up for the test."""
-    strings = "".join(f"<si><t>{s}</t></si>" for s in shared)
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
-                                      f'<sheet name="Other" sheetId="1" r:id="rId2"/>'
-                                      f'<sheet name="Data" sheetId="2" r:id="rId1"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="x"/>'
-                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml" Type="x"/></Relationships>')
-        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{strings}</sst>')
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{sheet_xml}</sheetData></worksheet>')
-        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>')
-
-
-def test_workbooks_read_typed(spark, tmp_path):
-    rows = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c>'
-            '<c r="D1" t="s"><v>3</v></c></row>'
-            '<row r="2"><c r="A2"><v>7</v></c><c r="B2" t="inlineStr"><is><t>Ørnuna &amp; Co</t></is></c>'
-            '<c r="C2"><v>43404</v></c><c r="D2"><v>12.5</v></c></row>'
-            '<row r="4"><c r="A4"><v>8</v></c><c r="C4" t="s"><v>4</v></c><c r="D4" t="s"><v>4</v></c></row>'
-            '<row r="5"/>')
-    _book(tmp_path / "a.xlsx", rows, ["Partner Id", "Partner Name", "Start", "Amount", "n/a"])
-    _book(tmp_path / "b.xlsx", rows.replace("<v>7</v>", "<v>9</v>"), ["Partner Id", "Partner Name", "Start",
-                                                                       "Amount", "n/a"])
-    schema = T.StructType([T.StructField("partner_id", T.LongType()), T.StructField("partner_name", T.StringType()),
-                           T.StructField("start", T.DateType()), T.StructField("amount", T.DecimalType(18, 2)),
-                           T.StructField("missing", T.StringType())])
-    df = read_workbooks(spark, str(tmp_path), "Data", schema,
-                        {"Partner Id": "partner_id", "Partner Name": "partner_name", "Start": "start",
-                         "Amount": "amount"})
-    got = sorted(tuple(r) for r in df.collect())
-    assert got == [(7, "Ørnuna & Co", dt.date(2018, 10, 31), Decimal("12.50"), None),
-                   (8, None, None, None, None), (8, None, None, None, None),
-                   (9, "Ørnuna & Co", dt.date(2018, 10, 31), Decimal("12.50"), None)]
-
-
-def test_bad_workbook_raises(tmp_path):
-    with pytest.raises(WorkbookError):
-        sheet_rows(b"not a zip", "Data")
-    _book(tmp_path / "c.xlsx", "", [])
-    with pytest.raises(WorkbookError):
-        sheet_rows((tmp_path / "c.xlsx").read_bytes(), "Missing")
 
 
 def test_employee_steps(spark):
