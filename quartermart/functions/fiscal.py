@@ -177,6 +177,14 @@ class ClosedWindow:
         return day_range(ts, self.start, self.end_exclusive)
 
 
+@dataclass(frozen=True)
+class AllDays:
+    """Every day of the history, for jobs that look beyond one closed window."""
+
+    def contains_ts(self, ts: Column) -> Column:
+        return ts.isNotNull()
+
+
 def midnight(day: dt.date) -> Column:
     """Wall-clock midnight of ``day`` as a timestamp without time zone; built from
     text so the session and Python time zones never shift it."""

@@ -21,7 +21,6 @@ from quartermart.functions.similarity import name_score
 from quartermart.functions.text import PROTECTED, UNKNOWN, join_parts, name_key, normalize_name
 from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import master_by_key, waterfall_lookup
-from quartermart.operators.params import parameter_table
 from quartermart.operators.tiers import split_tiers, tier_flags
 from quartermart.plans.sql_text import fq, fw, master, norm
 from quartermart.sources.tables import Inputs
@@ -226,24 +225,35 @@ def compliance(work: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def reviewed_quotes(work: DataFrame, thresholds=DEAL_DESK_THRESHOLDS) -> DataFrame:
+    """Per quote and quarter the amounts by geography and agreement code (`parts`) and
+    the `reasons` for a deal-desk review, none for most quotes. The lines are summed
+    once; a quote's total and reasons follow from these few sums."""
+    parts = (work.filter(F.col("quote_number").isNotNull())
+             .groupBy("quote_number", "fiscal_quarter", "sales_geo", "agreement_code")
+             .agg(F.sum("sale_amount_usd").alias("amount")))
+    quotes = parts.groupBy("quote_number", "fiscal_quarter").agg(
+        F.sum("amount").alias("_total"),
+        F.collect_list(F.struct("sales_geo", "agreement_code", "amount")).alias("parts"))
+
+    def reason(part: F.Column) -> F.Column:
+        found = F.when(part["agreement_code"].isin(*INITIAL_AGREEMENTS), part["agreement_code"])
+        for geography, limit, suffix in thresholds:
+            found = found.when(part["agreement_code"].isNotNull() & (part["sales_geo"] == geography)
+                               & (F.col("_total") > limit), F.lit(f"{geography}{suffix}"))
+        return found
+
+    reasons = F.array_distinct(F.filter(F.transform("parts", reason), lambda r: r.isNotNull()))
+    return quotes.select("quote_number", "fiscal_quarter", "parts", reasons.alias("reasons"))
+
+
 def deal_desk_flags(work: DataFrame, thresholds=DEAL_DESK_THRESHOLDS) -> DataFrame:
     """Quotes needing deal-desk review per quarter: initial enterprise agreements,
     or other coded lines whose quote total in the quarter exceeds the geography's
     threshold."""
-    lines = work.filter(F.col("quote_number").isNotNull())
-    initial = (lines.filter(F.col("agreement_code").isin(*INITIAL_AGREEMENTS))
-               .select("quote_number", "fiscal_quarter", F.col("agreement_code").alias("deal_desk_reason")))
-    totals = lines.groupBy("quote_number", "fiscal_quarter").agg(F.sum("sale_amount_usd").alias("_total"))
-    limits = parameter_table(lines.sparkSession, [("sales_geo", "string"), ("_limit", "decimal(28,2)"),
-                                                  ("_suffix", "string")], thresholds)
-    coded = (lines.filter(F.col("agreement_code").isNotNull() & ~F.col("agreement_code").isin(*INITIAL_AGREEMENTS))
-             .select("quote_number", "fiscal_quarter", "sales_geo").distinct()
-             .join(F.broadcast(limits), "sales_geo")
-             .join(totals, ["quote_number", "fiscal_quarter"])
-             .filter(F.col("_total") > F.col("_limit"))
-             .select("quote_number", "fiscal_quarter",
-                     F.concat(F.col("sales_geo"), F.col("_suffix")).alias("deal_desk_reason")))
-    return initial.unionByName(coded).distinct().withColumn("deal_desk_flag", F.lit("Y")).select(*DEAL_DESK_COLUMNS)
+    return (reviewed_quotes(work, thresholds)
+            .select("quote_number", "fiscal_quarter", F.explode("reasons").alias("deal_desk_reason"))
+            .withColumn("deal_desk_flag", F.lit("Y")).select(*DEAL_DESK_COLUMNS))
 
 
 def enrich_published(compliant: DataFrame, deal_desk: DataFrame) -> DataFrame:
@@ -282,9 +292,9 @@ class BookingsChain:
     """The bookings steps for one as-of date, built lazily from the raw inputs."""
 
     def __init__(self, inputs: Inputs, as_of: dt.date | str = DEFAULT_AS_OF,
-                 visible: Iterable[int] = DEFAULT_VISIBLE):
+                 visible: Iterable[int] = DEFAULT_VISIBLE, window: fiscal.AllDays | None = None):
         self.inputs = inputs
-        self.window = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
+        self.window = window or fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
         self.visible = tuple(visible)
 
     @property
@@ -326,13 +336,16 @@ class BookingsChain:
         return compliance(self.partner_fallback, self.inputs.partner_master)
 
     @cached_property
-    def deal_desk(self) -> DataFrame:
+    def quote_lines(self) -> DataFrame:
         # Deal-desk reasons depend only on quote, quarter, geography, agreement code
         # and amounts, which the partner steps never change; reading them from the
         # window's raw lines (copies sum the same) avoids a second pass over the chain.
-        lines = self.scope.select("quote_number", "agreement_code", "sales_geo", "sale_amount_usd",
-                                  fiscal.fiscal_quarter(F.to_date("transaction_ts")).alias("fiscal_quarter"))
-        return deal_desk_flags(lines)
+        return self.scope.select("quote_number", "agreement_code", "sales_geo", "sale_amount_usd",
+                                 fiscal.fiscal_quarter(F.to_date("transaction_ts")).alias("fiscal_quarter"))
+
+    @cached_property
+    def deal_desk(self) -> DataFrame:
+        return deal_desk_flags(self.quote_lines)
 
     @cached_property
     def published(self) -> DataFrame:
@@ -496,6 +509,9 @@ bands AS (
   SELECT *, CAST(round(discount_amount * 100.0 / list_amount) AS INTEGER) AS discount_percent
   FROM summary WHERE list_amount <> 0 AND discount_amount <> 0)
 """
+#: The same chain over every transaction day.
+ALL_BOOKINGS_CHAIN_SQL = BOOKINGS_CHAIN_SQL.replace(
+    "transaction_ts >= TIMESTAMP '2018-08-01' AND transaction_ts < TIMESTAMP '2018-11-01'", "transaction_ts IS NOT NULL")
 BOOKINGS_EXTRACT_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM ext"
 BOOKINGS_DISTRIBUTOR_MATCH_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM dm"
 BOOKINGS_RESELLER_MATCH_SQL = BOOKINGS_CHAIN_SQL + "SELECT * FROM rm"

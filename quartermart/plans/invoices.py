@@ -146,9 +146,10 @@ def tiers(published: DataFrame) -> DataFrame:
 class InvoiceChain:
     """The invoice steps for one as-of date, built lazily."""
 
-    def __init__(self, inputs: Inputs, as_of=DEFAULT_AS_OF, visible: Iterable[int] = DEFAULT_VISIBLE):
+    def __init__(self, inputs: Inputs, as_of=DEFAULT_AS_OF, visible: Iterable[int] = DEFAULT_VISIBLE,
+                 window: fiscal.AllDays | None = None):
         self.inputs = inputs
-        self.window = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
+        self.window = window or fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of))
         self.visible = tuple(visible)
 
     @property

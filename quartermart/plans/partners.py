@@ -58,22 +58,17 @@ def selling_territories(master: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFra
                          F.lit(fiscal.as_date(run_date)).alias("entry_date"))
 
 
-def business_models(master: DataFrame, programs: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Business rights and levels per partner: each programme enrolment is a
-    business right held from its start date; the primary flag marks the right that
-    matches the partner's primary business right, and the level comes from the
-    master. Model and level start quarters are fiscal quarters of the start date."""
-    levels = (master.filter(F.col("partner_id").isNotNull())
-              .select("partner_id", "partner_level", "primary_business_right", "business_right_status").distinct())
-    start = F.to_date("program_start_ts")
-    rows = programs.join(levels, "partner_id", "left")
-    return rows.select(
-        "partner_id", F.col("program_business_right").alias("business_right"),
-        F.when(F.col("program_business_right").isNull() | F.col("primary_business_right").isNull(), F.lit(None))
-        .when(F.col("program_business_right") == F.col("primary_business_right"), F.lit("Y")).otherwise(F.lit("N"))
-        .alias("primary_flag"),
-        "partner_level", "business_right_status", start.alias("model_start_date"),
-        F.to_date("program_end_ts").alias("model_end_date"), fiscal.fiscal_quarter(start).alias("model_start_quarter"),
+def business_models(rights: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """One row per row of the business-rights sheet: the right a partner holds and its
+    level, each with its days and the fiscal quarter it began in."""
+    model_start, level_start = F.to_date("right_start_ts"), F.to_date("level_start_ts")
+    return rights.select(
+        "partner_id", "business_right", yes_no_flag(F.col("primary_model_answer")).alias("primary_flag"),
+        "partner_level", "business_right_status",
+        model_start.alias("model_start_date"), F.to_date("right_end_ts").alias("model_end_date"),
+        fiscal.fiscal_quarter(model_start).alias("model_start_quarter"),
+        level_start.alias("level_start_date"), F.to_date("level_end_ts").alias("level_end_date"),
+        fiscal.fiscal_quarter(level_start).alias("level_start_quarter"),
         F.lit(fiscal.as_date(run_date)).alias("entry_date"))
 
 
@@ -145,6 +140,14 @@ def partner_details_load(spark: SparkSession, data_dir: str, run_date=DEFAULT_RU
     return new_partners(Inputs(spark, data_dir).partner_master, None, run_date)
 
 
+def partner_load_preview(spark: SparkSession, data_dir: str, existing: DataFrame | None = None, rows: int = 5,
+                         run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """The first rows that the partner load would append to `existing`, in a repeatable
+    order. Nothing is written."""
+    appended = new_partners(Inputs(spark, data_dir).partner_master, existing, run_date)
+    return appended.orderBy(*[F.col(c).asc_nulls_last() for c in PARTNER_COLUMNS]).limit(rows)
+
+
 def partner_program_load(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     return program_enrolments(Inputs(spark, data_dir).partner_programs, run_date).select(*PROGRAM_COLUMNS)
 
@@ -158,8 +161,7 @@ def partner_selling_territory_load(spark: SparkSession, data_dir: str, run_date=
 
 
 def partner_business_model_load(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return business_models(inputs.partner_master, inputs.partner_programs, run_date)
+    return business_models(Inputs(spark, data_dir).partner_rights, run_date)
 
 
 def partner_sales_team_load(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -185,6 +187,16 @@ SELECT partner_id, upper(partner_name) AS partner_name, company_master_id, addre
   primary_business_right, business_right_status, primary_cdm, primary_purchasing_channel, alternate_name,
   DATE '2018-11-15' AS entry_date
 FROM partner_master"""
+PARTNER_LOAD_PREVIEW_SQL = f"""
+SELECT * FROM ({PARTNER_DETAILS_LOAD_SQL})
+ORDER BY {", ".join(f"{c} NULLS LAST" for c in PARTNER_COLUMNS)} LIMIT 5"""
+PARTNER_BUSINESS_MODEL_LOAD_SQL = f"""
+SELECT partner_id, business_right, CASE primary_model_answer WHEN 'Yes' THEN 'Y' WHEN 'No' THEN 'N' END AS primary_flag,
+  partner_level, business_right_status, CAST(right_start_ts AS DATE) AS model_start_date,
+  CAST(right_end_ts AS DATE) AS model_end_date, {fq("CAST(right_start_ts AS DATE)")} AS model_start_quarter,
+  CAST(level_start_ts AS DATE) AS level_start_date, CAST(level_end_ts AS DATE) AS level_end_date,
+  {fq("CAST(level_start_ts AS DATE)")} AS level_start_quarter, DATE '2018-11-15' AS entry_date
+FROM partner_rights"""
 PARTNER_PROGRAM_LOAD_SQL = f"""
 SELECT partner_id, program_name, program_status, program_business_right, market_type, install_base_tier,
   discount_level, CAST(program_start_ts AS DATE) AS program_start_date, CAST(program_end_ts AS DATE) AS program_end_date,

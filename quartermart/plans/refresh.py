@@ -379,8 +379,7 @@ def run_partner_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     reload_table(w, job, "partner_program", partners.program_enrolments(inputs.partner_programs, run_date))
     reload_table(w, job, "partner_purchasing_channel", partners.purchasing_channels(inputs.partner_channels, run_date))
     reload_table(w, job, "partner_selling_territory", partners.selling_territories(inputs.partner_master, run_date))
-    reload_table(w, job, "partner_business_model", partners.business_models(inputs.partner_master,
-                                                                      inputs.partner_programs, run_date))
+    reload_table(w, job, "partner_business_model", partners.business_models(inputs.partner_rights, run_date))
     reload_table(w, job, "partner_sales_team", partners.sales_team(inputs.partner_master, run_date))
     reload_table(w, job, "partner_program_benefits", partners.program_benefits(inputs.partner_programs, run_date))
     reload_table(w, job, "partner_mdf", funds.claims(inputs.fund_claims, inputs.partner_master))

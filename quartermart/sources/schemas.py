@@ -62,6 +62,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "partner_channels": _schema(
         "partner_id:bigint, primary_channel_answer:string, partner_tier:string, tier1_channel:string,"
         " tier2_channel:string, channel_start_ts:ts, channel_end_ts:ts"),
+    "partner_rights": _schema(
+        "partner_id:bigint, primary_model_answer:string, business_right:string, partner_level:string,"
+        " business_right_status:string, right_start_ts:ts, right_end_ts:ts, level_start_ts:ts, level_end_ts:ts"),
     "fund_requests": _schema(
         "budget:string, budget_type:string, currency:string, objective:string, vertical:string,"
         " partner_geo:string, partner_area:string, partner_region:string, partner_country:string,"

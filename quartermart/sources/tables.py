@@ -52,6 +52,10 @@ class Inputs:
     def partner_channels(self) -> DataFrame:
         return self.table("partner_channels")
 
+    @cached_property
+    def partner_rights(self) -> DataFrame:
+        return self.table("partner_rights")
+
     @cached_property
     def fund_requests(self) -> DataFrame:
         return self.table("fund_requests")
