@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
+from operator import methodcaller
 
 import numpy as np
 import pandas as pd
@@ -45,9 +47,18 @@ INSULTS = frozenset("""
     idiot idiots moron morons stupid loser losers scum trash worthless pathetic disgusting clown imbecile
 """.split())
 
+_HINTS = FUNCTION_WORDS | INSULTS
 _SIGNS = re.compile(r"[^\w\s.,;:!?'\"()-]")
 
 
+@lru_cache(maxsize=4096)
+def _is_sign(character: str) -> bool:
+    return _SIGNS.match(character) is not None
+
+
+_bare = methodcaller("strip", ".,;:!?'\"()*")
+
+
 @dataclass(frozen=True)
 class _Statistics:
     words: int
@@ -61,12 +72,14 @@ class _Statistics:
     @classmethod
     def of(cls, text: str) -> _Statistics:
         words = text.split()
-        count = max(1, len(words))
-        bare = [word.strip(".,;:!?'\"()*").lower() for word in words]
-        letters = max(1, len(text))
-        return cls(len(words), len(_SIGNS.findall(text)) / letters, len(set(words)) / count**0.9,
-                   sum(map(FUNCTION_WORDS.__contains__, bare)) / count, len(text) / count,
-                   sum(map(str.isupper, text)) / letters, sum(map(INSULTS.__contains__, bare)))
+        count, length = max(1, len(words)), max(1, len(text))
+        characters = set(text)
+        signs = sum(map(text.count, filter(_is_sign, characters)))
+        capitals = sum(map(text.count, filter(str.isupper, characters)))
+        hints = list(filter(_HINTS.__contains__, map(_bare, text.lower().split())))
+        insults = sum(map(INSULTS.__contains__, hints))
+        return cls(len(words), signs / length, len(set(words)) / count**0.9, (len(hints) - insults) / count, len(text) / count,
+                   capitals / length, insults)
 
     def votes(self) -> list[int]:
         """Votes of the heuristics, in the order of LABELLERS. On a short text they are
