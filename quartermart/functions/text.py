@@ -31,11 +31,6 @@ def cap_width(c: Column, width: int) -> Column:
     return F.substring(c, 1, width)
 
 
-def concat_text(*parts: Column) -> Column:
-    """Concatenation that treats NULL parts as empty text."""
-    return F.concat(*[F.coalesce(p.cast("string"), F.lit("")) for p in parts])
-
-
 def join_parts(parts: list[Column], blank_values: tuple[str, ...] = ()) -> Column:
     """Parts joined with single spaces; NULL parts and the given sentinel values
     count as empty text, but still take their separator."""
@@ -70,11 +65,6 @@ def parse_decimal(c: Column, precision: int = 18, scale: int = 2) -> Column:
     return F.trim(c).try_cast(f"decimal({precision},{scale})")
 
 
-def mask_unless(c: Column, visible: Column, mask: str = PROTECTED) -> Column:
-    """``c`` where ``visible`` holds, otherwise the mask text (an unknown condition masks)."""
-    return F.when(F.coalesce(visible, F.lit(False)), c).otherwise(F.lit(mask))
-
-
 def like_escape(c: Column) -> Column:
     """Doubles backslashes so that a column can be used as a LIKE pattern body in
     which only ``%`` and ``_`` are wildcards."""
