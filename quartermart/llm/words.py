@@ -53,11 +53,15 @@ def _segments(raw: bytes, gaps: np.ndarray):
     yield raw[start:]
 
 
-def _segment_hashes(raw: bytes, gaps: np.ndarray) -> np.ndarray:
+def _segment_hashes(raw: bytes, gaps: np.ndarray, stem: int | None) -> np.ndarray:
     data = np.frombuffer(raw, np.uint8)
     space = gaps[data]
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
+    if stem:
+        characters = np.flatnonzero((data & 0xC0) != 0x80)
+        after = np.searchsorted(characters, starts) + stem
+        ends = np.minimum(ends, np.append(characters, np.full(stem, data.size))[after])
     powers, inverses = _POWERS, _INVERSES
     if data.size > SEGMENT_BYTES:  # one word longer than a segment
         powers = _powers(_BASE, data.size + 1)
@@ -67,13 +71,14 @@ def _segment_hashes(raw: bytes, gaps: np.ndarray) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def word_hashes(text: str | None, punctuation: bool = True) -> np.ndarray:
+def word_hashes(text: str | None, punctuation: bool = True, stem: int | None = None) -> np.ndarray:
     """One 64-bit hash per word of the text, in order; empty for NULL or blank text.
 
-    Without `punctuation`, ASCII signs part words like white space does.
+    Without `punctuation`, ASCII signs part words like white space does. With `stem`,
+    only so many first characters of each word count.
     """
     raw, gaps = (text or "").encode("utf-8", "replace"), _SPACE if punctuation else _PUNCTUATION
-    parts = [_segment_hashes(part, gaps) for part in _segments(raw, gaps) if part]
+    parts = [_segment_hashes(part, gaps, stem) for part in _segments(raw, gaps) if part]
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 

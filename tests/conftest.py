@@ -37,6 +37,11 @@ def small_dir() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return str(data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return str(data_root() / "odd")

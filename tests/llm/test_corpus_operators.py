@@ -230,6 +230,17 @@ def test_quality_agrees_with_held_out_labels(spark, small_dir):
     assert right >= 0.93 * total
 
 
+def test_held_out_toxic_documents_go_in_every_language(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").join(labels.select("doc_id"), "doc_id", "left_semi")
+    scorer = quality.fit_quality(docs, labels.filter("doc_id % 2 = 0"))
+    judged = quality.score_quality(docs, scorer).join(labels.filter("doc_id % 2 = 1"), "doc_id")
+    dropped = F.avg((~F.col("keep")).cast("int"))
+    recall = {r.lang: round(r.recall, 3) for r in judged.filter("toxic = 1").groupBy("lang").agg(dropped.alias("recall")).collect()}
+    assert set(recall) == {"en", "de", "fr", "es"} and min(recall.values()) >= 0.85, recall
+    assert judged.filter("toxic = 0 and quality = 1").agg(dropped).first()[0] <= 0.05
+
+
 def test_personal_data_summary_counts_each_kind(spark, odd_dir):
     found = personal_data.document_personal_data(spark, odd_dir).collect()
     assert any(r.n_card for r in found)
