@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns documents
-with the same columns; the last returns the place of every token piece. Stages are
+with the same columns; the last returns every token piece with its ids and its place,
+from which `packing.build_sequences` joins the training sequences. Stages are
 written to shared storage, so a lost executor never costs more than one stage.
 """
 
@@ -52,10 +53,11 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document in sequences of 4096 tokens. The tokenizer is read from the
-    folder named by the environment variable TOKENIZER_DIR."""
+    """Place every document in sequences of 4096 tokens and return its pieces with their
+    token ids. The tokenizer is read from the folder named by the environment variable
+    TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    return packing.pack(materialise(packing.tokenize(docs, tokenizer, with_ids=False), "token-pieces"))
+    return packing.pack(materialise(packing.tokenize(docs, tokenizer), "token-pieces"))
 
 
 STAGES = [

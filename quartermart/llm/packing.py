@@ -34,6 +34,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1_000_000
 #: Pieces of one length that are numbered together in one task.
 PIECES_PER_GROUP = 50_000
+#: The same for pieces that carry their token ids, up to 16 KB each.
+PIECES_WITH_IDS_PER_GROUP = 5_000
 
 
 class _WordTokenizer:
@@ -224,8 +226,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     columns stay. `pieces` is read twice, so pass a stored table.
     """
     spark = pieces.sparkSession
+    together = PIECES_WITH_IDS_PER_GROUP if "token_ids" in pieces.columns else PIECES_PER_GROUP
     group = F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "token_ids"]),
-                   F.lit(max(1, pieces.count() // PIECES_PER_GROUP)))
+                   F.lit(max(1, pieces.count() // together)))
     grouped = pieces.withColumn("_group", group)
     counts = grouped.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_count"))
     histogram = {row["length"]: row["total"] for row in

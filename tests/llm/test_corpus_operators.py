@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quartermart.llm import (chat_format, decontamination, language, neighbors, packing, personal_data, quality,
                              sharding, similar_documents, url_rules)
 
@@ -104,6 +105,16 @@ def test_packing_keeps_every_token(odd_docs):
     assert sequences["token_ids"].map(len).sum() == pieces["length"].sum()
 
 
+def test_pipeline_returns_the_tokens_of_its_texts(spark, odd_docs):
+    docs = odd_docs.filter("doc_id is not null").distinct()
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    ids = packing.build_sequences(packed).toPandas()["token_ids"]
+    tokenizer = Tokenizer.from_file(_tokenizer_file())
+    expected = [t for row in docs.collect()
+                for t in [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]]
+    assert sorted(t for sequence in ids for t in sequence) == sorted(expected)
+
+
 def test_plan_pairs_large_pieces():
     plan = packing.plan_packing({60: 2, 40: 2, 34: 3, 20: 1, 6: 2}, capacity=100)
     assert plan["first"].max() == 3  # 60+40 twice, 34+34+20+6+6, 34
