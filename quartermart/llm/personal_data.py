@@ -3,7 +3,7 @@
 Email addresses, IP addresses, card numbers and phone numbers are first searched in
 the text as it stands. Then small transducers rewrite the usual disguises: look-alike
 letters and full-width forms, invisible characters, digits spelled as words, and
-"at" and "dot" in place of their signs. They remember where every written character
+signs in brackets or written as "at", "dot", "dash" and "plus". They remember where every written character
 came from, so that what is found in the rewritten text is reported as a span of the
 original one. Spans count characters, with the end not included.
 """
@@ -28,16 +28,27 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
            "eight": "8", "nine": "9"}
 _WORD = "|".join(_DIGITS)
-#: Seven or more spelled digits in a row, perhaps after "plus".
-_SPELLED = re.compile(rf"(?i)(?<![a-z])(?:plus[ -]+)?(?:{_WORD})(?:[ ,-]+(?:{_WORD})){{6,}}(?![a-z])")
-_SPELLED_PART = re.compile(rf"(?i)plus[ -]+|({_WORD})[ ,-]*")
-_BRACKETED = r"[ ]*[\[({{<][ ]*{0}[ ]*[\])}}>][ ]*"
-_DOT = _BRACKETED.format("dot") + r"|[ ]+dot[ ]+"
+_SIGNS = {"at": "@", "dot": ".", "dash": "-", "plus": "+"}
+_BRACKETED = r"[ ]*[\[({{<][ ]*(?:{0})[ ]*[\])}}>][ ]*"
+#: Signs inside numbers, in brackets or as words.
+_NUMBER_DOT = _BRACKETED.format(r"dot|\.") + r"|[ ]*dot(?![a-z])[ ]*"
+_NUMBER_DASH = _BRACKETED.format("dash|-") + r"|[ ]*dash(?![a-z])[ ]*"
+_PLUS = r"[\[({<][ ]*(?:plus|\+)[ ]*[\])}>][ ]*|(?<![a-z])plus[ -]+"
+_NUMBER = rf"(?:[0-9]++|(?:{_WORD})(?![a-z]))"
+#: Two or more numbers in a row, in digits or words, perhaps after a plus.
+_SPELLED = re.compile(rf"(?ai)(?:{_PLUS}|(?<![a-z0-9])(?=[0-9zotfsen])){_NUMBER}"
+                      rf"(?:(?:{_NUMBER_DOT}|{_NUMBER_DASH}|[ ().,-]*+){_NUMBER})++")
+#: Spelled digits that follow each other are one number.
+_SPELLED_PART = re.compile(rf"(?ai)(?P<dot>{_NUMBER_DOT})|(?P<dash>{_NUMBER_DASH})|(?P<plus>{_PLUS})"
+                           rf"|(?P<digit>{_WORD})(?:[ ,-]+(?=(?:{_WORD})(?![a-z])))?")
+_SPELLED_HINT = re.compile(r"[\[({<][ ]*[.+-][ ]*[\])}>]")
+_DOT = _BRACKETED.format(r"dot|\.") + r"|[ ]+dot[ ]+"
 #: A bare "at" counts only before a host that spells out a dot, since it is a common word.
-_AT = _BRACKETED.format("at") + rf"|[ ]+at[ ]+(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*(?:{_DOT})[a-z0-9])"
-#: name at host dot top, with one or both signs written as words.
-_WORDED = re.compile(rf"(?i)[a-z0-9_%+-](?:@|{_AT})[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)+")
-_WORDED_PART = re.compile(rf"(?i)(?P<at>{_AT})|(?P<dot>{_DOT})")
+_AT = _BRACKETED.format("at|@") + rf"|[ ]+at[ ]+(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*(?:{_DOT})[a-z0-9])"
+#: name at host dot top, with any of the signs written as words or in brackets.
+_WORDED = re.compile(rf"(?ai)(?<![a-z0-9._%+-])(?:[a-z0-9._%+-]++(?:{_DOT}))*[a-z0-9._%+-]++(?:@|{_AT})"
+                     rf"[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)+")
+_WORDED_PART = re.compile(rf"(?ai)(?P<at>{_AT})|(?P<dot>{_DOT})")
 
 #: Cyrillic and Greek letters that look like Latin ones.
 _LOOK_ALIKE = dict(zip("аеорсухіјѕԁһӏАВЕКМНОРСТХІЈЅαοριυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
@@ -126,10 +137,10 @@ def _undisguise(text: str) -> _Rewritten | None:
         text = rewritten.text
     lower = text.lower()
     steps = []
-    if any(word in lower for word in ("zero", "one", "two", "five", "eight")):
-        steps.append((_SPELLED, _SPELLED_PART, lambda m: _DIGITS[m[1].lower()] if m[1] else "+"))
-    if "dot" in lower or "at" in lower and ("@" in text or "." in text):
-        steps.append((_WORDED, _WORDED_PART, lambda m: "@" if m["at"] else "."))
+    if any(word in lower for word in (*_DIGITS, "dot", "dash", "plus")) or _SPELLED_HINT.search(text):
+        steps.append((_SPELLED, _SPELLED_PART, lambda m: _DIGITS[m["digit"].lower()] if m["digit"] else _SIGNS[m.lastgroup]))
+    if ("at" in lower or "@" in text) and ("dot" in lower or "." in text):
+        steps.append((_WORDED, _WORDED_PART, lambda m: _SIGNS[m.lastgroup]))
     for whole, part, sign in steps:
         changes = [(*m.span(), sign(m)) for w in whole.finditer(text) for m in part.finditer(text, *w.span())]
         if changes:

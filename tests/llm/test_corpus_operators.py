@@ -221,6 +221,24 @@ def test_personal_data_plain_and_disguised(spark):
     assert spans[None] == [] and tuple(spans["jo.doe [at] example [dot] com"][0]) == ("email", 0, 29, True)
 
 
+@pytest.mark.parametrize(("text", "masked"), [
+    # All identifiers are made up.
+    ("host 192 dot 168 dot 1 dot 1 is up", "host [IP] is up"),
+    ("host 192[.]168[.]1[.]1", "host [IP]"),
+    ("one nine two dot 168 (dot) one dot 1", "[IP]"),
+    ("call +49 151 two three four five six 78 now", "call [PHONE] now"),
+    ("call [+]49 151 2345 dash 678", "call [PHONE]"),
+    ("card 4111 1111 one one one one 1111", "card [CARD]"),
+    ("jo[@]example[.]com", "[EMAIL]"),
+    ("jo.doe@example[.]com", "[EMAIL]"),
+    ("jo dot doe at example dot com", "[EMAIL]"),
+    ("One. Two. Three. Four, and n\u0131ne", "One. Two. Three. Four, and n\u0131ne"),
+    ("one or two at noon. Then 3 dot 5", "one or two at noon. Then 3 dot 5"),
+])
+def test_disguises_are_undone_wherever_they_stand(text, masked):
+    assert personal_data.mask(text) == masked
+
+
 def test_leaks_are_found_in_any_order(spark):
     rng = np.random.default_rng(3)
     item = _words(rng, 40).split()
