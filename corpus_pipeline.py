@@ -17,26 +17,34 @@ from quartermart.llm import decontamination, language, packing, personal_data, s
 from quartermart.llm.membership import may_contain
 from quartermart.operators.components import materialise
 
-#: Share of a text that its main language must have.
-MAIN_LANGUAGE_SHARE = 0.5
+#: Python workers live through all stages, so packing must not fill their memory with words.
+REMEMBERED_WORDS = 150_000
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those of which no language makes up half."""
-    found = language.identify_languages(docs, language.learn_profiles(docs))
-    return found.filter((F.col("lang_pred") != language.UNDETERMINED)
-                        & (F.col("score") >= MAIN_LANGUAGE_SHARE)).select(*docs.columns)
+    """Drop documents without letters. Texts in several languages stay, and so does
+    everything when no document says its language, since nothing can be learned then."""
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs
+    found = language.identify_languages(docs, profiles)
+    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates.
 
-    Documents without an id are in no group and stay."""
-    groups = similar_documents.group_similar(docs)
-    dropped = materialise(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), "similar-documents")
-    may_go = F.coalesce(may_contain(dropped, "doc_id")(F.col("doc_id")), F.lit(False))
-    stay = docs.filter(~may_go)
-    return stay.unionByName(docs.filter(may_go).join(dropped, "doc_id", "left_anti").select(*docs.columns))
+    A document is its id and its text: different texts under one id are judged apart,
+    and of rows that repeat both one stays. Documents without an id come first."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = similar_documents.group_similar(docs.select(key.alias("_key"), "text"), id_column="_key")
+    seen = groups.groupBy("_key").agg(F.count(F.lit(1)).alias("rows"), F.first("component_id").alias("first"))
+    judged = materialise(seen.filter((F.col("rows") > 1) | (F.col("_key") != F.col("first"))), "similar-documents")
+    keyed = docs.withColumn("_key", key)
+    concerned = may_contain(judged, "_key")(F.col("_key"))
+    dropped = judged.filter(F.col("_key") != F.col("first")).select("_key")
+    left = keyed.filter(concerned).join(dropped, "_key", "left_anti").dropDuplicates(["_key"])
+    return keyed.filter(~concerned).select(*docs.columns).unionByName(left.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +65,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     token ids. The tokenizer is read from the folder named by the environment variable
     TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    return packing.pack(materialise(packing.tokenize(docs, tokenizer), "token-pieces"))
+    pieces = packing.tokenize(docs, tokenizer, remembered_words=REMEMBERED_WORDS)
+    return packing.pack(materialise(pieces, "token-pieces"))
 
 
 STAGES = [

@@ -28,13 +28,13 @@ EM_STEPS = 12
 UNDETERMINED = "und"
 
 _SPACE = 32
-_LETTER = np.array([chr(code).isalpha() for code in range(1 << 16)])
+_LETTER = np.array([chr(code).isalpha() for code in range(0x110000)])
 
 
 def trigrams(text: str | None) -> np.ndarray:
     """Bucket of the trigram around each letter; everything but letters counts as a space."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    letter = _LETTER[np.minimum(codes, _LETTER.size - 1)] | (codes >= _LETTER.size)
+    letter = _LETTER[codes]
     padded = np.full(codes.size + 2, _SPACE, np.uint32)
     padded[1:-1][letter] = codes[letter]
     mixed = (padded[:-2] * np.uint32(0x9E3779B1) + padded[1:-1]) * np.uint32(0x85EBCA6B) + padded[2:]

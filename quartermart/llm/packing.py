@@ -30,7 +30,7 @@ from quartermart.operators.components import materialise
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose token ids a Python worker remembers, in each of two generations.
+#: Words whose token ids a Python worker remembers, in each of two generations. A word takes about 250 bytes.
 REMEMBERED_WORDS = 1_000_000
 #: Pieces of one length that are numbered together in one task.
 PIECES_PER_GROUP = 50_000
@@ -45,15 +45,15 @@ class _WordTokenizer:
     the same ids wherever it stands, and frequent words are encoded only once.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
+        self._tokenizer, self._remembered = Tokenizer.from_str(definition), remembered
         self._ids: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         split = [(text or "").encode("utf-8", "replace").split() for text in texts]
-        if len(self._ids) > REMEMBERED_WORDS:  # words that are still in use move to the new generation
+        if len(self._ids) > self._remembered:  # words that are still in use move to the new generation
             self._ids, self._older = {}, self._ids
         ids, older = self._ids, self._older
         unseen = set().union(*split).difference(ids)
@@ -69,15 +69,15 @@ class _WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _worker_tokenizer(definition: str) -> _WordTokenizer:
+def _worker_tokenizer(definition: str, remembered: int) -> _WordTokenizer:
     """The tokenizer of a Python worker, which later tasks find with its words remembered."""
-    return _WordTokenizer(definition)
+    return _WordTokenizer(definition, remembered)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], definition, capacity: int, end: int,
-            with_ids: bool) -> Iterator[pa.RecordBatch]:
+            with_ids: bool, remembered: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = _worker_tokenizer(definition.value)
+    tokenizer = _worker_tokenizer(definition.value, remembered)
     closing = np.array([end], "<u4").tobytes()
     for batch in batches:
         for begin in range(0, batch.num_rows, 500):
@@ -105,20 +105,22 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition, capacity: int, end: i
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
-             capacity: int = CAPACITY, end: int = END_OF_DOCUMENT, with_ids: bool = True) -> DataFrame:
+             capacity: int = CAPACITY, end: int = END_OF_DOCUMENT, with_ids: bool = True,
+             remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Documents as pieces of at most `capacity` tokens.
 
     Every text is followed by the token `end`, so a NULL or empty one is a piece of
     one token; only texts that exceed the capacity are cut. Columns: the id, `piece`
     (from 0), `start`, `length`, `ids_crc32` (a checksum of the piece's token ids)
-    and, unless switched off, `token_ids`. Repeated rows and NULL ids are kept.
+    and, unless switched off, `token_ids`. Repeated rows and NULL ids are kept. Fewer
+    `remembered_words` save memory and cost time; the result is the same.
     """
     with open(tokenizer_file, encoding="utf-8") as source:
         definition = docs.sparkSession.sparkContext.broadcast(source.read())
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("text"))
     schema = (f"row_id {rows.schema['row_id'].dataType.simpleString()}, piece int, start long, length long, "
               "ids_crc32 long" + ", token_ids array<int>" * with_ids)
-    return rows.mapInArrow(lambda batches: _pieces(batches, definition, capacity, end, with_ids),
+    return rows.mapInArrow(lambda batches: _pieces(batches, definition, capacity, end, with_ids, remembered_words),
                            schema).withColumnRenamed("row_id", id_column)
 
 
