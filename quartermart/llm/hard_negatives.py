@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from quartermart.operators.components import materialise
+
 POSITIVES = 5
 NEGATIVES = 5
 #: Components become floor(SCALE * x).
@@ -175,8 +177,9 @@ def mine_hard_negatives(rows: DataFrame, anchors: DataFrame, id_column: str = "v
     vectors, asking = integer_vectors(rows, *columns), integer_vectors(anchors, *columns)
     near = _search_blocks(vectors, asking, _nearest_of_label, "anchor_id long, id long, score long")
     nearest = W.partitionBy("anchor_id").orderBy(F.desc("score"), "id")
-    positives = (near.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= POSITIVES)
-                 .groupBy("anchor_id").agg(F.collect_list(F.struct("id", "score")).alias("positives")))
+    positives = materialise(near.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= POSITIVES)
+                            .groupBy("anchor_id").agg(F.collect_list(F.struct("id", "score")).alias("positives")),
+                            "positives")
     found = _search_blocks(vectors, asking.join(positives, asking["id"] == positives["anchor_id"]).drop("anchor_id"),
                            _nearest_of_others, "anchor_id long, positive_id long, positive_score long, "
                            "negative_id long, negative_score long")
