@@ -21,6 +21,14 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()])], ["bits"])
 
 
+def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for batch in batches:
+        for part in batch.column("bits"):
+            bits |= np.frombuffer(part.as_buffer(), np.uint8)
+    yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()])], ["bits"])
+
+
 def may_contain(keys: DataFrame, column: str):
     """A test for columns: false only for values that are surely not among `keys`.
 
@@ -30,11 +38,9 @@ def may_contain(keys: DataFrame, column: str):
     def slot(value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
 
-    marked = keys.select(slot(F.col(column)).alias("slot")).repartition(PARTIAL_FILTERS).mapInArrow(_mark, "bits binary")
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in marked.toLocalIterator():
-        bits |= np.frombuffer(row["bits"], np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bits)
+    marked = (keys.select(slot(F.col(column)).alias("slot")).repartition(PARTIAL_FILTERS).mapInArrow(_mark, "bits binary")
+              .repartition(1).mapInArrow(_unite, "bits binary"))
+    shared = keys.sparkSession.sparkContext.broadcast(np.frombuffer(marked.first()["bits"], np.uint8))
 
     @F.arrow_udf("boolean")
     def is_marked(slots: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Partial sums that reach the driver per name, whatever the number of tasks.
+#: Partial sums that are built in parallel, whatever the number of tasks.
 PARTIAL_SUMS = 8
 
 
@@ -33,11 +33,10 @@ def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def sum_tallies(tallies: DataFrame) -> dict[str, np.ndarray]:
-    """Sum the rows (name, counts) of all tasks: first in parallel, then the few
-    partial sums on the driver. Their size depends on the tables, not on the corpus."""
-    partial = tallies.select("name", "counts").repartition(PARTIAL_SUMS).mapInArrow(
-        _partial_sums, "name string, counts binary")
-    total: dict[str, np.ndarray] = {}
-    for row in partial.toLocalIterator():
-        _add(total, row["name"], bytes(row["counts"]))
-    return total
+    """Sum the rows (name, counts) of all tasks: first in parallel, then the few partial
+    sums in one task, so that the driver receives each table once. Their size depends on
+    the tables, not on the corpus."""
+    rows = tallies.select("name", "counts")
+    for tasks in (PARTIAL_SUMS, 1):
+        rows = rows.repartition(tasks).mapInArrow(_partial_sums, "name string, counts binary")
+    return {row["name"]: np.frombuffer(row["counts"], np.uint64) for row in rows.toLocalIterator()}
