@@ -177,6 +177,19 @@ class ClosedWindow:
         return day_range(ts, self.start, self.end_exclusive)
 
 
+@dataclass(frozen=True)
+class WholeQuarters:
+    """All days of some fiscal quarters."""
+
+    quarters: tuple[FiscalQuarter, ...]
+
+    def contains_ts(self, ts: Column) -> Column:
+        inside = F.lit(False)
+        for quarter in self.quarters:
+            inside = inside | quarter_contains_ts(quarter, ts)
+        return inside
+
+
 @dataclass(frozen=True)
 class AllDays:
     """Every day of the history, for jobs that look beyond one closed window."""

@@ -129,6 +129,19 @@ def _probe(name: str, normalize: bool) -> str:
     return f"_n_{name}" if normalize else name
 
 
+#: Names that lead to a partner, per side of a booking: its own, the opportunity's and its parent's.
+DISTRIBUTOR_NAMES = ["distributor_name", "opp_distributor_name", "distributor_parent_name"]
+SOLD_TO_NAMES = ["sold_to_name", "opp_reseller_name", "sold_to_parent_name"]
+
+
+def party_rules(keys: dict[str, DataFrame], side: str, normalize: bool = False) -> list[tuple[str, DataFrame]]:
+    """The lookups that find the partner of a side (``distributor`` or ``sold_to``), in order."""
+    own, opportunity, parent = (_probe(n, normalize) for n in
+                                (DISTRIBUTOR_NAMES if side == "distributor" else SOLD_TO_NAMES))
+    return [(own, keys["name"]), (f"{side}_company_id", keys["company"]), (own, keys["alternate"]),
+            (opportunity, keys["alternate"]), (parent, keys["alternate"])]
+
+
 def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: DataFrame | None = None,
                       normalize_probes: bool = False) -> DataFrame:
     """Distributor partner by the first matching rule: distributor name = master
@@ -136,15 +149,9 @@ def distributor_match(extracted: DataFrame, master: DataFrame, probe_source: Dat
     distributor = alternate name; distributor parent = alternate name. Probes are
     compared as stored, so mixed-case or padded names miss; ``normalize_probes``
     trims and upper-cases the name probes first."""
-    keys = partner_keys(master)
-    names = ["distributor_name", "opp_distributor_name", "distributor_parent_name"]
-    matched = waterfall_lookup(_probe_view(extracted, names, normalize_probes), [
-        (_probe("distributor_name", normalize_probes), keys["name"]),
-        ("distributor_company_id", keys["company"]),
-        (_probe("distributor_name", normalize_probes), keys["alternate"]),
-        (_probe("opp_distributor_name", normalize_probes), keys["alternate"]),
-        (_probe("distributor_parent_name", normalize_probes), keys["alternate"]),
-    ], "partner_id", _probe_view(probe_source, names, normalize_probes))
+    matched = waterfall_lookup(_probe_view(extracted, DISTRIBUTOR_NAMES, normalize_probes),
+                               party_rules(partner_keys(master), "distributor", normalize_probes), "partner_id",
+                               _probe_view(probe_source, DISTRIBUTOR_NAMES, normalize_probes))
     return matched.withColumn("distributor_partner_id", F.col("partner_id")).select(*MATCH_COLUMNS)
 
 
@@ -152,15 +159,9 @@ def reseller_match(matched: DataFrame, master: DataFrame, probe_source: DataFram
                    normalize_probes: bool = False) -> DataFrame:
     """Sold-to partner by the same waterfall over the sold-to probes, normalised
     party names, and the fiscal quarter and week of the transaction date."""
-    keys = partner_keys(master)
-    names = ["sold_to_name", "opp_reseller_name", "sold_to_parent_name"]
-    resolved = waterfall_lookup(_probe_view(matched, names, normalize_probes), [
-        (_probe("sold_to_name", normalize_probes), keys["name"]),
-        ("sold_to_company_id", keys["company"]),
-        (_probe("sold_to_name", normalize_probes), keys["alternate"]),
-        (_probe("opp_reseller_name", normalize_probes), keys["alternate"]),
-        (_probe("sold_to_parent_name", normalize_probes), keys["alternate"]),
-    ], "sold_to_partner_id", _probe_view(probe_source, names, normalize_probes))
+    resolved = waterfall_lookup(_probe_view(matched, SOLD_TO_NAMES, normalize_probes),
+                                party_rules(partner_keys(master), "sold_to", normalize_probes), "sold_to_partner_id",
+                                _probe_view(probe_source, SOLD_TO_NAMES, normalize_probes))
     day = F.col("transaction_date")
     return resolved.select(
         *MATCH_COLUMNS, "sold_to_partner_id",
@@ -533,3 +534,7 @@ SELECT fiscal_quarter, partner_geo, partner_country, partner_name, product_famil
   CASE WHEN discount_percent >= 70 AND discount_percent < 80 THEN 1 ELSE 0 END AS band_70_79,
   CASE WHEN discount_percent >= 80 THEN 1 ELSE 0 END AS band_80_plus
 FROM bands"""
+#: The bands for as-of 2018-12-14, whose closed window is November 2018.
+NOVEMBER_DISCOUNT_BANDS_SQL = PARTNER_DISCOUNT_BANDS_SQL.replace(
+    "transaction_ts >= TIMESTAMP '2018-08-01' AND transaction_ts < TIMESTAMP '2018-11-01'",
+    "transaction_ts >= TIMESTAMP '2018-11-01' AND transaction_ts < TIMESTAMP '2018-12-01'")

@@ -16,14 +16,6 @@ REQUEST_DATES = ["submitted_date", "approved_date", "activity_start_date", "acti
 REQUEST_AMOUNTS = ["requested_amount", "approved_amount", "paid_amount"]
 
 
-def union_feeds(*feeds: DataFrame) -> DataFrame:
-    """Regional feeds stacked by column name; duplicates are removed by the loads."""
-    first, *rest = feeds
-    for feed in rest:
-        first = first.unionByName(feed)
-    return first
-
-
 def ranked_partner_ids(master: DataFrame) -> DataFrame:
     """(normalised name, partner id) of every master row ranked first within its
     exact partner name by status ascending with NULLs last; ties all stay.

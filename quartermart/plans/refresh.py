@@ -26,6 +26,8 @@ from quartermart.plans.sql_text import fq
 from quartermart.sources.warehouse import Warehouse
 
 QUARTER = "fiscal_quarter"
+#: Column of the bookings marts: how many months of the quarter its last load covered.
+LOADED_MONTHS = "loaded_months"
 
 
 def reload_table(w: Warehouse, job: str, table: str, df: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def reload_table(w: Warehouse, job: str, table: str, df: DataFrame) -> DataFrame
     return w.read(table, df.schema)
 
 
-def _stage_quarters(w: Warehouse, job: str, table: str, df: DataFrame, quarters, column: str = QUARTER) -> DataFrame:
+def stage_quarters(w: Warehouse, job: str, table: str, df: DataFrame, quarters, column: str = QUARTER) -> DataFrame:
     """Replace the given quarters (and any present) of ``table`` with ``df`` (audited)."""
     w.load(job, table, lambda: w.replace_partitions(table, df, column, quarters))
     return w.read(table, df.schema)
@@ -69,12 +71,13 @@ def booking_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_o
     yield "compliance", compliant
     published = bookings.enrich_published(compliant, deal_desk)
     yield "rejected", reload_table(w, job, "bookings_rej", published.filter(bookings.rejected_condition()))
+    months = F.lit(len(window.months)).alias(LOADED_MONTHS)
     # The reversal run fills the reversal quarter later.
-    accepted = _stage_quarters(w, job, "bookings", published.filter(bookings.accepted_condition())
-                               .withColumn("debooked_quarter", F.lit(None).cast("string")), [quarter])
+    accepted = stage_quarters(w, job, "bookings", published.filter(bookings.accepted_condition())
+                              .select("*", F.lit(None).cast("string").alias("debooked_quarter"), months), [quarter])
     accepted = accepted.filter(F.col(QUARTER) == quarter).select(*bookings.PUBLISHED_COLUMNS)
     yield "accepted", accepted
-    tiers = _stage_quarters(w, job, "bookings_tier", bookings.tiers(accepted), [quarter])
+    tiers = stage_quarters(w, job, "bookings_tier", bookings.tiers(accepted).select("*", months), [quarter])
     yield "tiers", tiers.filter(F.col(QUARTER) == quarter).select(*bookings.TIER_COLUMNS)
 
 
@@ -109,9 +112,9 @@ def invoice_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_o
     yield "reseller_match", work
     work = reload_table(w, job, "work_invoice", invoices.partner_fallback(work))
     yield "partner_fallback", work
-    published = _stage_quarters(w, job, "invoice", invoices.publish(work), [quarter]).filter(F.col(QUARTER) == quarter)
+    published = stage_quarters(w, job, "invoice", invoices.publish(work), [quarter]).filter(F.col(QUARTER) == quarter)
     yield "published", published
-    tiers = _stage_quarters(w, job, "invoice_tier", invoices.tiers(published), [quarter])
+    tiers = stage_quarters(w, job, "invoice_tier", invoices.tiers(published), [quarter])
     yield "tiers", tiers.filter(F.col(QUARTER) == quarter).select(*invoices.TIER_COLUMNS)
 
 
@@ -139,7 +142,7 @@ def installed_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     yield "extract", extracted
     # Every install quarter present in the new rows is replaced, so reruns never
     # duplicate rows of other quarters.
-    scored = _stage_quarters(w, job, "installedbase", installed.add_scores(extracted), [], column="install_quarter")
+    scored = stage_quarters(w, job, "installedbase", installed.add_scores(extracted), [], column="install_quarter")
     current = scored.filter(F.col("install_date") >= F.lit(q.start))
     yield "scores", current
     lookup = reload_table(w, job, "install_booking_lkup", installed.order_accounts(inputs.booking_lines))
@@ -166,14 +169,21 @@ def installed_base_run(spark: SparkSession, data_dir: str, quarter: str = instal
 REVERSAL_AS_OF = dt.date(2018, 12, 14)
 
 
-def _holds_quarter(warehouse: Warehouse, mart: str, quarter: str) -> bool:
-    return warehouse.exists(mart) and not warehouse.read(mart).filter(F.col(QUARTER) == quarter).isEmpty()
+def loaded_months(warehouse: Warehouse, quarter: str) -> int:
+    """Months of a quarter that both bookings marts hold; 0 where one has no row of it."""
+    months = []
+    for mart in ("bookings", "bookings_tier"):
+        rows = warehouse.read(mart) if warehouse.exists(mart) else None
+        if rows is None or LOADED_MONTHS not in rows.columns:
+            return 0
+        months.append(rows.filter(F.col(QUARTER) == quarter).agg(F.min(LOADED_MONTHS)).first()[0] or 0)
+    return min(months)
 
 
 def reversal_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
                    quarter: str = reversals.DEFAULT_QUARTER) -> Iterator[tuple[str, DataFrame]]:
     """Orders reversed in month 1 of ``quarter``, flagged on the previous quarter of the
-    bookings mart, which is built first where it is missing; step by step."""
+    bookings mart, which is loaded first unless the mart holds all of it; step by step."""
     q = fiscal.FiscalQuarter.parse(quarter)
     previous = q.previous.label
     job = "reversal_and_discount_run"
@@ -182,17 +192,17 @@ def reversal_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     yield "positions", positions
     found = reload_table(w, job, "work_debooking", reversals.matches(positions, q))
     yield "matches", found
-    if not all(_holds_quarter(w, mart, previous) for mart in ("bookings", "bookings_tier")):
+    if loaded_months(w, previous) < 3:
         run_bookings(spark, data_dir, w, reversals.month_one_as_of(q))
     # Flags start afresh, so a line whose match has gone is no longer debooked.
     accepted = (w.read("bookings").filter(F.col(QUARTER) == previous).select(*bookings.PUBLISHED_COLUMNS)
-                .withColumn("debooked_flag", F.lit("N")))
+                .select("*", F.lit(3).alias(LOADED_MONTHS)).withColumn("debooked_flag", F.lit("N")))
     flagged = reversals.apply_matches(accepted, found)
     # The quarter's new rows come from the same mart, so they are staged before
     # the quarter is swapped.
     debooked = reload_table(w, job, "bookings_debooked",
-                            flagged.select(*bookings.PUBLISHED_COLUMNS, "debooked_quarter"))
-    mart = _stage_quarters(w, job, "bookings", debooked, [previous])
+                            flagged.select(*bookings.PUBLISHED_COLUMNS, "debooked_quarter", LOADED_MONTHS))
+    mart = stage_quarters(w, job, "bookings", debooked, [previous])
     yield "debooked", mart.filter(F.col(QUARTER) == previous)
 
 
@@ -206,18 +216,25 @@ def discount_steps(warehouse: Warehouse, tier_rows: DataFrame, master: DataFrame
 
 def run_reversals_and_discounts(spark: SparkSession, data_dir: str, warehouse: Warehouse,
                                 as_of=REVERSAL_AS_OF, quarter: str | None = None) -> DataFrame:
-    """Behind the month-two gate: reversal positions and matches, debooked flags on
-    the previous quarter of the bookings mart, then the discount bands. A closed
-    gate writes nothing and returns no rows."""
+    """Behind the month-two gate: reversal positions and matches, debooked flags on the
+    quarter before ``quarter`` of the bookings mart, then the discount bands of the
+    as-of date's closed window. A closed gate writes nothing and returns no rows."""
     as_of = fiscal.as_date(as_of)
     gate = month_gate(spark.range(1).select(F.lit(as_of).alias("as_of")))
-    q = fiscal.FiscalQuarter.parse(quarter) if quarter else fiscal.FiscalQuarter.of_day(as_of)
     if not gate.select("gate_open").first()[0]:
         return discounts.partner_discount_bands_job(spark, data_dir).limit(0)
-    for _ in reversal_steps(spark, data_dir, warehouse, q.label):
+    for _ in reversal_steps(spark, data_dir, warehouse, quarter or fiscal.FiscalQuarter.of_day(as_of).label):
         pass
-    tier_rows = warehouse.read("bookings_tier").filter(F.col(QUARTER) == q.previous.label)
-    return dict(discount_steps(warehouse, tier_rows, Inputs(spark, data_dir).partner_master))["bands"]
+    window = fiscal.ClosedWindow.for_as_of(as_of)
+    held = loaded_months(warehouse, window.quarter.label)
+    inputs = Inputs(spark, data_dir)
+    if held > len(window.months):  # a later load has filled the quarter further; it stays as it is
+        tier_rows = bookings.BookingsChain(inputs, as_of).tiers
+    elif held == len(window.months):
+        tier_rows = warehouse.read("bookings_tier").filter(F.col(QUARTER) == window.quarter.label)
+    else:
+        tier_rows = run_bookings(spark, data_dir, warehouse, as_of)["tiers"]
+    return dict(discount_steps(warehouse, tier_rows, inputs.partner_master))["bands"]
 
 
 def reversal_and_discount_run(spark: SparkSession, data_dir: str, as_of=REVERSAL_AS_OF, quarter: str | None = None,
@@ -303,14 +320,14 @@ def report_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     inputs = Inputs(spark, data_dir)
     q = fiscal.FiscalQuarter.parse(quarter)
     w, job = warehouse, "quarterly_reports"
-    report = _stage_quarters(w, job, "product_booking_report",
+    report = stage_quarters(w, job, "product_booking_report",
                              reports.product_report(inputs.booking_lines, inputs.partner_master, q), [quarter])
     report = report.filter(F.col(QUARTER) == quarter)
     yield "report", report
     counts = reload_table(w, job, "full_discount_orders",
                     reports.full_discount_counts(inputs.booking_lines, inputs.partner_master, q))
     filled = reload_table(w, job, "product_report_filled", reports.report_with_counts(report, counts))
-    yield "report_with_counts", _stage_quarters(w, job, "product_booking_report", filled, [quarter]).filter(
+    yield "report_with_counts", stage_quarters(w, job, "product_booking_report", filled, [quarter]).filter(
         F.col(QUARTER) == quarter)
 
 
@@ -318,7 +335,7 @@ def replace_internal_orders(spark: SparkSession, data_dir: str, warehouse: Wareh
                             as_of=reports.DEFAULT_AS_OF) -> DataFrame:
     """The window quarter of the internal-order mart, replaced."""
     quarter = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of)).quarter.label
-    return _stage_quarters(warehouse, "quarterly_reports", "internal_orders",
+    return stage_quarters(warehouse, "quarterly_reports", "internal_orders",
                            reports.internal_orders(spark, data_dir, as_of), [quarter],
                            column="transaction_quarter").filter(F.col("transaction_quarter") == quarter)
 
@@ -327,7 +344,7 @@ def replace_price_approvals(spark: SparkSession, data_dir: str, warehouse: Wareh
                             as_of=reports.DEFAULT_AS_OF) -> DataFrame:
     """The window quarter of the price-approval mart, replaced."""
     quarter = fiscal.ClosedWindow.for_as_of(fiscal.as_date(as_of)).quarter.label
-    return _stage_quarters(warehouse, "quarterly_reports", "pvr_approval",
+    return stage_quarters(warehouse, "quarterly_reports", "pvr_approval",
                            reports.price_approvals(spark, data_dir, as_of), [quarter],
                            column="created_quarter").filter(F.col("created_quarter") == quarter)
 
@@ -345,7 +362,7 @@ def replace_rep_goals(spark: SparkSession, data_dir: str, warehouse: Warehouse)
     """Every quarter present in the reps' goals, replaced in the goal mart."""
     rows = hierarchy.sales_rep_goals(spark, data_dir)
     replaced = [r[0] for r in rows.select(QUARTER).distinct().collect()]
-    mart = _stage_quarters(warehouse, "sales_organisation", "sr_goal", rows, [])
+    mart = stage_quarters(warehouse, "sales_organisation", "sr_goal", rows, [])
     return mart.filter(F.col(QUARTER).isin(replaced))
 
 
@@ -361,11 +378,17 @@ def append_partners(spark: SparkSession, data_dir: str, warehouse: Warehouse, ru
     """Append the sheet's partners that the partner table does not hold yet, and return them."""
     w, job = warehouse, "partner_loads"
     existing = w.read("partner") if w.exists("partner") else None
+    sheet = Inputs(spark, data_dir).partner_master
     # The new rows are decided against the current table, so they are staged before
     # the append changes it.
     new_rows = reload_table(w, job, "partner_new_rows",
-                      partners.new_partners(Inputs(spark, data_dir).partner_master, existing, run_date))
-    w.load(job, "partner", lambda: w.append("partner", new_rows))
+                            partners.new_partners(sheet, existing, run_date))
+
+    def append() -> int:
+        w.append("partner", new_rows)
+        return sheet.count()  # the audit compares the rows supplied with those the table then holds
+
+    w.load(job, "partner", append)
     return new_rows
 
 

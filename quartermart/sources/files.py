@@ -18,16 +18,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a header line back with declared column types.
-    Quoted fields may hold line breaks, so each file is read by one task; empty
-    fields (NULL or empty text alike) read as NULL."""
-    return (spark.read.schema(schema).option("header", True).option("nullValue", "").option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet dataset, optionally partitioned."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    Quoted fields may hold line breaks, so each file is read by one task. An empty field
+    is NULL and a pair of quotes is empty text."""
+    # A character that no text holds keeps the reader from taking quoted empty text for NULL.
+    return (spark.read.schema(schema).option("header", True).option("nullValue", "\uffff").option("emptyValue", "")
+            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("enforceSchema", False).option("mode", "FAILFAST").csv(path))

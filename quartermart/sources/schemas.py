@@ -104,4 +104,10 @@ SCHEMAS: dict[str, T.StructType] = {
         " full_discount_reason:string, reason_text:string, rep_key:bigint, sale_amount:money,"
         " quantity:bigint, discount_percent:pct, used_flag:string, booked_flag:string, copied_flag:string,"
         " exception_flag:string"),
+    "partner_sheets": _schema(
+        "sheet_ts:ts, partner_id:bigint, partner_name:string, country:string, partner_level:string,"
+        " business_right_status:string, primary_cdm:string"),
+    "stored_bookings": _schema(
+        "booking_line_id:bigint, order_number:string, transaction_ts:ts, product_family:string, rep_key:bigint,"
+        " sale_amount_usd:money, quantity:bigint, batch_number:bigint"),
 }

@@ -83,3 +83,11 @@ class Inputs:
     @cached_property
     def quote_approvals(self) -> DataFrame:
         return self.table("quote_approvals")
+
+    @cached_property
+    def partner_sheets(self) -> DataFrame:
+        return self.table("partner_sheets")
+
+    @cached_property
+    def stored_bookings(self) -> DataFrame:
+        return self.table("stored_bookings")

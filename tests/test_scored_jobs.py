@@ -104,8 +104,7 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch_dir):
                                "id int, a string, b string")
     write_csv(df, f"{scratch_dir}/out", single_file=True)
     back = read_csv(spark, f"{scratch_dir}/out", df.schema)
-    # NULL is written as an empty field, so empty text reads back as NULL.
-    expected = [(1, 'a "quoted", name', " padded "), (2, None, None), (3, "line\nbreak", "x")]
+    expected = [(1, 'a "quoted", name', " padded "), (2, "", None), (3, "line\nbreak", "x")]
     assert sorted(tuple(r) for r in back.collect()) == expected
     assert len([p for p in os.listdir(f"{scratch_dir}/out") if p.endswith(".csv")]) == 1
     assert back.filter(F.col("b").isNull()).count() == 1
