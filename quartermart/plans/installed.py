@@ -27,6 +27,8 @@ EXTRACT_COLUMNS = ["object_key", "serial_number", "order_number", "install_date"
                    "account_name"]
 SCORE_COLUMNS = ["customer_parent_score", "owner_parent_score", "owner_name_score"]
 SCORED_COLUMNS = [*EXTRACT_COLUMNS, *SCORE_COLUMNS]
+#: Order of the review list.
+REVIEW_ORDER = ["order_number", "serial_number", "rep_number", "object_key", "account_name"]
 LOOKUP_COLUMNS = ["order_number", "account_name", "rep_key", "sold_to_name"]
 
 
@@ -103,6 +105,17 @@ def mismatches(scored: DataFrame, threshold: int = MISMATCH_THRESHOLD) -> DataFr
     return scored.filter(low & outside).select(*SCORED_COLUMNS)
 
 
+def review_rows(mismatched: DataFrame, lookup: DataFrame, reps: DataFrame) -> DataFrame:
+    """Each mismatched system with every rep who booked its order for the account, as
+    distinct rows in no order; a row without any rep keeps a NULL rep number."""
+    booked = (lookup.join(reps.select(F.col("rep_key").alias("_rep"), "rep_number"), F.col("rep_key") == F.col("_rep"))
+              .filter(F.col("rep_number").isNotNull())
+              .select(F.col("order_number").alias("_order"), F.col("account_name").alias("_account"), "rep_number").distinct())
+    joined = mismatched.join(booked, (F.col("order_number") == F.col("_order")) & (F.col("account_name") == F.col("_account")),
+                             "left")
+    return joined.groupBy(*REVIEW_ORDER).agg(F.min("site_name").alias("site_name"), F.min("owner_name").alias("owner_name"))
+
+
 def _chain(spark, data_dir, quarter):
     inputs = Inputs(spark, data_dir)
     q = fiscal.FiscalQuarter.parse(quarter)

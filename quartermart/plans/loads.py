@@ -206,6 +206,14 @@ def installed_booking_mismatches(spark: SparkSession, data_dir: str, quarter: st
     return _run_to("mismatches", refresh.installed_steps, spark, data_dir, warehouse_root, quarter)
 
 
+def installed_mismatch_review_list(spark: SparkSession, data_dir: str, quarter: str = installed.DEFAULT_QUARTER,
+                                   warehouse_root: str | None = None) -> DataFrame:
+    """Numbered work list of systems held by someone other than the buyer, with their reps."""
+    warehouse = _warehouse(spark, warehouse_root)
+    with warehouse.audit_batch():
+        return refresh.replace_review_list(spark, data_dir, warehouse, quarter)
+
+
 def order_account_lookup(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Accounts of each order."""
     return _reload(spark, warehouse_root, "installed_base_run", "install_booking_lkup",

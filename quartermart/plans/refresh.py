@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
@@ -36,6 +37,23 @@ def reload_table(w: Warehouse, job: str, table: str, df: DataFrame) -> DataFrame
     return w.read(table, df.schema)
 
 
+def number_rows(w: Warehouse, rows: DataFrame, order: list[str], column: str) -> DataFrame:
+    """Number all rows 1, 2, 3 and so on in ascending order, NULLs last, without bringing
+    them into one task: rows are dealt to tasks by range and sorted there, and each range
+    is numbered on from the rows of the ranges before it."""
+    keys = [F.col(c).asc_nulls_last() for c in order]
+    # The id holds the range in its upper bits and the row's place in the range below them.
+    dealt = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id())
+    w.full_refresh("rows_in_ranges", dealt)
+    stored = w.read("rows_in_ranges", dealt.schema)
+    row_range, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    # One row per task of the sort, so the window over them is small.
+    starts = (stored.groupBy(row_range.alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_start", F.sum("_rows").over(W.orderBy("_range")) - F.col("_rows")).select("_range", "_start"))
+    return (stored.join(F.broadcast(starts), row_range == F.col("_range"))
+            .select((F.col("_start") + place + 1).alias(column), *rows.columns))
+
+
 def stage_quarters(w: Warehouse, job: str, table: str, df: DataFrame, quarters, column: str = QUARTER) -> DataFrame:
     """Replace the given quarters (and any present) of ``table`` with ``df`` (audited)."""
     w.load(job, table, lambda: w.replace_partitions(table, df, column, quarters))
@@ -154,6 +172,15 @@ def installed_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     yield "quarter_orders", reload_table(w, job, "bookings_fiscal_qtr_so", orders)
 
 
+def replace_review_list(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+                        quarter: str = installed.DEFAULT_QUARTER) -> DataFrame:
+    """The mismatched systems with the reps who booked them, numbered and stored in order."""
+    steps = dict(installed_steps(spark, data_dir, warehouse, quarter))
+    rows = installed.review_rows(steps["mismatches"], steps["order_accounts"], Inputs(spark, data_dir).rep_history)
+    numbered = number_rows(warehouse, rows, installed.REVIEW_ORDER, "list_position")
+    return reload_table(warehouse, "installed_base_run", "installed_review_list", numbered.sort("list_position"))
+
+
 def run_installed_base(spark: SparkSession, data_dir: str, warehouse: Warehouse,
                        quarter: str = installed.DEFAULT_QUARTER) -> DataFrame:
     return dict(installed_steps(spark, data_dir, warehouse, quarter))["mismatches"]
