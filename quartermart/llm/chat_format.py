@@ -158,8 +158,3 @@ def summarise_formatted(conversations: DataFrame) -> DataFrame:
 
     return (conversations.withColumn("_read", read_back("formatted", "loss_spans"))
             .select("conv_id", "_read.*", F.length("formatted").cast("long").alias("formatted_chars")))
-
-
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation in `conversations` as a training text with its loss mask."""
-    return format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))

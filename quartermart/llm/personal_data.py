@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +31,12 @@ _DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five
            "eight": "8", "nine": "9"}
 _WORD = "|".join(_DIGITS)
 _SIGNS = {"at": "@", "dot": ".", "dash": "-", "plus": "+"}
-_BRACKETED = r"[ ]*[\[({{<][ ]*(?:{0})[ ]*[\])}}>][ ]*"
+#: Spaces before a sign, tried only from the first one, so that long runs are read once.
+_LEAD = r"(?:(?<![ ])[ ]++)"
+_BRACKETED = _LEAD + r"?[\[({{<][ ]*+(?:{0})[ ]*+[\])}}>][ ]*+"
 #: Signs inside numbers, in brackets or as words.
-_NUMBER_DOT = _BRACKETED.format(r"dot|\.") + r"|[ ]*dot(?![a-z])[ ]*"
-_NUMBER_DASH = _BRACKETED.format("dash|-") + r"|[ ]*dash(?![a-z])[ ]*"
+_NUMBER_DOT = _BRACKETED.format(r"dot|\.") + rf"|{_LEAD}?dot(?![a-z])[ ]*+"
+_NUMBER_DASH = _BRACKETED.format("dash|-") + rf"|{_LEAD}?dash(?![a-z])[ ]*+"
 _PLUS = r"[\[({<][ ]*(?:plus|\+)[ ]*[\])}>][ ]*|(?<![a-z])plus[ -]+"
 _NUMBER = rf"(?:[0-9]++|(?:{_WORD})(?![a-z]))"
 #: Two or more numbers in a row, in digits or words, perhaps after a plus.
@@ -42,12 +46,12 @@ _SPELLED = re.compile(rf"(?ai)(?:{_PLUS}|(?<![a-z0-9])(?=[0-9zotfsen])){_NUMBER}
 _SPELLED_PART = re.compile(rf"(?ai)(?P<dot>{_NUMBER_DOT})|(?P<dash>{_NUMBER_DASH})|(?P<plus>{_PLUS})"
                            rf"|(?P<digit>{_WORD})(?:[ ,-]+(?=(?:{_WORD})(?![a-z])))?")
 _SPELLED_HINT = re.compile(r"[\[({<][ ]*[.+-][ ]*[\])}>]")
-_DOT = _BRACKETED.format(r"dot|\.") + r"|[ ]+dot[ ]+"
+_DOT = _BRACKETED.format(r"dot|\.") + rf"|{_LEAD}dot[ ]++"
 #: A bare "at" counts only before a host that spells out a dot, since it is a common word.
-_AT = _BRACKETED.format("at|@") + rf"|[ ]+at[ ]+(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*(?:{_DOT})[a-z0-9])"
-#: name at host dot top, with any of the signs written as words or in brackets.
-_WORDED = re.compile(rf"(?ai)(?<![a-z0-9._%+-])(?:[a-z0-9._%+-]++(?:{_DOT}))*[a-z0-9._%+-]++(?:@|{_AT})"
-                     rf"[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)+")
+_AT = _BRACKETED.format("at|@") + rf"|{_LEAD}at[ ]++(?=[a-z0-9-]++(?:\.[a-z0-9-]++)*+(?:{_DOT})[a-z0-9])"
+#: At host dot top, with any of the signs written as words or in brackets.
+_WORDED_HOST = re.compile(rf"(?ai)(?:@|{_AT})[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)+")
+_WORDED_DOT = re.compile(rf"(?ai){_DOT}")
 _WORDED_PART = re.compile(rf"(?ai)(?P<at>{_AT})|(?P<dot>{_DOT})")
 
 #: Cyrillic and Greek letters that look like Latin ones.
@@ -122,6 +126,29 @@ class _Rewritten:
         self.text, self.begin, self.end = "".join(text), begin, end
 
 
+def _worded_addresses(text: str) -> list[tuple[int, int]]:
+    """Spans of addresses with disguised signs. Their names are read backwards from the
+    host, a part and a dot at a time, so that no chain of words is read twice."""
+    hosts = [match.span() for match in _WORDED_HOST.finditer(text)]
+    if not hosts:
+        return []
+    dots = {match.end(): match.start() for match in _WORDED_DOT.finditer(text)}
+    found, free = [], 0
+    for at, end in hosts:
+        start, part = at, at
+        while part > free:
+            begin = part
+            while begin > free and text[begin - 1] in _LOCAL:
+                begin -= 1
+            if begin == part:
+                break
+            start, part = begin, dots.get(begin, 0)
+        if start < at:
+            found.append((start, end))
+            free = end
+    return found
+
+
 def _usual(character: str) -> str:
     if character in _INVISIBLE:
         return ""
@@ -138,11 +165,11 @@ def _undisguise(text: str) -> _Rewritten | None:
     lower = text.lower()
     steps = []
     if any(word in lower for word in (*_DIGITS, "dot", "dash", "plus")) or _SPELLED_HINT.search(text):
-        steps.append((_SPELLED, _SPELLED_PART, lambda m: _DIGITS[m["digit"].lower()] if m["digit"] else _SIGNS[m.lastgroup]))
+        steps.append((lambda t: (m.span() for m in _SPELLED.finditer(t)), _SPELLED_PART, lambda m: _DIGITS[m["digit"].lower()] if m["digit"] else _SIGNS[m.lastgroup]))
     if ("at" in lower or "@" in text) and ("dot" in lower or "." in text):
-        steps.append((_WORDED, _WORDED_PART, lambda m: _SIGNS[m.lastgroup]))
+        steps.append((_worded_addresses, _WORDED_PART, lambda m: _SIGNS[m.lastgroup]))
     for whole, part, sign in steps:
-        changes = [(*m.span(), sign(m)) for w in whole.finditer(text) for m in part.finditer(text, *w.span())]
+        changes = [(*m.span(), sign(m)) for span in whole(text) for m in part.finditer(text, *span)]
         if changes:
             rewritten = rewritten or _Rewritten(text)
             rewritten.replace(changes)
@@ -157,9 +184,11 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     found = [(*span, False) for span in plain]
     rewritten = _undisguise(text) if text else None
     if rewritten:
+        starts, ends = [start for _, start, _ in plain], list(accumulate((end for *_, end in plain), max))
         for kind, start, end in plain_spans(rewritten.text):
             start, end = rewritten.begin[start], rewritten.end[end - 1]
-            if all(end <= a or start >= b for _, a, b in plain):
+            before = bisect_left(starts, end)
+            if not before or ends[before - 1] <= start:
                 found.append((kind, start, end, True))
     return sorted(found, key=_order)
 
