@@ -241,14 +241,18 @@ def discount_steps(warehouse: Warehouse, tier_rows: DataFrame, master: DataFrame
     yield "bands", reload_table(warehouse, job, "partner_product", discounts.partner_discount_bands(summary))
 
 
+def gate_is_open(spark: SparkSession, as_of: dt.date) -> bool:
+    """Whether the reversal and discount loads may run on a day."""
+    return month_gate(spark.range(1).select(F.lit(as_of).alias("as_of"))).select("gate_open").first()[0]
+
+
 def run_reversals_and_discounts(spark: SparkSession, data_dir: str, warehouse: Warehouse,
                                 as_of=REVERSAL_AS_OF, quarter: str | None = None) -> DataFrame:
     """Behind the month-two gate: reversal positions and matches, debooked flags on the
     quarter before ``quarter`` of the bookings mart, then the discount bands of the
     as-of date's closed window. A closed gate writes nothing and returns no rows."""
     as_of = fiscal.as_date(as_of)
-    gate = month_gate(spark.range(1).select(F.lit(as_of).alias("as_of")))
-    if not gate.select("gate_open").first()[0]:
+    if not gate_is_open(spark, as_of):
         return discounts.partner_discount_bands_job(spark, data_dir).limit(0)
     for _ in reversal_steps(spark, data_dir, warehouse, quarter or fiscal.FiscalQuarter.of_day(as_of).label):
         pass
@@ -271,6 +275,43 @@ def reversal_and_discount_run(spark: SparkSession, data_dir: str, as_of=REVERSAL
         return run_reversals_and_discounts(spark, data_dir, w, as_of, quarter)
 
 
+MART_TOTALS = "mart string, fiscal_quarter string, row_count long, amount decimal(28,2)"
+
+
+def run_month_end(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_of=REVERSAL_AS_OF) -> DataFrame:
+    """Every load of a month end in the order of their inputs, and what each mart then
+    holds: rows and their amount (NULL for systems, which have none).
+
+    A load that fails stops the run, so none starts on missing inputs. Each load replaces
+    its own tables or quarters, so the run can be started again after a stop at any point.
+    """
+    as_of, w = fiscal.as_date(as_of), warehouse
+    quarter = fiscal.ClosedWindow.for_as_of(as_of).quarter
+    steps = dict(booking_steps(spark, data_dir, w, as_of))
+    billed = dict(invoice_steps(spark, data_dir, w, as_of))
+    held = [("bookings", quarter, steps["accepted"], "sale_amount_usd"), ("bookings_tier", quarter, steps["tiers"], "sale_amount_usd"),
+            ("invoice", quarter, billed["published"], "billed_amount_usd"), ("invoice_tier", quarter, billed["tiers"], "billed_amount_usd"),
+            ("installed_mismatches", quarter, run_installed_base(spark, data_dir, w, quarter.label), None)]
+    bands = run_reversals_and_discounts(spark, data_dir, w, as_of)
+    if gate_is_open(spark, as_of):
+        flagged = w.read("bookings").filter((F.col(QUARTER) == quarter.previous.label) & (F.col("debooked_flag") == "Y"))
+        held += [("discount_bands", quarter, bands, "sale_amount"), ("debooked", quarter.previous, flagged, "sale_amount_usd")]
+    totals = spark.createDataFrame([], MART_TOTALS)
+    for mart, of_quarter, rows, amount in held:
+        total = F.coalesce(F.sum(amount), F.lit(0)) if amount else F.lit(None)
+        totals = totals.unionByName(rows.agg(F.count(F.lit(1)).alias("row_count"), total.cast("decimal(28,2)").alias("amount"))
+                                    .select(F.lit(mart).alias("mart"), F.lit(of_quarter.label).alias(QUARTER), "row_count", "amount"))
+    return reload_table(w, "monthly_close_run", "month_end_totals", totals)
+
+
+def monthly_close_run(spark: SparkSession, data_dir: str, as_of=REVERSAL_AS_OF,
+                      warehouse_root: str | None = None) -> DataFrame:
+    """The whole month-end load of an as-of date, reported mart by mart."""
+    w = Warehouse(spark, warehouse_root or new_run_dir(spark, "warehouse"))
+    with w.audit_batch():
+        return run_month_end(spark, data_dir, w, as_of)
+
+
 def quarter_partition_replace(spark: SparkSession, data_dir: str, quarter: str = "2019Q2",
                               warehouse_root: str | None = None) -> DataFrame:
     """A mart of (line, quarter, amount) partitioned by quarter, with one quarter

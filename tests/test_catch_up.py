@@ -7,7 +7,7 @@ import os
 from helpers import assert_same, duck, rows_of
 
 from quartermart.functions import fiscal
-from quartermart.plans import bookings, catch_up, discounts, loads, refresh, reversals
+from quartermart.plans import bookings, catch_up, discounts, installed, invoices, loads, refresh, reversals
 from quartermart.sources.tables import Inputs
 from quartermart.sources.warehouse import Warehouse
 
@@ -61,3 +61,27 @@ def test_discount_bands_do_not_depend_on_earlier_loads(spark, tiny_dir, scratch_
     held = rows_of(w.read("bookings").filter("fiscal_quarter = '2019Q3'"))
     assert rows_of(refresh.run_reversals_and_discounts(spark, tiny_dir, w)) == expected
     assert rows_of(w.read("bookings").filter("fiscal_quarter = '2019Q3'")) == held
+
+
+def test_month_end_reports_what_every_mart_holds(spark, tiny_dir, scratch_dir):
+    as_of = refresh.REVERSAL_AS_OF
+    found = {r.mart: (r.fiscal_quarter, r.row_count, r.amount)
+             for r in refresh.monthly_close_run(spark, tiny_dir, warehouse_root=scratch_dir).collect()}
+    plans = {"bookings": (bookings.bookings_accepted(spark, tiny_dir, as_of), "sale_amount_usd"),
+             "bookings_tier": (bookings.bookings_tier(spark, tiny_dir, as_of), "sale_amount_usd"),
+             "invoice": (invoices.invoice_publish(spark, tiny_dir, as_of), "billed_amount_usd"),
+             "invoice_tier": (invoices.invoice_tier(spark, tiny_dir, as_of), "billed_amount_usd"),
+             "discount_bands": (discounts.partner_discount_bands_job(spark, tiny_dir, as_of), "sale_amount")}
+    for mart, (rows, amount) in plans.items():
+        assert found[mart] == ("2019Q3", rows.count(), rows.agg({amount: "sum"}).first()[0] or 0)
+    flagged = loads.apply_debookings(spark, tiny_dir).filter("debooked_flag = 'Y'").count()
+    assert found["debooked"][:2] == ("2019Q2", flagged)
+    assert found["installed_mismatches"] == (
+        "2019Q3", installed.installed_booking_mismatches(spark, tiny_dir, "2019Q3").count(), None)
+    audit = Warehouse(spark, scratch_dir).audit()
+    assert audit.filter("status <> 'Success'").isEmpty()
+
+    again = refresh.monthly_close_run(spark, tiny_dir, warehouse_root=scratch_dir).collect()
+    assert {r.mart: (r.fiscal_quarter, r.row_count, r.amount) for r in again} == found
+    closed = refresh.monthly_close_run(spark, tiny_dir, "2018-11-15", warehouse_root=scratch_dir).collect()
+    assert {r.mart for r in closed} == set(found) - {"discount_bands", "debooked"}
