@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import sys
 from bisect import bisect_left
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -106,11 +107,37 @@ def _score_udf(left: pd.Series, right: pd.Series) -> pd.Series:
 _score_udf_cache: dict[tuple[str, str], int] = {}
 
 
-def name_score(left: Column, right: Column) -> Column:
-    """Similarity score of two text columns; NULL or empty on either side gives 0
-    without entering Python."""
+def _needs_no_score(left: Column, right: Column) -> Column:
+    return left.isNull() | right.isNull() | (F.length(left) == 0) | (F.length(right) == 0) | (left == right)
+
+
+def name_score(left: Column, right: Column, scored: Column | None = None) -> Column:
+    """Similarity score of two text columns; NULL or empty text on either side gives 0.
+
+    Every row is handed to Python, unless ``scored`` already holds the score of unequal names."""
     empty = left.isNull() | right.isNull() | (F.length(left) == 0) | (F.length(right) == 0)
-    return F.when(empty, F.lit(0)).when(left == right, F.lit(100)).otherwise(_score_udf(left, right))
+    return F.when(empty, F.lit(0)).when(left == right, F.lit(100)).otherwise(
+        _score_udf(left, right) if scored is None else scored)
+
+
+def distinct_pair_scores(df: DataFrame, pairs: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """(left_name, right_name, score): each distinct pair of unequal names, scored once."""
+    names = F.array(*[F.struct(left.alias("left_name"), right.alias("right_name")) for left, right in pairs])
+    distinct = (df.select(F.explode(names).alias("_pair")).select("_pair.*")
+                .filter(~_needs_no_score(F.col("left_name"), F.col("right_name"))).distinct())
+    return distinct.select("left_name", "right_name", _score_udf("left_name", "right_name").alias("score"))
+
+
+def attach_scores(df: DataFrame, scores: DataFrame, pairs: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Add a score column per named pair, looked up in :func:`distinct_pair_scores`.
+
+    Pairs that need no score take part in no join, so frequent blanks gather nowhere."""
+    for name, (left, right) in pairs.items():
+        found = scores.select(F.col("left_name").alias("_left"), F.col("right_name").alias("_right"), F.col("score").alias("_score"))
+        scored = ~_needs_no_score(left, right)
+        df = (df.join(found, scored & (left == F.col("_left")) & (right == F.col("_right")), "left")
+              .withColumn(name, name_score(left, right, F.col("_score"))).drop("_left", "_right", "_score"))
+    return df
 
 
 def score_distinct_pairs(df: DataFrame, left: str, right: str, out: str = "score") -> DataFrame:

@@ -10,14 +10,14 @@ and :mod:`quartermart.plans.refresh` persists them into the marts.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
-from quartermart.functions.similarity import name_score
+from quartermart.functions.similarity import attach_scores, distinct_pair_scores, name_score
 from quartermart.functions.text import PROTECTED, UNKNOWN, join_parts, name_key, normalize_name
 from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import master_by_key, waterfall_lookup
@@ -192,9 +192,13 @@ def partner_fallback(work: DataFrame) -> DataFrame:
                            .otherwise(F.col("partner_id"))).select(*WORK_COLUMNS)
 
 
-def compliance(work: DataFrame, master: DataFrame) -> DataFrame:
+def compliance(work: DataFrame, master: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Tier flags, partner-to-ship-to address score and out-of-territory country.
 
+    With ``store``, which writes a table and reads it back, each distinct pair of addresses
+    is scored once and joined back. Without it every row is scored in place, which costs
+    nothing where the score is not used.
+
     Each partner's listed countries are gathered into one set (bounded by the
     number of countries) and attached to its distinct master rows, so the wide
     bookings are joined once for both the address and the territory check.
@@ -213,14 +217,18 @@ def compliance(work: DataFrame, master: DataFrame) -> DataFrame:
     ship_to = join_parts([F.col(c) for c in ("ship_to_line1", "ship_to_line2", "ship_to_line3", "ship_to_line4",
                                              "ship_to_city", "ship_to_country", "ship_to_postcode")],
                          blank_values=(UNKNOWN,))
-    joined = work.join(address, work["partner_id"] == address["_addr_partner"], "left")
+    joined = work.join(address, work["partner_id"] == address["_addr_partner"], "left").withColumn("_ship_to", ship_to)
+    addresses = F.col("_partner_address"), F.col("_ship_to")
+    if store:
+        joined = attach_scores(joined, store(distinct_pair_scores(joined, [addresses])), {"_address_score": addresses})
+    else:
+        joined = joined.withColumn("_address_score", name_score(*addresses))
     in_territory = F.coalesce(F.array_contains(F.col("_listed"), F.upper(F.trim(F.col("ship_to_country")))),
                               F.lit(False))
     tier1, tier2 = tier_flags(F.col("partner_id"), F.col("sold_to_partner_id"))
     return joined.select(
         *WORK_COLUMNS, tier1.alias("tier1_flag"), tier2.alias("tier2_flag"),
-        F.when(F.col("_addr_partner").isNull(), F.lit(0))
-        .otherwise(name_score(F.col("_partner_address"), ship_to)).alias("address_score"),
+        F.when(F.col("_addr_partner").isNull(), F.lit(0)).otherwise(F.col("_address_score")).alias("address_score"),
         F.when(in_territory, F.lit("Null")).otherwise(F.col("ship_to_country")).alias("partner_territory"),
         F.lit("N").alias("debooked_flag"),
     )

@@ -3,13 +3,13 @@ accounts that bought them, to find systems held by someone other than the buyer.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermart.functions import fiscal
-from quartermart.functions.similarity import name_score, score_distinct_pairs
+from quartermart.functions.similarity import attach_scores, distinct_pair_scores, score_distinct_pairs
 from quartermart.functions.text import like_escape
 from quartermart.plans.sql_text import fq
 from quartermart.sources.tables import Inputs
@@ -61,13 +61,16 @@ def extract(systems: DataFrame, lines: DataFrame, quarter: fiscal.FiscalQuarter,
     return repeated.select(*EXTRACT_COLUMNS)
 
 
-def add_scores(df: DataFrame) -> DataFrame:
-    """Account name scored against the site parent, owner parent and owner names."""
+def add_scores(df: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda scores: scores) -> DataFrame:
+    """Account name scored against the site parent, owner parent and owner names.
+
+    Names repeat on many rows, so each distinct pair is scored once and joined back.
+    ``store`` may write the scores to a table, which three joins then read."""
     account = F.col("account_name")
-    return df.select(*EXTRACT_COLUMNS,
-                     name_score(account, F.col("site_parent_name")).alias("customer_parent_score"),
-                     name_score(account, F.col("owner_parent_name")).alias("owner_parent_score"),
-                     name_score(account, F.col("owner_name")).alias("owner_name_score"))
+    pairs = {score: (account, F.col(name)) for score, name in
+             zip(SCORE_COLUMNS, ("site_parent_name", "owner_parent_name", "owner_name"), strict=True)}
+    scores = store(distinct_pair_scores(df, list(pairs.values())))
+    return attach_scores(df.select(*EXTRACT_COLUMNS), scores, pairs).select(*SCORED_COLUMNS)
 
 
 def order_accounts(lines: DataFrame) -> DataFrame:
@@ -82,13 +85,14 @@ def quarter_orders(lines: DataFrame) -> DataFrame:
                         "order_number").distinct()
 
 
-def rescore_by_order(scored: DataFrame, lookup: DataFrame) -> DataFrame:
+def rescore_by_order(scored: DataFrame, lookup: DataFrame,
+                     store: Callable[[DataFrame], DataFrame] = lambda scores: scores) -> DataFrame:
     """Each system against every account that booked its order number, in any
     quarter; columns bind by name."""
     base = scored.drop("account_name", *SCORE_COLUMNS)
     accounts = lookup.select(F.col("order_number").alias("_order"), "account_name")
     joined = base.join(accounts, base["order_number"] == accounts["_order"], "inner")
-    return add_scores(joined.select(*EXTRACT_COLUMNS))
+    return add_scores(joined.select(*EXTRACT_COLUMNS), store)
 
 
 def mismatches(scored: DataFrame, threshold: int = MISMATCH_THRESHOLD) -> DataFrame:

@@ -85,7 +85,8 @@ def booking_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse, as_o
     yield "partner_fallback", work
     deal_desk = reload_table(w, job, "deal_desk_flags", bookings.deal_desk_flags(work))
     yield "deal_desk", deal_desk
-    compliant = reload_table(w, job, "bookings_dataprep", bookings.compliance(work, master))
+    compliant = reload_table(w, job, "bookings_dataprep", bookings.compliance(
+        work, master, lambda scores: reload_table(w, job, "address_scores", scores)))
     yield "compliance", compliant
     published = bookings.enrich_published(compliant, deal_desk)
     yield "rejected", reload_table(w, job, "bookings_rej", published.filter(bookings.rejected_condition()))
@@ -158,14 +159,18 @@ def installed_steps(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     extracted = reload_table(w, job, "stg_installedbase",
                        installed.extract(inputs.installed_systems, inputs.booking_lines, q))
     yield "extract", extracted
+
+    def stored(scores: DataFrame) -> DataFrame:
+        return reload_table(w, job, "name_scores", scores)
+
     # Every install quarter present in the new rows is replaced, so reruns never
     # duplicate rows of other quarters.
-    scored = stage_quarters(w, job, "installedbase", installed.add_scores(extracted), [], column="install_quarter")
+    scored = stage_quarters(w, job, "installedbase", installed.add_scores(extracted, stored), [], column="install_quarter")
     current = scored.filter(F.col("install_date") >= F.lit(q.start))
     yield "scores", current
     lookup = reload_table(w, job, "install_booking_lkup", installed.order_accounts(inputs.booking_lines))
     yield "order_accounts", lookup
-    rescored = reload_table(w, job, "stg_installedbase_bookings", installed.rescore_by_order(current, lookup))
+    rescored = reload_table(w, job, "stg_installedbase_bookings", installed.rescore_by_order(current, lookup, stored))
     yield "booking_scores", rescored
     yield "mismatches", reload_table(w, job, "installedbase_bookings", installed.mismatches(rescored))
     orders = installed.quarter_orders(inputs.booking_lines)

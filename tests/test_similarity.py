@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quartermart.functions.similarity import name_score, score_distinct_pairs, similarity_score
+from quartermart.functions.similarity import (attach_scores, distinct_pair_scores, name_score, score_distinct_pairs,
+                                              similarity_score)
 
 
 @pytest.mark.parametrize("a, b, score", [
@@ -41,3 +42,15 @@ def test_distinct_pairs_scored_once(spark):
     df = spark.createDataFrame([("A", "B"), ("A", "B"), (None, "B"), ("A", None)], "l string, r string")
     out = score_distinct_pairs(df, "l", "r").collect()
     assert len(out) == 3
+
+
+def test_each_distinct_pair_is_scored_once(spark):
+    names = [("Acme", "Acne"), ("Acme", "Acne"), ("Acme", "Acme"), (None, "Acme"), ("", "Acme"), ("Bolt", "Acme")]
+    df = spark.createDataFrame(names * 50, "a string, b string")
+    pairs = {"ab": (F.col("a"), F.col("b")), "ba": (F.col("b"), F.col("a")), "again": (F.col("a"), F.col("b"))}
+    scores = distinct_pair_scores(df, list(pairs.values()))
+    assert sorted((r.left_name, r.right_name) for r in scores.collect()) == [
+        ("Acme", "Acne"), ("Acme", "Bolt"), ("Acne", "Acme"), ("Bolt", "Acme")]
+    found = attach_scores(df, scores, pairs).collect()
+    assert len(found) == len(names) * 50
+    assert all((r.ab, r.ba, r.again) == (similarity_score(r.a, r.b), similarity_score(r.b, r.a), r.ab) for r in found)
