@@ -9,6 +9,8 @@ written to shared storage, so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,24 @@ from quartermart.llm.membership import may_contain
 from quartermart.operators.components import materialise
 
 #: Python workers live through all stages, so packing must not fill their memory with words.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
+#: Rows that tasks hand to Python at a time. Whole texts are large rows, and several copies of a batch exist at once.
+TEXTS_PER_BATCH = 1000
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _on_whole_texts(stage: Stage) -> Stage:
+    """Let the session hand texts to Python in small batches from this stage on."""
+    @wraps(stage)
+    def in_small_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+        return stage(spark, docs, data_dir)
+
+    return in_small_batches
+
+
+@_on_whole_texts
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters. Texts in several languages stay, and so does
     everything when no document says its language, since nothing can be learned then."""
@@ -31,6 +48,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
+@_on_whole_texts
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates.
 
@@ -47,6 +65,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return keyed.filter(~concerned).select(*docs.columns).unionByName(left.select(*docs.columns))
 
 
+@_on_whole_texts
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the table `benchmark`."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
@@ -54,12 +73,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.filter(F.size("leaks") == 0).select(*docs.columns)
 
 
+@_on_whole_texts
 def mask_identifiers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts and update their length."""
     masked = personal_data.mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@_on_whole_texts
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document in sequences of 4096 tokens and return its pieces with their
     token ids. The tokenizer is read from the folder named by the environment variable
