@@ -10,28 +10,32 @@ whatever order they stand in the document.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
+from quartermart.llm.membership import FILTER_BITS, is_marked, may_contain, shared_filter
 from quartermart.llm.words import window_hashes, word_hashes
+from quartermart.operators.components import materialise
 
 #: Words in the shortest run that counts.
 SHORTEST_RUN = 5
 #: Share of an item's words that must reappear.
 COVERAGE = 0.5
-#: Characters of benchmark text that tasks hold at a time.
-BLOCK_CHARS = 20_000_000
+#: Items of fewer words than the shortest run need so many bytes: "yes" or "Paris" is in many clean texts.
+SHORT_ITEM_BYTES = 16
+
+#: Characters of scripts written without spaces (Thai to Khmer, Japanese, Chinese): each counts as a word.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
 def _words(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").lower(), punctuation=False)
+    lower = (text or "").lower()
+    return word_hashes(lower if lower.isascii() else _UNSPACED.sub(r" \1 ", lower), punctuation=False)
 
 
 class _Rolling:
@@ -82,97 +86,137 @@ def tile_coverage(item: np.ndarray, document: np.ndarray, shortest: int = SHORTE
     return 1 - left.free.mean() if item.size else 0.0
 
 
-@dataclass(frozen=True)
-class Benchmark:
-    """Word sequences of benchmark items, with an index of their short runs."""
-
-    ids: list
-    items: list[np.ndarray]
-    seeds: np.ndarray
-    seed_items: np.ndarray
-
-    @classmethod
-    def build(cls, rows: list[tuple[object, str]], shortest: int) -> Benchmark:
-        items = [_words(text) for _, text in rows]
-        runs = [window_hashes(item, min(shortest, max(1, item.size))) for item in items]
-        seeds = np.concatenate([np.zeros(0, np.uint64), *runs])
-        owner = np.repeat(np.arange(len(items)), [run.size for run in runs])
-        order = np.argsort(seeds, kind="stable")
-        return cls([item_id for item_id, _ in rows], items, seeds[order], owner[order])
-
-    def leaks(self, text: str | None, shortest: int, coverage: float) -> list[tuple[object, float]]:
-        """Items that a text covers well enough, with the covered share."""
-        words = _words(text)
-        runs = window_hashes(words, shortest)
-        low = np.searchsorted(self.seeds, runs, "left")
-        high = np.searchsorted(self.seeds, runs, "right")
-        hits = np.flatnonzero(high > low)
-        if not hits.size:
-            return []
-        count = high[hits] - low[hits]
-        entry = np.repeat(low[hits] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item, position = self.seed_items[entry], np.repeat(hits, count)
-        found = []
-        for candidate in np.unique(item).tolist():
-            # Only words inside shared runs can be marked; the others are left out, but
-            # a word that no text contains keeps the runs apart.
-            shared = np.zeros(words.size + 1, np.int64)
-            at = np.unique(position[item == candidate])
-            np.add.at(shared, at, 1)
-            np.add.at(shared, at + shortest, -1)
-            inside = np.cumsum(shared[:-1]) > 0
-            if inside.sum() < coverage * self.items[candidate].size:
+def _seeds(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    """Every distinct short run of each item, with its first place there and its length."""
+    for batch in batches:
+        rows, seeds, places, lengths = [], [], [], []
+        for row, text in enumerate(batch.column("text").to_pylist()):
+            words = _words(text)
+            if words.size < shortest and len(text.encode("utf-8", "replace")) < SHORT_ITEM_BYTES:
                 continue
-            kept = inside | np.r_[False, inside[:-1]]
-            share = tile_coverage(self.items[candidate], np.where(inside, words, np.uint64(0))[kept], shortest)
-            if share >= coverage:
-                found.append((self.ids[candidate], share))
-        return found
+            length = min(shortest, words.size)
+            found, at = np.unique(window_hashes(words, length) if length else words, return_index=True)
+            rows.append(np.full(found.size, row))
+            seeds.append(found.view(np.int64))
+            places.append(at)
+            lengths.append(np.full(found.size, length))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(seeds)),
+                 pa.array(np.concatenate(places), pa.int32()), pa.array(np.concatenate(lengths), pa.int32())],
+                ["item", "seed", "item_place", "length"])
+
+
+def _slots(seeds: np.ndarray) -> np.ndarray:
+    return (seeds & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+
+
+def _known_runs(batches: Iterator[pa.RecordBatch], lengths: list[int], known) -> Iterator[pa.RecordBatch]:
+    """Per text the runs that some item may hold too; texts without any are left out."""
+    for batch in batches:
+        rows, seeds, places = [], [], []
+        for row, text in enumerate(batch.column("text")):
+            words = _words(text.as_py())
+            runs = [window_hashes(words, length) for length in lengths]
+            hits = [np.flatnonzero(is_marked(known.value, _slots(run))) for run in runs]
+            if any(hit.size for hit in hits):
+                rows.append(row)
+                seeds.append(np.concatenate([run[hit] for run, hit in zip(runs, hits, strict=True)]).view(np.int64))
+                places.append(np.concatenate(hits))
+        if rows:
+            offsets = pa.array(np.cumsum([0, *map(len, seeds)]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_key").take(pa.array(rows)),
+                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(seeds))),
+                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(places), pa.int32()))],
+                ["text_key", "seeds", "places"])
+
+
+def shared_coverage(item: np.ndarray, item_places: np.ndarray, places: np.ndarray, length: int,
+                    coverage: float) -> float:
+    """Share of an item's words found in a document, from the places of their common runs.
+
+    Only words inside common runs can be marked, and the item tells what they are. A word
+    that no text contains keeps runs apart that are apart in the document. Items that
+    cannot reach `coverage` give 0.
+    """
+    steps = np.arange(length)
+    inside, first = np.unique(places[:, None] + steps, return_index=True)
+    if inside.size < coverage * item.size:
+        return 0.0
+    words = item[(item_places[:, None] + steps).ravel()[first]]
+    gaps = np.flatnonzero(np.diff(inside) > 1) + 1
+    return float(tile_coverage(item, np.insert(words, gaps, np.uint64(0)), length))
+
 
+def _covered(text: Column, length: Column, runs: Column, coverage: float) -> Column:
+    @F.arrow_udf("double")
+    def covered(texts: pa.Array, lengths: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.array([shared_coverage(
+            _words(item.as_py()), found.values.field("item_place").to_numpy(), found.values.field("place").to_numpy(),
+            size.as_py(), coverage) for item, size, found in zip(texts, lengths, shared, strict=True)], pa.float64())
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
-    block, size = [], 0
-    for item_id, text in benchmark.toLocalIterator():
-        if block and size + len(text) > BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
+    return covered(text, length, runs)
 
 
-def _leaks_in(text: Column, block, id_type: DataType, shortest: int, coverage: float) -> Column:
-    entry = pa.struct([("item_id", to_arrow_type(id_type)), ("coverage", pa.float64())])
+def _text_key(text: Column) -> Column:
+    """96 bits that stand for a text, so that equal texts are compared once."""
+    return F.struct(F.xxhash64(text).alias("long"), F.hash(text).alias("short"))
 
-    @F.arrow_udf(f"array<struct<item_id:{id_type.simpleString()},coverage:double>>")
-    def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"item_id": item_id, "coverage": float(share)} for item_id, share in
-                          block.value.leaks(text.as_py(), shortest, coverage)] for text in texts], pa.list_(entry))
 
-    return leaks(text)
+def leaking_texts(texts: DataFrame, items: DataFrame, shortest: int, coverage: float) -> DataFrame:
+    """(text_key, item_id, coverage) for every distinct text and item that it covers well enough.
+
+    `texts` has the columns text_key and text, `items` item_id and text. Short runs of both
+    sides are joined; a filter of fixed size leaves out nearly all runs of the texts before
+    they are shuffled.
+    """
+    keyed = items.withColumn("item", F.xxhash64("item_id", "text"))
+    seeds = materialise(keyed.select("item", "text").mapInArrow(
+        lambda batches: _seeds(batches, shortest), "item long, seed long, item_place int, length int"), "item-runs")
+    lengths = sorted(row.length for row in seeds.select("length").distinct().collect())  # at most `shortest` values
+    known = shared_filter(seeds.select(F.col("seed").bitwiseAND(FILTER_BITS - 1).alias("slot")))
+    key_type = texts.schema["text_key"].dataType.simpleString()
+    runs = (texts.mapInArrow(lambda batches: _known_runs(batches, lengths, known),
+                             f"text_key {key_type}, seeds array<long>, places array<int>")
+            .dropDuplicates(["text_key"])
+            .select("text_key", F.explode(F.arrays_zip("seeds", "places")).alias("run"))
+            .select("text_key", F.col("run.seeds").alias("seed"), F.col("run.places").alias("place")))
+    pairs = runs.join(seeds, "seed").groupBy("text_key", "item", "length").agg(
+        F.collect_list(F.struct("item_place", "place")).alias("runs"))
+    judged = pairs.join(keyed, "item").select(
+        "text_key", "item_id", _covered(F.col("text"), F.col("length"), F.col("runs"), coverage).alias("coverage"))
+    return judged.filter(F.col("coverage") >= coverage)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_id: str = "item_id",
                item_text: str = "text", shortest: int = SHORTEST_RUN, coverage: float = COVERAGE) -> DataFrame:
     """Add `leaks` to every document: an array of (item_id, coverage), best covered first.
 
-    The benchmark is read in blocks of BLOCK_CHARS characters, so tasks hold a limited
-    part of it however large it is. The array is empty for a NULL or empty text, and
-    for an empty benchmark. Items with a NULL id or text, or with fewer than `shortest`
-    words, are not looked for. Repeated items are reported once each. Other columns stay.
+    The array is empty for a NULL or empty text, and for an empty benchmark. Items with
+    fewer than `shortest` words must reappear whole; those that also have fewer than
+    SHORT_ITEM_BYTES bytes are not looked for, and neither are items with a NULL id or
+    text. Repeated items are reported once each. Other columns stay.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).dropna().distinct()
-    id_type = items.schema["item_id"].dataType
-    parts = [_leaks_in(F.col(text_column), docs.sparkSession.sparkContext.broadcast(Benchmark.build(block, shortest)),
-                       id_type, shortest, coverage) for block in _blocks(items)]
-    best_first = F.array_sort(F.concat(*parts), lambda a, b: F.when(a["coverage"] != b["coverage"], F.signum(
-        b["coverage"] - a["coverage"]).cast("int")).when(a["item_id"] < b["item_id"], -1).when(
-            a["item_id"] > b["item_id"], 1).otherwise(0))
-    return docs.withColumn("leaks", best_first)
+    keyed = docs.withColumn("_text_key", _text_key(F.col(text_column)))
+    texts = keyed.select(F.col("_text_key").alias("text_key"), F.col(text_column).alias("text"))
+    best_first = F.array_sort(F.collect_list(F.struct("item_id", "coverage")), lambda a, b: F.when(
+        a["coverage"] != b["coverage"], F.signum(b["coverage"] - a["coverage"]).cast("int")).when(
+            a["item_id"] < b["item_id"], -1).when(a["item_id"] > b["item_id"], 1).otherwise(0))
+    found = materialise(leaking_texts(texts, items, shortest, coverage).groupBy(F.col("text_key").alias("_text_key"))
+                        .agg(best_first.alias("_leaks")), "leaking-texts")
+    # Only texts that may leak are shuffled to meet their leaks.
+    concerned = may_contain(found, "_text_key")(F.col("_text_key"))
+    nothing = F.array().cast(found.schema["_leaks"].dataType)
+    clean = keyed.filter(~concerned).withColumn("leaks", nothing)
+    others = keyed.filter(concerned).join(found, "_text_key", "left").withColumn("leaks", F.coalesce("_leaks", nothing))
+    columns = [*docs.columns, *({"leaks"} - set(docs.columns))]
+    return clean.select(*columns).unionByName(others.select(*columns))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items found in `documents`: one row per document and item."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.select("doc_id", F.inline("leaks"))
+    return found.filter(F.size("leaks") > 0).select("doc_id", F.inline("leaks"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,17 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()])], ["bits"])
 
 
+def shared_filter(slots: DataFrame) -> Broadcast:
+    """The filter for the table's column `slot` (0 to FILTER_BITS - 1), sent to every worker."""
+    marked = (slots.repartition(PARTIAL_FILTERS).mapInArrow(_mark, "bits binary")
+              .repartition(1).mapInArrow(_unite, "bits binary"))
+    return slots.sparkSession.sparkContext.broadcast(np.frombuffer(marked.first()["bits"], np.uint8))
+
+
+def is_marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
+
+
 def may_contain(keys: DataFrame, column: str):
     """A test for columns: false only for values that are surely not among `keys`.
 
@@ -38,13 +50,10 @@ def may_contain(keys: DataFrame, column: str):
     def slot(value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
 
-    marked = (keys.select(slot(F.col(column)).alias("slot")).repartition(PARTIAL_FILTERS).mapInArrow(_mark, "bits binary")
-              .repartition(1).mapInArrow(_unite, "bits binary"))
-    shared = keys.sparkSession.sparkContext.broadcast(np.frombuffer(marked.first()["bits"], np.uint8))
+    shared = shared_filter(keys.select(slot(F.col(column)).alias("slot")))
 
     @F.arrow_udf("boolean")
-    def is_marked(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy()
-        return pa.array(shared.value[at >> 3] >> (7 - (at & 7)) & 1).cast(pa.bool_())
+    def found(slots: pa.Array) -> pa.Array:
+        return pa.array(is_marked(shared.value, slots.to_numpy()))
 
-    return lambda value: is_marked(slot(value))
+    return lambda value: found(slot(value))

@@ -250,6 +250,35 @@ def test_leaks_are_found_in_any_order(spark):
     assert found == {1: [(7, 1.0)], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = spark.createDataFrame([
+        (1, "He asked: what is two plus two? Nobody knew."), (2, "Yes, it is what two plus is two."),
+        (3, "昨天老师问我们法国的首都是哪一个城市然后大家回答了"), (4, "法国的天气很好")], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, "two plus two nobody"), (2, "yes"), (3, "法国的首都是哪一个城市"), (4, " " * 30)],
+                                      "item_id int, text string")
+    found = {r.doc_id: [tuple(x) for x in r.leaks] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {1: [(1, 1.0)], 2: [], 3: [(3, 1.0)], 4: []}
+
+
+def test_joined_runs_find_the_same_leaks_as_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    items = [" ".join(f"w{n}" for n in rng.integers(0, 12, size)) for size in rng.integers(4, 30, 25)]
+    texts = []
+    for _ in range(60):
+        parts = [items[i].split()[rng.integers(0, 6):][:rng.integers(3, 25)] for i in rng.integers(0, 25, 4)]
+        texts.append(" ".join(word for part in parts for word in [*part, f"x{rng.integers(0, 3)}"]))
+    rows = [*enumerate(texts), (60, texts[0]), (None, texts[1]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0])], "item_id int, text string")
+    found = {(r.doc_id, r.text, item, round(share, 9)) for r in decontamination.find_leaks(docs, benchmark).collect()
+             for item, share in r.leaks}
+    words = decontamination._words
+    expected = {(doc, text, item, round(share, 9)) for doc, text in rows if text for item, other in enumerate(items)
+                if len(other.encode()) >= 16 or len(other.split()) >= 5
+                if (share := decontamination.tile_coverage(words(other), words(text), min(5, len(other.split())))) >= 0.5}
+    assert expected and found == expected
+
+
 def test_quality_agrees_with_held_out_labels(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
