@@ -21,8 +21,9 @@ from quartermart.operators.components import materialise
 
 #: Python workers live through all stages, so packing must not fill their memory with words.
 REMEMBERED_WORDS = 100_000
-#: Rows that tasks hand to Python at a time. Whole texts are large rows, and several copies of a batch exist at once.
-TEXTS_PER_BATCH = 1000
+#: Bytes that tasks hand to Python at a time, or one row. Several copies of a batch exist at once, and in other forms
+#: than text it is larger, so neither many texts nor long ones may fill a worker's memory.
+BYTES_PER_BATCH = 2 << 20
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -31,7 +32,7 @@ def _on_whole_texts(stage: Stage) -> Stage:
     """Let the session hand texts to Python in small batches from this stage on."""
     @wraps(stage)
     def in_small_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
         return stage(spark, docs, data_dir)
 
     return in_small_batches
