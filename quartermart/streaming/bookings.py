@@ -5,32 +5,27 @@ checkpoint folder (so a restart resumes from the last committed micro-batch,
 neither re-counting nor losing rows) and writes every micro-batch's changed rows
 into a versioned table: ``<table>/batch=<id>``. Writing a batch folder with
 overwrite makes a replayed batch idempotent; the current result is the newest
-version of each key.
+version of each key. After a run the newest versions are folded into one folder,
+so that readers never go through the batches of earlier runs again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
 from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quartermart.functions import fiscal
 from quartermart.functions.text import normalize_name
+from quartermart.operators.bands import date_band_pairs, distance_flags
 from quartermart.operators.lookups import top_row_per_key
 from quartermart.session import new_run_dir
 from quartermart.sources.schemas import SCHEMAS
 from quartermart.plans.sql_text import fq
 
-# Python workers receive the state function itself, so executors need no copy of
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: Files read per micro-batch: bounds the rows any one key brings into a batch
 #: while keeping the number of batches small when many files have arrived.
 FILES_PER_BATCH = 64
@@ -60,15 +55,45 @@ def versioned_sink(path: str):
     return write
 
 
+def _finished_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the folders ``path/batch=<id>`` that were written to their end, in order."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(found.getPath().getParent().getName().split("=")[1]) for found in fs.globStatus(folder) or [])
+
+
+def _unfolded(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """The batch up to which versions are folded (none or one), and the finished batches after it."""
+    folded = _finished_batches(spark, f"{path}_folded")[-1:]
+    return folded, [batch for batch in _finished_batches(spark, path) if [batch] > folded]
+
+
 def latest_versions(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Newest version of every key of a versioned table."""
+    """Newest version of every key of a versioned table; no rows before its first batch.
+
+    Reads the last fold and the batches after it, however many came before."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    versions = spark.read.schema(full).parquet(path)
+    folded, newer = _unfolded(spark, path)
+    parts = [spark.read.schema(full).option("basePath", base).parquet(*[f"{base}/batch={batch}" for batch in batches])
+             for base, batches in ((f"{path}_folded", folded), (path, newer)) if batches]
+    versions = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], full)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = top_row_per_key(versions, keys, [F.col("batch")], ["batch", *values], descending=True)
     return latest.select(*schema.fieldNames())
 
 
+def fold_versions(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Store the newest version of every key in one folder and return these rows.
+
+    Call it between runs of the stream. The batch folders stay, so whoever reads them
+    is not disturbed. A fold that was cut off is not read; its repetition adds the same
+    rows once more, of which readers take one."""
+    _, newer = _unfolded(spark, path)
+    if newer:
+        latest_versions(spark, path, schema, keys).write.mode("append").parquet(f"{path}_folded/batch={newer[-1]}")
+    return latest_versions(spark, path, schema, keys)
+
+
 def run_until_drained(query) -> None:
     """Block until an available-now query has processed every file present at start."""
     query.awaitTermination()
@@ -108,7 +133,7 @@ def bookings_stream_dedup(spark: SparkSession, data_dir: str, root: str | None =
     root = root or new_run_dir(spark, "stream")
     for q in start_dedup(spark, data_dir, root):
         run_until_drained(q)
-    return latest_versions(spark, f"{root}/line_copies", DEDUP_SCHEMA, ["booking_line_id"])
+    return fold_versions(spark, f"{root}/line_copies", DEDUP_SCHEMA, ["booking_line_id"])
 
 
 PARTNER_TOTALS_SCHEMA = T.StructType([
@@ -132,8 +157,8 @@ def start_partner_totals(spark: SparkSession, data_dir: str, root: str):
 def bookings_stream_partner_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "stream")
     run_until_drained(start_partner_totals(spark, data_dir, root))
-    return latest_versions(spark, f"{root}/partner_totals", PARTNER_TOTALS_SCHEMA,
-                           ["fiscal_quarter", "distributor_company_id"])
+    return fold_versions(spark, f"{root}/partner_totals", PARTNER_TOTALS_SCHEMA,
+                         ["fiscal_quarter", "distributor_company_id"])
 
 
 INVOICE_TOTALS_SCHEMA = T.StructType([
@@ -155,63 +180,36 @@ def start_invoice_totals(spark: SparkSession, data_dir: str, root: str):
 def invoice_stream_quarter_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "stream")
     run_until_drained(start_invoice_totals(spark, data_dir, root))
-    return latest_versions(spark, f"{root}/invoice_totals", INVOICE_TOTALS_SCHEMA, ["fiscal_quarter", "source_name"])
-
-
-NEIGHBOR_FLAG_SCHEMA = T.StructType([
-    T.StructField("distributor_company_id", T.LongType()), T.StructField("end_customer_norm", T.StringType()),
-    T.StructField("booked_date", T.DateType()),
-    *[T.StructField(f"day_{d}_flag", T.StringType()) for d in range(1, 8)]])
-NEIGHBOR_STATE_SCHEMA = T.StructType([T.StructField("days", T.ArrayType(T.IntegerType()))])
-_EPOCH = dt.date(1970, 1, 1)
-MAX_DISTANCE = 7
-
-
-def _neighbor_flags(key, batches, state):
-    """Per (company, end customer): remember the distinct days seen and emit the
-    flag rows of every day whose neighbourhood changed with the new days."""
-    company, customer = key
-    seen = set(state.get[0]) if state.exists else set()
-    new_days = set()
-    for pdf in batches:
-        for value in pdf["booked_date"]:
-            day = (value - _EPOCH).days if isinstance(value, dt.date) else int(value)
-            if day not in seen:
-                new_days.add(day)
-    if not new_days:
-        return
-    seen |= new_days
-    state.update((sorted(seen),))
-    affected = {d + o for d in new_days for o in range(-MAX_DISTANCE, MAX_DISTANCE + 1)} & seen
-    rows = []
-    for day in sorted(affected):
-        flags = ["Y" if (day - d) in seen or (day + d) in seen else "N" for d in range(1, MAX_DISTANCE + 1)]
-        if "Y" in flags:
-            rows.append((company, customer, _EPOCH + dt.timedelta(days=day), *flags))
-    if rows:
-        yield pd.DataFrame(rows, columns=NEIGHBOR_FLAG_SCHEMA.fieldNames())
-
-
-def start_neighbor_flags(spark: SparkSession, data_dir: str, root: str):
-    """Near-date flags per (distributor company, end customer, booked day). Only the
-    three key columns reach Python, and the state per key is its set of distinct
-    days, bounded by the calendar rather than by the number of rows."""
+    return fold_versions(spark, f"{root}/invoice_totals", INVOICE_TOTALS_SCHEMA, ["fiscal_quarter", "source_name"])
+
+
+NEIGHBOR_KEYS = ["distributor_company_id", "end_customer_norm"]
+
+
+def start_booked_days(spark: SparkSession, data_dir: str, root: str):
+    """Every (distributor company, end customer, booked day) once, as soon as it is seen.
+
+    The state is keyed by all three, so one busy customer is spread over all tasks,
+    and it is bounded by the calendar rather than by the number of rows."""
     _prepare(spark)
-    lines = stream_table(spark, data_dir, "booking_lines")
-    days = (lines.select("distributor_company_id", normalize_name(F.col("end_customer_name")).alias("end_customer_norm"),
-                         F.to_date("booked_ts").alias("booked_date"))
-            .filter(F.col("distributor_company_id").isNotNull() & F.col("end_customer_norm").isNotNull()
-                    & F.col("booked_date").isNotNull()))
-    flags = days.groupBy("distributor_company_id", "end_customer_norm").applyInPandasWithState(
-        _neighbor_flags, NEIGHBOR_FLAG_SCHEMA, NEIGHBOR_STATE_SCHEMA, "update", "NoTimeout")
-    return _start(flags, f"{root}/neighbor_flags", f"{root}/_ckpt/neighbor_flags")
+    days = (stream_table(spark, data_dir, "booking_lines")
+            .select("distributor_company_id", normalize_name(F.col("end_customer_name")).alias("end_customer_norm"),
+                    F.to_date("booked_ts").alias("booked_date")).dropna().dropDuplicates())
+    return (days.writeStream.format("parquet").option("path", f"{root}/booked_days")
+            .option("checkpointLocation", f"{root}/_ckpt/booked_days").trigger(availableNow=True).start())
+
+
+def neighbor_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Flags of all booked days so far that have another 1 to 7 days away. They follow
+    from the distinct days, in whatever order these arrived."""
+    days = spark.read.parquet(f"{root}/booked_days")
+    return distance_flags(date_band_pairs(days, NEIGHBOR_KEYS, "booked_date"), NEIGHBOR_KEYS, "booked_date")
 
 
 def booking_neighbor_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "stream")
-    run_until_drained(start_neighbor_flags(spark, data_dir, root))
-    return latest_versions(spark, f"{root}/neighbor_flags", NEIGHBOR_FLAG_SCHEMA,
-                           ["distributor_company_id", "end_customer_norm", "booked_date"])
+    run_until_drained(start_booked_days(spark, data_dir, root))
+    return neighbor_flags(spark, root)
 
 
 # Reference SQL (DuckDB) of the final results once every row has arrived.
