@@ -133,6 +133,20 @@ def test_scores_do_not_depend_on_how_tasks_read_texts(spark, texts, monkeypatch)
     assert parts == pytest.approx(whole, rel=0.02)
 
 
+@pytest.mark.parametrize("least_share", [0.02, 1])
+def test_rarer_words_and_sequences_count_in_full(spark, texts, least_share):
+    """Scores are the same whether tasks hold the whole tree, a part of it or next to nothing."""
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts) if len(text or "") < 10 ** 5], "doc_id long, text string")
+    learned = docs.filter("doc_id % 4 > 0")
+    whole = {r.doc_id: r for r in language_model.score_texts(docs, language_model.learn(learned, least_share=0)).collect()}
+    model = language_model.learn(learned, least_share=least_share)
+    assert len(model.tree.words) < 20
+    for row in language_model.score_texts(docs, model).collect():
+        assert row.n_known == whole[row.doc_id].n_known
+        assert (row.base_score, row.score) == pytest.approx((whole[row.doc_id].base_score, whole[row.doc_id].score))
+    assert any(abs(row.score - row.base_score) > 0.1 for row in whole.values())
+
+
 def test_model_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.learn(docs)
