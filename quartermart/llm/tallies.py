@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,11 +33,18 @@ def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield tally_batch(total)
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [zlib.compress(counts.as_buffer(), 1) for counts in batch.column("counts")]
+        yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(packed, pa.binary())], ["name", "packed"])
+
+
 def sum_tallies(tallies: DataFrame) -> dict[str, np.ndarray]:
     """Sum the rows (name, counts) of all tasks: first in parallel, then the few partial
-    sums in one task, so that the driver receives each table once. Their size depends on
-    the tables, not on the corpus."""
+    sums in one task, so that the driver receives each table once, and compressed. Their
+    size depends on the tables, not on the corpus."""
     rows = tallies.select("name", "counts")
     for tasks in (PARTIAL_SUMS, 1):
         rows = rows.repartition(tasks).mapInArrow(_partial_sums, "name string, counts binary")
-    return {row["name"]: np.frombuffer(row["counts"], np.uint64) for row in rows.toLocalIterator()}
+    packed = rows.mapInArrow(_compressed, "name string, packed binary")
+    return {row["name"]: np.frombuffer(zlib.decompress(row["packed"]), np.uint64) for row in packed.toLocalIterator()}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 
 import corpus_pipeline as pipeline
-from quartermart.llm import language
+from quartermart.llm import language, membership
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -44,6 +46,13 @@ def test_one_of_similar_texts_stays(spark):
     assert _kept(pipeline.keep_one_of_similar, spark, rows) == [(3, first + " more"), (8, second), (9, third), (10, ""), (11, "")]
 
 
+def test_filter_of_few_keys_takes_little_of_the_drivers_memory(spark):
+    last = membership.FILTER_BITS - 1
+    shared = membership.shared_filter(spark.createDataFrame([(3,), (70_000,), (last,)], "slot long"))
+    assert len(pickle.dumps(shared.value)) < 100_000
+    assert membership.is_marked(shared.value, np.array([3, 4, 70_000, last])).tolist() == [True, False, True, True]
+
+
 def test_leaks_go_and_identifiers_are_masked(spark, english, tmp_path):
     item = " ".join(f"question{n}" for n in range(30))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
