@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartermart.llm import hard_negatives, language_model, lexical_search
+from quartermart.llm.packed import pack_parts, unpack
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -147,6 +148,23 @@ def test_rarer_words_and_sequences_count_in_full(spark, texts, least_share):
     assert any(abs(row.score - row.base_score) > 0.1 for row in whole.values())
 
 
+def test_packed_sequences_come_back_and_take_little_room():
+    rng = np.random.default_rng(4)
+    words = rng.zipf(1.3, (2, 50_000)) % 300_000
+    words[:, :50] = -rng.integers(2, 2 ** 62, (2, 50))
+    chances = rng.integers(1, 20, 50_000) / 7
+    part = (words.sum(axis=0) % 3).astype(np.int32)
+    numbers, blocks = pack_parts([*words, chances], part)
+    assert numbers.to_pylist() == [0, 1, 2]
+    for number, block in zip(numbers.to_pylist(), blocks.to_pylist(), strict=True):
+        first, second, more = unpack([block], 3)
+        expected = zip(*[column[part == number].tolist() for column in (*words, chances)], strict=True)
+        assert Counter(zip(first.tolist(), second.tolist(), more.view(np.float64).tolist(), strict=True)) == Counter(expected)
+    assert sum(map(len, pack_parts(words, part)[1].to_pylist())) < words.nbytes / 3
+    assert [len(column) for column in pack_parts(words[:, :0], part[:0])] == [0, 0]
+    assert unpack([], 2).shape == (2, 0)
+
+
 def test_model_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.learn(docs)
