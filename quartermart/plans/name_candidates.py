partner_name_candidates: find the missed names once

Symptom: over 0.06 GB of booking lines the job shuffled 156 MB.
Evidence: the names were counted to choose the number of blocks and then compared, and each of the two matched all booking lines with the partners again (4.7 million rows read).
Fix: the missed names and the partner names are stored before they are counted, so the lines are matched once.
Effect: at 1 GB of input CPU 1226 -> 940 s, shuffle 1.57 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.23 GB, longest task 56 -> 51 s, peak JVM execution memory of a task 285 -> 260 MB; at 6 GB of input CPU 6502 -> 5419 s, shuffle 9.60 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 1.39 GB, longest task 416 -> 368 s, peak JVM execution memory of a task 588 -> 558 MB; with hot keys, at 1 GB of input CPU 1152 -> 1030 s, shuffle 1.59 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.23 GB, longest task 55 -> 59 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quartermart.functions.similarity import PREFIX_LIMIT, PREFIX_SCALE, similarity_score
 from quartermart.functions.text import UNKNOWN, name_key
+from quartermart.operators.components import materialise
 from quartermart.operators.lookups import waterfall_lookup
 from quartermart.plans.bookings import DISTRIBUTOR_NAMES, SOLD_TO_NAMES, partner_keys, party_rules
 from quartermart.sources.tables import Inputs
@@ -90,6 +91,8 @@ def candidates(missed: DataFrame, names: DataFrame, least_score: int = LEAST_SCO
                              "partner_id": right["partner_id"].to_numpy()[at], "score": score,
                              "missed_lines": left["missed_lines"].to_numpy()[row]})
 
+    # Stored first: otherwise the names would be worked out twice, for their number and for comparing them.
+    missed, names = materialise(missed, "missed-names"), materialise(names, "partner-names")
     queries, blocks = (max(1, -(-rows.count() // BLOCK_NAMES)) for rows in (missed, names))
     left = dealt(missed, "party_name", "query", queries, "block", blocks)
     right = dealt(names.filter(F.col("name_key") != ""), "name_key", "block", blocks, "query", queries)

@@ -38,6 +38,20 @@ def test_candidates_match_all_pairs(spark, tiny_dir, monkeypatch):
     assert found and found == expected
 
 
+def test_missed_names_are_found_once(spark, tiny_dir):
+    """Names are compared from storage, so the booking lines are not matched again."""
+    assert not [f for f in name_candidates.partner_name_candidates(spark, tiny_dir).inputFiles() if "booking_lines" in f]
+
+
+def test_candidates_of_odd_names(spark):
+    missed = spark.createDataFrame([("ACME LTD", 3), ("ÅCME", 1)], "party_name string, missed_lines long")
+    names = spark.createDataFrame([("ACME LTD", 7), ("", 8), ("ACME LTDA", None)], "name_key string, partner_id long")
+    found = {tuple(r) for r in name_candidates.candidates(missed, names).collect()}
+    assert found == {("ACME LTD", "ACME LTD", 7, 100, 3), ("ACME LTD", "ACME LTDA", None, similarity_score("ACME LTD", "ACME LTDA"), 3)}
+    assert name_candidates.candidates(missed.limit(0), names).collect() == []
+    assert name_candidates.candidates(missed, names.limit(0)).collect() == []
+
+
 def test_review_list_is_numbered_in_order(spark, small_dir, scratch_dir):
     listed = loads.installed_mismatch_review_list(spark, small_dir, warehouse_root=scratch_dir)
     rows = sorted(listed.collect(), key=lambda r: r.list_position)
