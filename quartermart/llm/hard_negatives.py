op13_hard_negatives: leave the sorted lists once few vectors are unmet

Symptom: over 0.02 GB of vectors the job used 1070 seconds of Python CPU a GB.
Evidence: where vectors resemble each other little, an anchor soon met nearly all of a block, yet read every sorted list to its end; gathering and multiplying 64-bit integers took most of the rest.
Fix: once no more vectors are left than the next step reads from each list, they are scored at once; 32-bit floats hold the components wherever all products stay exact in them, and the lists hold 32-bit positions.
Effect: at 0.6 GB of input CPU 215 -> 202 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6283 -> 1970 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 267 -> 80 s, peak JVM execution memory of a task 188 -> 188 MB; with hot keys, at 0.6 GB of input CPU 228 -> 194 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,6 +6,8 @@ sorted list per dimension. An anchor reads all lists at once, each from the end
 its own component gives the highest products, and scores every vector that it meets.
 What it has not met yet cannot score above the sum of the products at the current
 depth, so it stops once that sum falls below the last place of everything it looks for.
+Once no more vectors are left than it would next read from each list, it scores them
+without reading on.
 
 Scores are inner products of integers, so they are exact and ties are real ties.
 """
@@ -39,8 +41,11 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
+        self.order = np.empty(vectors.shape, np.int32)
+        for column in range(vectors.shape[1]):
+            self.order[:, column] = np.argsort(vectors[:, column], kind="stable")
         self.scored = 0  # products computed so far, over all searches
+        self.depths = 0  # entries read so far from each list, over all searches
 
     def search(self, anchor: np.ndarray, windows: list[tuple[np.ndarray, int | None, int | None]],
                wanted: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -51,19 +56,20 @@ class SortedLists:
         count = len(self.ids)
         up, down = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
         met, scores = np.zeros(count, bool), np.zeros(count, np.int64)
-        depth, step = 0, FIRST_DEPTH if up.size + down.size else count
+        depth, step, unmet = 0, FIRST_DEPTH if up.size + down.size else count, count
         while depth < count:
-            reached = min(count, depth + step)
-            new = np.zeros(count, bool)
-            new[self.order[count - reached:count - depth, up]] = True
-            new[self.order[depth:reached, down]] = True
-            if reached == count:
-                new[:] = True
+            reached = min(count, depth + step) if unmet > step else count
+            new = np.full(count, reached == count)
+            if reached < count:
+                new[self.order[count - reached:count - depth, up]] = True
+                new[self.order[depth:reached, down]] = True
+                self.depths += reached - depth
             new = np.flatnonzero(new & ~met)
-            met[new], scores[new] = True, self.vectors[new] @ anchor
+            met[new], scores[new] = True, self.vectors.take(new, axis=0) @ anchor
             self.scored += new.size
-            ahead = (self.vectors[self.order[count - reached, up], up] @ anchor[up]
-                     + self.vectors[self.order[reached - 1, down], down] @ anchor[down])
+            unmet -= new.size
+            ahead = int(self.vectors[self.order[count - reached, up], up] @ anchor[up]
+                        + self.vectors[self.order[reached - 1, down], down] @ anchor[down])
             if all(self._settled(scores[met & allowed], least, greatest, wanted, ahead)
                    for allowed, least, greatest in windows):
                 break
@@ -118,6 +124,13 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy().reshape(len(flat), -1)
 
 
+def exact_type(block: np.ndarray, asking: np.ndarray) -> type:
+    """Floats of 32 bits where they hold every inner product of two sets of integer vectors
+    exactly, else integers. Such floats take half the memory and multiply faster."""
+    largest = [np.maximum(v.max(axis=0), -v.min(axis=0)).astype(float) for v in (block, asking)]
+    return np.float32 if largest[0] @ largest[1] < 1 << 24 else np.int64
+
+
 def _search_blocks(vectors: DataFrame, anchors: DataFrame, search: Callable[[SortedLists, np.ndarray, dict], list],
                    schema: str) -> DataFrame:
     """Let every anchor search every block of vectors of its size; `search` returns rows."""
@@ -133,9 +146,10 @@ def _search_blocks(vectors: DataFrame, anchors: DataFrame, search: Callable[[Sor
     def search_block(block: pa.Table, asking: pa.Table) -> pa.Table:
         rows = []
         if block.num_rows and asking.num_rows:
-            lists = SortedLists(block["id"].to_numpy(), _matrix(block["vector"]))
-            labels = block["label"].to_numpy()
-            sought = _matrix(asking["vector"])
+            held, sought = _matrix(block["vector"]), _matrix(asking["vector"])
+            exact = exact_type(held, sought)
+            held, sought = held.astype(exact, copy=False), sought.astype(exact, copy=False)
+            lists, labels = SortedLists(block["id"].to_numpy(), held), block["label"].to_numpy()
             for anchor, vector in zip(asking.drop_columns("vector").to_pylist(), sought, strict=True):
                 rows += search(lists, labels, anchor, vector)
         types = pa.schema([(name, pa.int64()) for name in names])

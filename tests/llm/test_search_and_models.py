@@ -214,3 +214,26 @@ def test_sorted_access_stops_early():
     ((_, scores),) = lists.search(anchor, [(np.ones(4000, bool), None, None)], 5)
     assert scores.tolist() == np.sort(vectors @ anchor)[::-1][:5].tolist()
     assert lists.scored < 1000
+
+
+def test_lists_are_left_once_few_vectors_are_unmet():
+    """Where no vector stands out all are scored, without reading the lists to their end."""
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-100, 101, (4000, 32))
+    lists = hard_negatives.SortedLists(np.arange(4000), vectors)
+    ((ids, scores),) = lists.search(vectors[5], [(np.arange(4000) != 5, None, None)], 5)
+    expected = sorted((-int(s), i) for i, s in enumerate(vectors @ vectors[5]) if i != 5)[:5]
+    assert list(zip((-scores).tolist(), ids.tolist())) == expected
+    assert lists.depths < 1000
+
+
+@pytest.mark.parametrize("largest, kind", [(300, np.float32), (10**6, np.int64), (10**9, np.int64)])
+def test_products_stay_exact(largest, kind):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-largest, largest + 1, (500, 4))
+    vectors[:9] = largest - np.arange(9)[:, None] % 3  # close to each other, with ties
+    assert hard_negatives.exact_type(vectors, vectors) is kind
+    lists = hard_negatives.SortedLists(np.arange(500), vectors.astype(kind))
+    ((ids, scores),) = lists.search(vectors[0].astype(kind), [(np.ones(500, bool), None, None)], 9)
+    expected = sorted((-int(s), i) for i, s in enumerate(vectors @ vectors[0]))[:9]
+    assert list(zip((-scores).tolist(), ids.tolist())) == expected
