@@ -490,4 +490,4 @@ def run_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse) ->
     quarantine = reload_table(w, job, "booking_lines_quarantine", validation.failures(lines))
     return {"quarantine": quarantine,
             "counts": reload_table(w, job, "booking_lines_quarantine_counts", validation.blocked_counts(quarantine)),
-            "clean": reload_table(w, job, "booking_lines_clean", validation.clean_lines(lines))}
+            "clean": reload_table(w, job, "booking_lines_clean", validation.clean_lines(lines, quarantine))}

@@ -11,6 +11,8 @@ from quartermart.sources.tables import Inputs
 LATE_AFTER_DAYS = 30
 #: Reasons that are reported but keep no line out: later reloads need these lines.
 PASSING_REASONS = ["late_row", "repeated_row"]
+#: Line ids fall into so many groups at most, which bounds the table of groups with repeated ids.
+ID_GROUPS = 1 << 20
 REASON_COLUMNS = ["booking_line_id", "reason", "row_count"]
 
 
@@ -46,13 +48,24 @@ def blocked_counts(quarantine: DataFrame) -> DataFrame:
             .groupBy("reason").agg(F.count(F.lit(1)).alias("line_ids")))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Lines that no rule keeps out, each line id once (copies collapse)."""
+def clean_lines(lines: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
+    """Lines that no rule keeps out, each line id once (copies collapse).
+
+    Given the ``quarantine`` of the same lines, only groups of ids with a repeated one are
+    brought together; all other lines stay where they were read."""
     passing = lines
     for name, cond in row_rules():
         if name not in PASSING_REASONS:
             passing = passing.filter(~F.coalesce(cond, F.lit(False)))
-    return passing.dropDuplicates(["booking_line_id"])
+    if quarantine is None:
+        return passing.dropDuplicates(["booking_line_id"])
+    group = F.pmod(F.xxhash64("booking_line_id"), F.lit(ID_GROUPS)).alias("_group")
+    repeated = F.broadcast(quarantine.filter(F.col("reason") == "repeated_row").select(group).distinct())
+    grouped = passing.select("*", group)
+    # Aggregated as one value, a row takes less room than column by column.
+    row = F.any_value(F.struct(*lines.columns)).alias("_row")
+    once = grouped.join(repeated, "_group", "left_semi").groupBy("booking_line_id").agg(row).select("_row.*")
+    return grouped.join(repeated, "_group", "left_anti").select(*lines.columns).unionByName(once)
 
 
 def booking_lines_validation(spark: SparkSession, data_dir: str) -> DataFrame:
